@@ -1,16 +1,18 @@
 """Building small tables, and comparing results with DuckDB or with plain Python rows."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.operators.layout import partition_sizes
 from tillworks.sources.tables import SCHEMAS
 
 # Nothing is broadcast and no partitions are merged, so small tables take the plans of large ones.
@@ -20,15 +22,36 @@ CLUSTER_PLANS = {
 }
 
 
-def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, data_type: str = "string") -> list:
+    """Apply a column function to each value, and return the results in the same order."""
+    rows = frame(spark, enumerate(values), f"place int, value {data_type}").repartition(2)
+    return [result for _, result in sorted(rows.select("place", function("value")).collect())]
+
+
+def fails_once(rows: DataFrame) -> DataFrame:
+    """Let every task fail after it has read all its rows, and succeed when it is tried again."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -36,7 +59,7 @@ def deliver(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     """Add one more file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"delivery-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"delivery-{len(list(table.iterdir()))}.parquet")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -58,6 +81,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.columns == expected.columns
+    assert_same_rows(actual.collect(), expected.collect())
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     """Equal as multisets, with floats allowed to differ by rounding."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
@@ -72,6 +100,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = [size.row_count for size in partition_sizes(rows).collect()]
+    return max(sizes) / sum(sizes)
+
+
 def data_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 

@@ -270,7 +270,7 @@ def write_skewed_tables(source_dir: str, folder: Path) -> str:
         # Rows that share an id are copies and must stay so, hence they are numbered by that id.
         numbers = table.column(0).combine_chunks().dictionary_encode("encode").indices.to_pylist()
         for third, columns in enumerate(_HOT_COLUMNS.get(name, [])):
-            model = rows[len(rows) // 2 + third]
+            model = rows[numbers.index(300 + third)]
             hot = dict(model) if columns == "*" else {column: model[column] for column in columns}
             rows = [row | hot if number % 3 == third else row for number, row in zip(numbers, rows)]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")

@@ -57,14 +57,20 @@ class SplitWindow:
         order_by: Sequence[ColumnOrName],
         tie_break: Sequence[ColumnOrName] = (),
     ):
-        self._slices = shuffle_partitions(like.sparkSession)
         self._group = _packed(partition_by or [F.lit(0)])
         self._value = _packed(order_by)
         self._key = F.struct(self._group.alias("group"), _packed([*order_by, *tie_break]).alias("place"))
+
+        # Spark shares one sort among windows only if they sort by plain columns.
+        self._sort_columns = {f"_sort{n}": as_column(key) for n, key in enumerate([*order_by, *tie_break])}
+        self._partition_by = list(partition_by)
         self._piece = Window.partitionBy("_slice", *partition_by)
-        self._by_value = self._piece.orderBy(*order_by)
-        self._by_row = self._piece.orderBy(*order_by, *tie_break)
-        self._cuts = self._draw_cuts(like)
+        self._by_value = self._piece.orderBy(list(self._sort_columns)[: len(order_by)])
+        self._by_row = self._piece.orderBy(*self._sort_columns)
+
+        size = max(like.count(), 1)
+        self._slices = min(shuffle_partitions(like.sparkSession), size)
+        self._cuts = self._draw_cuts(like.sample(min(_SAMPLED_ROWS_PER_SLICE * self._slices / size, 1.0), 0))
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add `name`, the place of each row in its group, counted from 1 without gaps."""
@@ -130,18 +136,16 @@ class SplitWindow:
 
         near_cut = F.col("_from_cut") <= reach
         inland = placed.withColumns(columns(self._by_row)).where(~near_cut.eqNullSafe(True))
-        seams = placed.where(F.col("_from_cut") <= 2 * reach)
-        seams = seams.withColumns(columns(Window.partitionBy(self._group).orderBy(self._key))).where(near_cut)
-        return inland.unionByName(seams).drop("_slice", "_from_cut")
-
-    def _draw_cuts(self, rows: DataFrame) -> Column:
-        """A sorted array of at most `slices - 1` keys, each of which starts a slice."""
-        wanted = _SAMPLED_ROWS_PER_SLICE * self._slices
-        sample = rows.select(self._key.alias("key")).sample(wanted / max(rows.count(), wanted), 0)
+        across_cuts = Window.partitionBy(self._partition_by).orderBy(*self._sort_columns)
+        seams = placed.where(F.col("_from_cut") <= 2 * reach).withColumns(columns(across_cuts)).where(near_cut)
+        return inland.unionByName(seams).drop("_slice", "_from_cut", *self._sort_columns)
+
+    def _draw_cuts(self, sample: DataFrame) -> Column:
+        """A sorted array of the keys at which the slices after the first begin."""
         keys = F.col("keys")
         starts = F.slice(F.sequence(F.lit(1), F.lit(self._slices)), 1, self._slices - 1)
         cuts = F.transform(starts, lambda n: F.get(keys, (n / self._slices * F.size(keys)).cast("int")))
-        sorted_sample = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        sorted_sample = sample.agg(F.sort_array(F.collect_list(self._key)).alias("keys"))
         return checkpointed(sorted_sample.select(cuts.alias("cuts"))).scalar()
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
@@ -152,10 +156,11 @@ class SplitWindow:
             further = found + 2**bit
             passed = F.get(self._cuts, further - 1) <= F.col("_key")
             rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
-        return rows.drop("_key")
+        # A generator stops filters on `_slice` from moving down, which would triple them at each step.
+        return rows.drop("_key").withColumn("_slice", F.explode(F.array(found)))
 
     def _shuffled(self, sliced: DataFrame) -> DataFrame:
-        return sliced.repartitionById(self._slices, "_slice")
+        return sliced.repartitionById(self._slices, "_slice").withColumns(self._sort_columns)
 
     def _cut_before(self) -> Column:
         return F.get(self._cuts, F.col("_slice") - 1)["group"].eqNullSafe(self._group)
@@ -185,7 +190,7 @@ class SplitWindow:
             F.min(F.struct("value", "count")).alias("head"),
             F.max(F.struct("value", "count")).alias("tail"),
         )
-        pieces = pieces.withColumns(
+        pieces = pieces.repartition("_group").withColumns(
             {
                 "tail_run": F.sum("tail.count").over(
                     Window.partitionBy("_group", "tail.value").orderBy("_slice")

@@ -11,23 +11,26 @@ from tillworks.sources.formats import CSV, PARQUET, TEXT
 from tillworks.sources.tables import SCHEMAS
 
 _COUNTS_CSV = CSV.using(header=True)
-_COUNTS_CSV_FILES = 4
+_COUNTS_TEXT = TEXT.using(compression="gzip")
 
 
-def extract_orders(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def extract_orders(
+    spark: SparkSession, input_dir: str, output_dir: str, line_break: str | None = None
+) -> DataFrame:
     """Publish a headerless order CSV folder as Parquet split by status, with the counts per status.
 
-    Replaces the subfolders `orders_parquet`, `counts_csv` and `counts_text`, whatever state an
-    earlier run left them in, and returns the counts as read back from each of the three.
+    Replaces the subfolders `orders_parquet`, `counts_csv` (at most four files) and `counts_text`
+    (one gzip file), whatever state an earlier run left them in, and returns the counts as read back
+    from each of the three. Unless `line_break` is given, that of each file's first line is assumed.
     """
-    orders = CSV.read(spark, input_dir, SCHEMAS["retail_orders"])
+    orders = CSV.using(lineSep=line_break).read(spark, input_dir, SCHEMAS["retail_orders"])
     PARQUET.write(orders, f"{output_dir}/orders_parquet", "overwrite", partition_by=["order_status"])
 
     # Counting the Parquet copy takes only its footers, where the CSV would be parsed a second time.
-    with cached(_parquet_counts(spark, output_dir)) as counts:
-        _COUNTS_CSV.write(compacted(counts, _COUNTS_CSV_FILES, shuffle=False), f"{output_dir}/counts_csv", "overwrite")
+    with cached(compacted(_parquet_counts(spark, output_dir), 4)) as counts:
+        _COUNTS_CSV.write(counts, f"{output_dir}/counts_csv", "overwrite")
         lines = counts.select(F.concat_ws("\t", escape_line_breaks("order_status"), "count"))
-        TEXT.using(compression="gzip").write(compacted(lines, 1, shuffle=False), f"{output_dir}/counts_text", "overwrite")
+        _COUNTS_TEXT.write(compacted(lines, 1, shuffle=False), f"{output_dir}/counts_text", "overwrite")
     return extracted_counts(spark, output_dir)
 
 

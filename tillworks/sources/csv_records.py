@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
+from tillworks.sources.formats import CSV_QUOTING
+
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _AMOUNT = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
-_MISCOUNTED = "_miscounted"
-_SPLIT_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
+# `from_csv` ends a record at this character. A line feed, which no line holds, stands in for it.
+_RECORD_END, _STAND_IN = "\uffff", "\n"
 
 
 def parse_records(
@@ -31,22 +32,35 @@ def parse_records(
     gives null for text that it does not accept.
     """
     fields = StructType.fromDDL(schema)
-    as_text = ", ".join(f"{name} string" for name in [*fields.names, _MISCOUNTED])
-    split = F.from_csv(F.when(F.col("_sound"), F.col("line")), as_text, _SPLIT_OPTIONS)
-
-    values = {field.name: _convert(F.col(field.name), field.dataType) for field in fields}
-    values |= {name: convert(F.col(name)) for name, convert in (converters or {}).items()}
-    problem = F.coalesce(
-        F.when(~F.col("_sound"), "broken quoting"),
-        F.when(F.col(_MISCOUNTED).isNotNull(), "wrong field count"),
-        *(F.when(F.col(name).isNotNull() & value.isNull(), f"bad {name}") for name, value in values.items()),
+    texts = {name: F.replace(name, F.lit(_STAND_IN), F.lit(_RECORD_END)) for name in fields.names}
+    values = {field.name: _convert(texts[field.name], field.dataType) for field in fields}
+    values |= {name: convert(texts[name]) for name, convert in (converters or {}).items()}
+
+    bad_fields = (F.when(F.col(name).isNotNull() & values[name].isNull(), f"bad {name}") for name in values)
+    return _split(lines, fields.names).select(
+        *lines.columns,
+        *(value.alias(name) for name, value in values.items()),
+        F.coalesce("problem", *bad_fields).alias("problem"),
     )
-    # Filters cannot move below a generator, so a later filter does not split each line again.
-    return (
-        lines.withColumn("_sound", F.col("line").rlike(_SOUND_QUOTING))
-        .select("*", F.inline(F.array(split)))
-        .select(*lines.columns, *(value.alias(name) for name, value in values.items()), problem.alias("problem"))
+
+
+def _split(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add the named fields as text, and a `problem` with the quoting or the number of fields."""
+    line, problem, commas = F.col("line"), F.col("problem"), len(names) - 1
+    fault = (
+        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{commas}}}\z"), None)
+        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong field count")
+        .otherwise("broken quoting")
     )
+    # Surplus fields are ignored anyway, and `from_csv` fails on a line that has very many.
+    without_surplus = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{commas}}}", 0)
+    record = F.when(problem.isNull(), line).when(problem == "wrong field count", without_surplus)
+
+    # An empty field in front keeps `from_csv` from dropping a first character that is a byte order mark.
+    padded = F.concat(F.lit(","), F.replace(record, F.lit(_RECORD_END), F.lit(_STAND_IN)))
+    split = F.from_csv(padded, ", ".join(f"{name} string" for name in ["_pad", *names]), CSV_QUOTING)
+    # Filters cannot move below a generator, so a later filter does not split each line again.
+    return lines.withColumn("problem", fault).select("*", F.inline(F.array(split)))
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

@@ -17,9 +17,10 @@ class FileFormat:
     source: str
     options: Mapping[str, str | bool] = field(default_factory=dict)
 
-    def using(self, **options: str | bool) -> "FileFormat":
-        """The same format with further options, such as `header`, `compression` or `sep`."""
-        return replace(self, options={**self.options, **options})
+    def using(self, **options: str | bool | None) -> "FileFormat":
+        """The same format with other options, such as `header` or `sep`; None restores Spark's default."""
+        merged = {**self.options, **options}
+        return replace(self, options={name: value for name, value in merged.items() if value is not None})
 
     def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
         """Scan a file or a folder by a declared schema."""
@@ -55,16 +56,13 @@ ORC = FileFormat("orc")
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
 TEXT = FileFormat("text")
 
-# RFC 4180 quoting with spaces kept. Values may hold line breaks, so each file is read by one task;
+# RFC 4180 doubles a quote inside quotes. Without the second option the parser drops NUL characters.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Spaces are kept and values may hold line breaks, so each file is read by one task;
 # `CSV.using(multiLine=False)` lets Spark split large files that are known to have none.
-CSV = FileFormat(
-    "csv",
-    {
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+CSV = FileFormat("csv", CSV_QUOTING).using(
+    multiLine=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
 )
 
 # The short name "avro" needs the spark-avro package, but the format itself ships with Spark 4.1.
