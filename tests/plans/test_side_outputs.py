@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_same_frames, assert_same_rows, data_files, fails_once
+from tests.support import assert_same_frames, assert_same_rows, data_files, fails_once, write_line_files
 from tests.tables import AWKWARD, CSV_LINES
 from tillworks.plans.deliveries.parcels import name_weekdays, weekday_lookup
 from tillworks.plans.ingest.csv_loads import load_products_csv
@@ -49,11 +49,8 @@ def test_every_product_line_is_either_loaded_or_quarantined(spark, awkward_dir,
 
 
 def test_text_folders_give_the_same_report_as_the_table_of_lines(spark, awkward_dir, tmp_path):
-    for _, folder, file, line in CSV_LINES:
-        (tmp_path / folder).mkdir(exist_ok=True)
-        with (tmp_path / folder / file).open("a", encoding="utf-8") as lines:
-            print(line, file=lines)
-    assert_same_frames(report_text_folders(spark, str(tmp_path)), retail_text_report(spark, awkward_dir))
+    from_files = report_text_folders(spark, write_line_files(tmp_path, CSV_LINES))
+    assert_same_frames(from_files, retail_text_report(spark, awkward_dir))
 
 
 def test_daily_trend_can_be_queried_by_name(spark, awkward_dir):

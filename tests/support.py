@@ -55,6 +55,15 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
+def write_line_files(root: Path, lines: Iterable[tuple]) -> str:
+    """Lay rows of `csv_lines` out as the folders and files that they name."""
+    for _, folder, file_name, line in lines:
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        with (root / folder / file_name).open("a", encoding="utf-8") as file:
+            print(line, file=file)
+    return str(root)
+
+
 def deliver(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     """Add one more file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from tillworks.jobs import Job, all_jobs
 from tillworks.plans.exports.extraction import extract_orders
+from tillworks.plans.ingest.shop_import import import_shop_folders
 from tillworks.plans.ingest.text_report import report_text_folders
 from tillworks.session import build_session
 from tillworks.sources.formats import AVRO, CSV, JSON_LINES, ORC, PARQUET
 
-_FOLDER_JOBS = (extract_orders, report_text_folders)
+_FOLDER_JOBS = (import_shop_folders, extract_orders, report_text_folders)
 _FORMATS = {"parquet": PARQUET, "orc": ORC, "avro": AVRO, "json": JSON_LINES, "csv": CSV.using(header=True)}
 
 

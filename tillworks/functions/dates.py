@@ -21,6 +21,17 @@ def exact_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_DAY} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
 
 
+def parse_utc(text: ColumnOrName, layout: str) -> Column:
+    """The instant that a whole text gives in a layout such as 'dd-MM-yyyy', read as UTC; else null."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{layout} X"))
+
+
+def utc_clock(instant: ColumnOrName) -> Column:
+    """An instant as a zoneless UTC time; a cast would give the time in the session's zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def month_piece(text: ColumnOrName) -> Column:
     """The second piece of a text split at '-', which is the month of a date, valid or not."""
     return F.get(F.split(text, "-", 3), 1)
@@ -47,5 +58,4 @@ def wall_time(utc_time: ColumnOrName, zone: str) -> Column:
 
 def utc_now() -> Column:
     """The start of the running query as a zoneless UTC time, the same on every row."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(F.current_timestamp())
+    return utc_clock(F.current_timestamp())

@@ -1,13 +1,14 @@
 """Exact counts of the pairs that share two or more baskets, without pairing up large baskets.
 
-Listing the pairs of a basket costs the square of its size, and nearly all pairs of a large basket
-occur nowhere else. So each (basket, member) entry is worked from its cheaper end, as in Chiba and
-Nishizeki's listing of four-cycles (SIAM J. Comput. 14, 1985):
+A small basket lists its pairs, of which there are a few hundred at most. For a large basket that
+would cost the square of its size, and nearly all of those pairs occur nowhere else. So each member
+of a large basket is worked from the cheaper end, as in Chiba and Nishizeki's listing of four-cycles
+(SIAM J. Comput. 14, 1985):
 
-- In a small basket, or if the member is in more baskets than this one has members, the member is
-  paired with the others directly.
-- Otherwise the basket goes onto the member's list of deferred baskets. Every basket on that list
-  is larger than the list, so the list is shorter than the square root of the number of entries.
+- A *hub*, which is in at least as many large baskets as this one has members, is paired with the
+  other members directly.
+- Any other member is *deferred*: it only notes the basket on a list. Every basket on that list is
+  larger than the list, so the list is shorter than the square root of the number of lines.
 
 The baskets in which both members of a pair are deferred are counted by intersecting their lists.
 Pairs that meet in such baskets alone are found in the overlaps of two of them, and every pair in
@@ -18,90 +19,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup_join
+from tillworks.operators.multisets import append
 from tillworks.scratch import stored
+from tillworks.session import shuffle_partitions
 
 SMALL_BASKET = 32
 
+_MEMBERS_PER_BLOCK = 256
+
 
 def shared_baskets(lines: DataFrame, basket: str, member: str, small: int = SMALL_BASKET) -> DataFrame:
     """One row per pair of members that at least two baskets hold; nulls and repeats are ignored.
 
     Returns `member_a` < `member_b`, `shared` (the baskets with both), and `baskets_a` and
-    `baskets_b` (those with each). `small` changes how the work is done, never the result.
+    `baskets_b` (those with each). A basket of up to `small` lines counts as small; that changes
+    how the work is done, never the result.
     """
-    entries = lines.select(F.col(basket).alias("basket"), F.col(member).alias("member"))
-    entries = stored(entries.dropna().distinct(), "basket-entries")
-    large = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > small)
-    large = stored(large, "large-baskets")
-    members = stored(_members(entries, large), "basket-members")
-
-    seats = _basket_seats(entries, large, members).unionByName(_overlap_seats(members))
-    pairs = _meetings(stored(seats, "basket-seats"), small)
-    shared = F.count_if("direct") + F.max("deferred_together")
-    counted = pairs.groupBy("member_a", "member_b", "baskets_a", "baskets_b").agg(shared.alias("shared"))
-    return counted.where(F.col("shared") >= 2).select("member_a", "member_b", "shared", "baskets_a", "baskets_b")
-
-
-def _members(entries: DataFrame, large: DataFrame) -> DataFrame:
-    """The members that can be part of a result, with their number of `baskets` and `deferred` list."""
-    counts = entries.groupBy("member").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= 2)
-    in_large = lookup_join(entries, large, "basket", "inner")
-    deferred = (
-        lookup_join(in_large, counts, "member", "inner", keys_like=entries)
-        .where(F.col("baskets") < F.col("size"))
-        .groupBy("member")
-        .agg(F.collect_list("basket").alias("deferred"))
+    lines = lines.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna()
+    small_baskets, large_entries = _split_by_size(lines, small)
+    members = stored(_members(small_baskets, large_entries), "basket-members")
+
+    groups = append(
+        large_entries.select("basket", F.col("basket").alias("also_in"), "size", "member", "hub"),
+        _overlaps(members),
+    )
+    listed = append(_pairs_of_small_baskets(small_baskets), _pairs_with_a_hub(groups))
+    pairs = listed.groupBy("member_a", "member_b").agg(F.sum("listed").alias("listed"))
+
+    for side in ("a", "b"):
+        key = f"member_{side}"
+        figures = members.toDF(*(f"{name}_{side}" for name in members.columns))
+        pairs = lookup_join(pairs, figures, key, keys_like=lines.withColumnRenamed("member", key))
+        pairs = pairs.where(F.col("listed") + F.array_size(f"deferred_{side}") >= 2)
+
+    shared = F.col("listed") + F.array_size(F.array_intersect("deferred_a", "deferred_b"))
+    return pairs.where(shared >= 2).select(
+        "member_a", "member_b", shared.alias("shared"), "baskets_a", "baskets_b"
     )
-    return counts.join(deferred, "member", "left")
 
 
-def _basket_seats(entries: DataFrame, large: DataFrame, members: DataFrame) -> DataFrame:
-    """A seat for each entry in the room of its basket. Only members that `lead` look for partners."""
-    sized = lookup_join(entries, large, "basket").fillna({"size": 1})
-    return lookup_join(sized, members, "member", "inner", keys_like=entries).select(
-        F.struct(F.col("basket").alias("first"), F.col("basket").alias("second")).alias("room"),
-        "size",
-        *members.columns,
-        (F.col("baskets") >= F.col("size")).alias("leads"),
-    )
+def _split_by_size(lines: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
+    """The `members` of each small basket, and (`basket`, `size`, `member`, `hub`) for the large ones."""
+    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+    large = stored(sizes.where(F.col("size") > small), "large-baskets")
+
+    # No small basket is hot, and gathering them once after the shuffle is faster than in two steps.
+    small_lines = lookup_join(lines, large, "basket", "left_anti").repartition("basket")
+    small_baskets = small_lines.groupBy("basket").agg(F.collect_set("member").alias("members"))
+
+    entries = stored(lookup_join(lines, large, "basket", "inner").distinct(), "large-basket-entries")
+    reach = entries.groupBy("member").agg(F.count("*").alias("large_baskets"))
+    entries = lookup_join(entries, reach.where(F.col("large_baskets") > small), "member")
+    hub = F.zeroifnull("large_baskets") >= F.col("size")
+    return stored(small_baskets.drop("basket"), "small-baskets"), entries.withColumn("hub", hub)
 
 
-def _overlap_seats(members: DataFrame) -> DataFrame:
-    """A room for every two baskets in which several members are deferred, with a seat for each."""
-    seats = (
+def _members(small_baskets: DataFrame, large_entries: DataFrame) -> DataFrame:
+    """Each `member` with its number of `baskets` and the list of those in which it is `deferred`."""
+    small_entries = small_baskets.select(F.explode("members").alias("member"))
+    entries = append(small_entries, large_entries.select("member"))
+    counts = entries.groupBy("member").agg(F.count("*").alias("baskets"))
+    lists = large_entries.where("NOT hub").groupBy("member").agg(F.collect_list("basket").alias("deferred"))
+    return counts.join(lists, "member", "left").withColumn("deferred", F.coalesce("deferred", F.array()))
+
+
+def _overlaps(members: DataFrame) -> DataFrame:
+    """For every two baskets in which several members are deferred: those members, all marked as hubs."""
+    entries = (
         members.where(F.array_size("deferred") >= 2)
-        .withColumn("first", F.explode("deferred"))
-        .withColumn("second", F.explode("deferred"))
-        .where(F.col("first") < F.col("second"))
-        .select(F.struct("first", "second").alias("room"), *members.columns)
+        .withColumn("basket", F.explode("deferred"))
+        .withColumn("also_in", F.explode("deferred"))
+        .where(F.col("basket") < F.col("also_in"))
+        .select(F.struct("basket", "also_in").alias("overlap"), "member")
+    )
+    sizes = entries.groupBy("overlap").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
+    sized = lookup_join(entries, stored(sizes, "basket-overlaps"), "overlap", "inner")
+    return sized.select("overlap.*", "size", "member", F.lit(True).alias("hub"))
+
+
+def _pairs_of_small_baskets(baskets: DataFrame) -> DataFrame:
+    return (
+        baskets.withColumn("member_a", F.explode("members"))
+        .select("member_a", F.explode("members").alias("member_b"), F.lit(1).alias("listed"))
+        .where(F.col("member_a") < F.col("member_b"))
     )
-    sizes = seats.groupBy("room").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
-    return lookup_join(seats, stored(sizes, "basket-overlaps"), "room", "inner").withColumn("leads", F.lit(True))
 
 
-def _meetings(seats: DataFrame, bench_size: int) -> DataFrame:
-    """One row for each time that two members meet in a room, at least one of them leading.
+def _pairs_with_a_hub(groups: DataFrame) -> DataFrame:
+    """Pair each hub of a large basket or an overlap with the other members, block by block.
 
-    A large room is split into benches, and a leader visits each bench in a task of its own.
+    A pair from an overlap has `listed` 0, since the deferred lists account for those baskets.
     """
-    benches = F.ceil(F.col("size") / bench_size)
-    person = F.struct("member", "baskets", "deferred", "leads")
-    leaders = seats.where("leads").select(
-        "room", F.explode(F.sequence(F.lit(0), benches - 1)).alias("bench"), person.alias("one")
-    )
-    seated = seats.select("room", F.pmod(F.xxhash64("member"), benches).alias("bench"), person.alias("other"))
-
-    one, other = F.col("one"), F.col("other")
-    in_order = one["member"] < other["member"]
-    met = leaders.join(seated.hint("merge"), ["room", "bench"]).where(in_order | ~other["leads"])
-    return met.select(
-        *(
-            F.when(in_order, first[name]).otherwise(second[name]).alias(f"{name}_{side}")
-            for name in ("member", "baskets")
-            for side, first, second in (("a", one, other), ("b", other, one))
-        ),
-        (F.col("room.first") == F.col("room.second")).alias("direct"),
-        F.zeroifnull(F.array_size(F.array_intersect(one["deferred"], other["deferred"]))).alias(
-            "deferred_together"
-        ),
+    block = ["basket", "also_in", "block"]
+    blocks = F.ceil(F.col("size") / _MEMBERS_PER_BLOCK)
+    others = groups.withColumn("block", F.pmod(F.xxhash64("member"), blocks)).drop("size")
+    hubs = groups.where("hub").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    hubs = hubs.select(*block, F.col("member").alias("partner"))
+
+    # The join multiplies rows, so its tasks must not be merged on account of their small input.
+    hubs = hubs.repartition(shuffle_partitions(groups.sparkSession), *block)
+    pairs = hubs.join(others.hint("merge"), block).where(~F.col("hub") | (F.col("partner") < F.col("member")))
+    return pairs.select(
+        F.least("member", "partner").alias("member_a"),
+        F.greatest("member", "partner").alias("member_b"),
+        (F.col("basket") == F.col("also_in")).cast("int").alias("listed"),
     )

@@ -1,5 +1,7 @@
 """The rows of several tables gathered side by side under a shared key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,14 @@ def cogroup(key: str, **sides: DataFrame) -> DataFrame:
     return _stacked(key, sides).groupBy(key).agg(*_lists(sides))
 
 
-def cogroup_pages(key: str, page_rows: int, address: str, **sides: DataFrame) -> DataFrame:
-    """Like `cogroup`, but in pages of at most `page_rows` rows, with `page_no` counting from 1.
+def cogroup_pages(key: str, page_rows: int, order_by: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Like `cogroup`, but in pages of at most `page_rows` rows, so that no task holds a whole key.
 
-    Joining a key's pages in order gives its whole lists, yet no task holds a whole key. Every side
-    has a column `address` that tells copies of a row apart; it is not listed.
+    The sides fill a key's pages one after the other, and `page_no` counts from 1. Every side has the
+    `order_by` columns, which are not listed; they should tell even the copies of a row apart.
     """
-    stacked = _stacked(key, sides, address)
-    side = F.array_position(F.array(*(F.col(name).isNotNull() for name in sides)), True)
-    numbered = SplitWindow(stacked, [key], [side, *sides], [address]).numbered(stacked, "_place")
+    stacked = _stacked(key, sides, *order_by)
+    numbered = SplitWindow(stacked, [key], ["_side", *order_by]).numbered(stacked, "_place")
     page = F.ceil(F.col("_place") / page_rows).alias("page_no")
     return numbered.groupBy(key, page).agg(*_lists(sides))
 
@@ -32,8 +33,10 @@ def cogroup_pages(key: str, page_rows: int, address: str, **sides: DataFrame) ->
 def _stacked(key: str, sides: dict[str, DataFrame], *shared: str) -> DataFrame:
     """All rows with a key, those of each side packed into a struct column of that side's name."""
     packed = (
-        rows.select(key, *shared, F.struct(*rows.drop(key, *shared).columns).alias(name))
-        for name, rows in sides.items()
+        rows.withColumn("_side", F.lit(number)).select(
+            key, "_side", *shared, F.struct(*rows.drop(key, *shared).columns).alias(name)
+        )
+        for number, (name, rows) in enumerate(sides.items())
     )
     return append(*packed, fill_missing=True).where(F.col(key).isNotNull())
 

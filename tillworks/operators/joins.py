@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillworks.operators.multisets import append
-from tillworks.scratch import checkpointed
+from tillworks.scratch import checkpointed, stored
 from tillworks.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
@@ -72,7 +72,10 @@ def attach(
     def keyed(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_group_key", F.struct(*keys))
 
-    like = None if keys_like is None else keyed(keys_like)
+    if not fits_broadcast(figures):
+        # The planner cannot tell how few the groups are; stored figures have their true size.
+        figures = stored(figures, "group-figures")
+    like = keyed(rows if keys_like is None else keys_like)
     return lookup_join(keyed(rows), keyed(figures).drop(*keys), "_group_key", "left", like).drop("_group_key")
 
 

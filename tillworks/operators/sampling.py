@@ -1,32 +1,46 @@
-"""Samples of an exact size. For a fraction of the rows, Spark's `sample` and `sampleBy` suffice."""
+"""Samples of an exact size. For a fraction of the rows, Spark's `sample` and `sampleBy` suffice.
 
-from pyspark.sql import DataFrame, Window
+Rows that share a `key` must be copies, and count as one. Chance comes from seeded hashes of the
+key, so neither partitioning nor retries change a sample.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.top_k import top_rows
 
 
 def draw_without_replacement(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """`size` different rows, or all if there are fewer, numbered by `draw_no`; `key` is unique.
+    """`size` different rows, or all if there are fewer, numbered by `draw_no`."""
+    return _lowest(rows, key, _uniform(seed, key), size, "draw_no")
+
+
+def draw_with_replacement(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """`size` independent draws, or none from an empty table, numbered by `draw_no`.
 
-    The rows are shuffled by a seeded hash of the key, so neither partitioning nor retries
-    change the sample.
+    Every row comes up again and again after exponential waits, so each next turn is equally likely
+    to be any row's, and the sample is the first `size` turns. The row that is n-th to come up can
+    have at most `size` + 1 - n of them, which suits samples of up to some thousands of rows.
     """
-    return top_rows(rows, [F.xxhash64(F.lit(seed), key), key], size, "draw_no")
+    candidates = _lowest(rows, key, _uniform(seed, key, F.lit(1)), size, "_place")
+    turns = candidates.withColumn("_turn", F.explode(F.sequence(F.lit(1), size + 1 - F.col("_place"))))
+    wait = -F.log1p(-_uniform(seed, key, F.col("_turn")))
+    timed = turns.withColumn("_time", F.sum(wait).over(Window.partitionBy(key).orderBy("_turn")))
+    return top_rows(timed, ["_time", key], size, "draw_no").select("draw_no", *rows.columns)
 
 
-def draw_with_replacement(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """`size` independent draws, or none from an empty table, numbered by `draw_no`; `key` is unique.
+def _uniform(seed: int, key: str, *more: Column) -> Column:
+    """A number from 0 up to 1 that depends on nothing but the arguments."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, *more), 11) / 2**53
+
+
+def _lowest(rows: DataFrame, key: str, lot: Column, size: int, position: str) -> DataFrame:
+    """The `size` different rows with the lowest `lot`, found without shuffling all rows.
 
-    Each draw picks one of as many tickets as there are rows, which settles which draws coincide.
-    The different tickets are then matched with a sample without replacement. That has the
-    distribution of drawing by row number, without numbering all rows.
+    The lowest lots of different hash buckets belong to different rows, so the `size` lowest of
+    those give a bound above which no row can be wanted.
     """
-    population = rows.agg(F.greatest(F.count(key), F.lit(1))).scalar()
-    ticket = F.pmod(F.xxhash64(F.lit("ticket"), F.lit(seed), "id"), population)
-    draws = rows.sparkSession.range(1, size + 1, numPartitions=1).withColumn("_ticket", ticket)
-    draws = draws.select(
-        F.col("id").cast("int").alias("draw_no"), F.dense_rank().over(Window.orderBy("_ticket")).alias("_pick")
-    )
-    picks = top_rows(rows, [F.xxhash64(F.lit("pick"), F.lit(seed), key), key], size, "_pick")
-    return draws.join(picks, "_pick").drop("_pick")
+    bucket_lows = rows.groupBy(F.pmod(F.hash(key), 4 * size)).agg(F.min(lot).alias("low"))
+    bound = bucket_lows.agg(F.get(F.sort_array(F.collect_list("low")), size - 1)).scalar()
+    candidates = rows.where(lot <= F.coalesce(bound, F.lit(1.0))).distinct()
+    return top_rows(candidates, [lot, key], size, position)

@@ -2,34 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.statistics import deviation
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# A KLL sketch of this size misplaces a rank by about 0.03% of the count, and is exact below it.
+_SKETCH_SIZE = 8192
+# The sketches of all scan tasks would swamp one task, so they are first merged in this many groups.
+_MERGE_GROUPS = 512
 
-def numeric_profile(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """One typed row per column with its count, mean, deviation, extremes and quartiles, in one pass.
 
-    A quartile is a value of the column whose rank is off by at most 1/`accuracy` of the count.
+def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One typed row per column with its count, mean, deviation, extremes and approximate quartiles.
+
+    The exact figures take a scan of their own, in which they stay in generated code.
     """
+    values = rows.select(*(F.col(name).cast("double") for name in columns))
+    sketches = _quantile_sketches(values)
+
+    def profile(name: str) -> Column:
+        def quantile(rank: float) -> Column:
+            return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_double(sketches[name], F.lit(rank)))
 
-    def profile(name: str):
-        values = F.col(name).cast("double")
-        quartiles = F.percentile_approx(values, list(_QUARTILES.values()), accuracy)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(values).alias("value_count"),
-            F.avg(values).alias("mean_value"),
-            deviation(values, sample=True).alias("sample_deviation"),
-            F.min(values).alias("min_value"),
-            *(quartiles[at].alias(label) for at, label in enumerate(_QUARTILES)),
-            F.max(values).alias("max_value"),
+            F.count(name).alias("value_count"),
+            F.avg(name).alias("mean_value"),
+            deviation(name, sample=True).alias("sample_deviation"),
+            F.min(name).alias("min_value"),
+            *(quantile(rank).alias(label) for label, rank in _QUARTILES.items()),
+            F.max(name).alias("max_value"),
         )
 
-    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
+    return values.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def calendar_span(rows: DataFrame, day: str) -> DataFrame:
@@ -44,3 +52,11 @@ def for_each_period(keys: DataFrame, dated: DataFrame, period: str) -> DataFrame
     """
     periods = dated.agg(F.collect_set(period)).scalar()
     return keys.withColumn(period, F.explode(periods))
+
+
+def _quantile_sketches(values: DataFrame) -> Column:
+    """A struct with one sketch of all the values of each column."""
+    grouped = values.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_merge_group")
+    partial = grouped.agg(*(F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in values.columns))
+    merged = (F.kll_merge_agg_double(name, _SKETCH_SIZE).alias(name) for name in values.columns)
+    return partial.agg(F.struct(*merged)).scalar()

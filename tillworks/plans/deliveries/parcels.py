@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join
 from tillworks.scratch import scratch_folder
 from tillworks.sources.formats import JSON_LINES, PARQUET
 from tillworks.sources.tables import read_table, small_table
@@ -37,7 +36,9 @@ def name_weekdays(checks: DataFrame, day_names: DataFrame) -> tuple[DataFrame, O
 
     The counters are taken in the last stage of that action, where Spark counts a retried task once.
     """
-    named = lookup_join(checks, day_names.withColumnRenamed("abbrev", "day_abbrev"), "day_abbrev")
+    # A week has seven days, so this side is small at any scale.
+    week = F.broadcast(day_names.withColumnRenamed("abbrev", "day_abbrev"))
+    named = checks.join(week, "day_abbrev", "left")
     counters = Observation()
     observed = named.select(*checks.columns, "day_name").observe(
         counters,

@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import parse_price
+from tillworks.plans.ingest.raw_lines import lines_in_table
 from tillworks.scratch import scratch_folder
 from tillworks.sources.csv_records import parse_records
 from tillworks.sources.formats import PARQUET
-from tillworks.sources.tables import SCHEMAS, read_table
+from tillworks.sources.tables import SCHEMAS
 
 
 def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw order lines, flagging those that are malformed."""
-    return flag_malformed(_lines_of(spark, data_dir, "orders"), SCHEMAS["retail_orders"])
+    return flag_malformed(lines_in_table(spark, data_dir, ["orders"]), SCHEMAS["retail_orders"])
 
 
 def load_order_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw order item lines, flagging those that are malformed."""
-    return flag_malformed(_lines_of(spark, data_dir, "order_items"), SCHEMAS["order_items"])
+    return flag_malformed(lines_in_table(spark, data_dir, ["order_items"]), SCHEMAS["order_items"])
 
 
 def load_products_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the usable raw product lines, and write all others to a quarantine at `output_dir`."""
-    accepted, rejected = sort_out_products(_lines_of(spark, data_dir, "products"))
+    accepted, rejected = sort_out_products(lines_in_table(spark, data_dir, ["products"]))
     PARQUET.write(rejected, output_dir or scratch_folder(spark, "product-quarantine"))
     return accepted
 
@@ -43,7 +44,3 @@ def sort_out_products(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = records.where(F.col("problem").isNull()).drop("file_name", "line", "problem")
     rejected = records.where(F.col("problem").isNotNull()).select(*origin, "problem")
     return accepted, rejected
-
-
-def _lines_of(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_lines").where(F.col("folder") == folder)

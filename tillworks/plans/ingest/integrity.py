@@ -8,11 +8,13 @@ from tillworks.functions.money import to_cents
 from tillworks.operators.multisets import append
 from tillworks.sources.tables import read_table
 
-_ROW_CHECKS = (
+CHECKS = (
     "repeated_orders",
     "order_without_customer",
     "order_bad_date",
     "repeated_items",
+    "item_unknown_order",
+    "item_unknown_product",
     "item_missing_number",
     "item_wrong_subtotal",
 )
@@ -26,58 +28,62 @@ def distinct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeats, gaps, dangling ids and wrong subtotals in the orders and their items.
 
-    Each table is read once. Orders and products declare an id and items mention two; grouping by
-    id shows the mentions without a declaration, and the counts of the other checks ride along.
+    Each table is read once and turned into findings. Every id that an item mentions starts out as
+    a failure, and the order or product with that id clears it, so no join is needed.
     """
-    products = read_table(spark, data_dir, "products").select(
-        _id_of("product", "product_id").alias("id"), F.lit(True).alias("declared")
-    )
+    orders, items = read_table(spark, data_dir, "retail_orders"), read_table(spark, data_dir, "order_items")
+    listed = _finding("item_unknown_product", F.lit(0), about="product_id", cleared=True)
     findings = append(
-        _order_findings(read_table(spark, data_dir, "retail_orders")),
-        _item_findings(read_table(spark, data_dir, "order_items")),
-        products,
-        fill_missing=True,
+        _different_rows(orders, items).select(F.inline(_row_findings())),
+        read_table(spark, data_dir, "products").select(F.inline(F.array(listed))),
     )
-    per_id = findings.groupBy("id").agg(
-        F.when(F.count("declared") == 0, F.count("*")).alias("dangling"),
-        *(F.sum(F.col(check).cast("bigint")).alias(check) for check in _ROW_CHECKS),
+    open_findings = (
+        findings.where((F.col("failures") > 0) | F.col("cleared"))
+        .groupBy("check_no", "id")
+        .agg(F.sum("failures").alias("failures"), F.bool_or("cleared").alias("cleared"))
+        .where(~F.col("cleared"))
     )
-    failures = {check: F.col(check) for check in _ROW_CHECKS}
-    for table in ("order", "product"):
-        failures[f"item_unknown_{table}"] = F.when(F.col("id.table") == table, F.col("dangling"))
-    totals = per_id.agg(*(F.zeroifnull(F.sum(count)).alias(check) for check, count in failures.items()))
-    return totals.unpivot([], list(failures), "check_name", "failure_count")
-
-
-def _id_of(table: str, column: str) -> Column:
-    return F.struct(F.lit(table).alias("table"), F.col(column).alias("value"))
-
-
-def _one_copy(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.columns).agg((F.count("*") - 1).alias("repeats"))
+    totals = (
+        F.zeroifnull(F.sum(F.when(F.col("check_no") == number, F.col("failures")))).alias(check)
+        for number, check in enumerate(CHECKS)
+    )
+    return open_findings.agg(*totals).unpivot([], list(CHECKS), "check_name", "failure_count")
 
 
-def _order_findings(orders: DataFrame) -> DataFrame:
-    return _one_copy(orders).select(
-        _id_of("order", "order_id").alias("id"),
-        F.lit(True).alias("declared"),
-        F.col("repeats").alias("repeated_orders"),
-        F.col("customer_id").isNull().alias("order_without_customer"),
-        leading_day("order_date").isNull().alias("order_bad_date"),
+def _different_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order and each item once, with its `count` of copies and just what the checks look at."""
+    wrong = to_cents("subtotal") != F.col("quantity") * to_cents("product_price")
+    rows = append(
+        orders.select(
+            "order_id",
+            F.col("customer_id").isNull().alias("no_customer"),
+            leading_day("order_date").isNull().alias("bad_date"),
+        ),
+        items.select("item_id", "order_id", "product_id", wrong.alias("wrong")),
+        fill_missing=True,
+    )
+    return rows.groupBy(rows.columns).count()
+
+
+def _row_findings() -> Column:
+    is_item, repeats = F.col("item_id").isNotNull(), F.col("count") - 1
+    return F.array(
+        _finding("repeated_orders", F.when(~is_item, repeats)),
+        _finding("order_without_customer", F.col("no_customer")),
+        _finding("order_bad_date", F.col("bad_date")),
+        _finding("repeated_items", F.when(is_item, repeats)),
+        _finding("item_unknown_order", is_item, about="order_id", cleared=~is_item),
+        _finding("item_unknown_product", is_item, about="product_id"),
+        _finding("item_missing_number", is_item & F.col("wrong").isNull()),
+        _finding("item_wrong_subtotal", F.col("wrong")),
     )
 
 
-def _item_findings(items: DataFrame) -> DataFrame:
-    wrong = to_cents("subtotal") != F.col("quantity") * to_cents("product_price")
-    checks = {
-        "repeated_items": F.col("repeats"),
-        "item_missing_number": wrong.isNull(),
-        "item_wrong_subtotal": wrong,
-    }
-    mentions = F.array(_id_of("order", "order_id"), _id_of("product", "product_id"))
-    once_per_item = F.col("id.table") == "product"
-    return (
-        _one_copy(items)
-        .withColumn("id", F.explode(mentions))
-        .select("id", *(F.when(once_per_item, found).alias(check) for check, found in checks.items()))
+def _finding(check: str, failures: Column, about: str | None = None, cleared: Column | bool = False) -> Column:
+    """`failures`, a count or a condition, of one check; `about` names the id that may clear them."""
+    return F.struct(
+        F.lit(CHECKS.index(check)).alias("check_no"),
+        (F.col(about) if about else F.lit(None)).cast("bigint").alias("id"),
+        failures.cast("bigint").alias("failures"),
+        F.lit(cleared).alias("cleared"),
     )

@@ -1,60 +1,51 @@
 """Headline figures straight from raw text lines, for a first look before any load has run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions import ColumnOrName
 from tillworks.functions.money import MONEY
-from tillworks.operators.multisets import append
-from tillworks.sources.formats import TEXT
-from tillworks.sources.tables import read_table
+from tillworks.plans.ingest.raw_lines import lines_in_files, lines_in_table
 
 _FOLDERS = ("orders", "order_items")
 
-# A usable line, split at every comma. The groups are the fields that the report needs.
-_ORDER_LINE = r"\A([0-9]+),[^,]*,[^,]*,[^,]*\z"
-_ITEM_LINE = r"\A[^,]*,([0-9]+),[^,]*,(-?[0-9]{1,9}),(-?[0-9]{1,9}(?:\.[0-9]{1,2})?),[^,]*\z"
+# A usable line, when split at every comma, has the right number of fields and numbers where they count.
+_ORDER_LINE = r"\A[0-9]+,[^,]*,[^,]*,[^,]*\z"
+_ITEM_LINE = r"\A[^,]*,[0-9]+,[^,]*,-?[0-9]{1,9},-?[0-9]{1,9}(?:\.[0-9]{1,2})?,[^,]*\z"
 
 
 def retail_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join sizes, closed orders, units sold and the largest subtotal of the raw order and item lines."""
-    return headline_figures(read_table(spark, data_dir, "csv_lines"))
+    return headline_figures(lines_in_table(spark, data_dir, _FOLDERS))
 
 
 def report_text_folders(spark: SparkSession, input_dir: str) -> DataFrame:
     """The headline figures of the text files in the subfolders `orders` and `order_items`."""
-    folders = (
-        TEXT.read(spark, f"{input_dir}/{folder}", "line string").withColumn("folder", F.lit(folder))
-        for folder in _FOLDERS
-    )
-    return headline_figures(append(*folders))
+    return headline_figures(lines_in_files(spark, input_dir, _FOLDERS))
 
 
 def headline_figures(lines: DataFrame) -> DataFrame:
-    """One row of figures from (`folder`, `line`); unusable lines are counted in `skipped_lines`.
+    """One row of figures from order and item lines; unusable ones are counted in `skipped_lines`.
 
     The join sizes follow from the number of lines per order, so the joins themselves never run.
     """
-
-    def field(folder: str, pattern: str, group: int):
-        return F.when(F.col("folder") == folder, F.nullif(F.regexp_extract("line", pattern, group), F.lit("")))
-
-    fields = lines.where(F.col("folder").isin(*_FOLDERS)).select(
-        field("orders", _ORDER_LINE, 1).alias("order"),
-        F.col("line").endswith(",CLOSED").alias("closed"),
-        field("order_items", _ITEM_LINE, 1).alias("item_order"),
-        field("order_items", _ITEM_LINE, 2).cast("bigint").alias("quantity"),
-        field("order_items", _ITEM_LINE, 3).cast(MONEY).alias("subtotal"),
+    folder, line, field = F.col("folder"), F.col("line"), F.col("fields")
+    is_order, is_item = F.col("is_order"), F.col("is_item")
+    split = lines.select(
+        ((folder == "orders") & line.rlike(_ORDER_LINE)).alias("is_order"),
+        ((folder == "order_items") & line.rlike(_ITEM_LINE)).alias("is_item"),
+        F.split(line, ",").alias("fields"),
     )
-    per_order = fields.groupBy(F.coalesce("order", "item_order")).agg(
+    per_order = split.groupBy(F.when(is_order, field[0]).when(is_item, field[1])).agg(
         F.count("*").alias("lines"),
-        F.count("order").alias("orders"),
-        F.count("item_order").alias("items"),
-        F.count(F.when(F.col("closed"), F.col("order"))).alias("closed"),
-        F.sum("quantity").alias("units"),
-        F.max("subtotal").alias("subtotal"),
+        F.count_if(is_order).alias("orders"),
+        F.count_if(is_item).alias("items"),
+        F.count_if(F.when(is_order, field[3] == "CLOSED")).alias("closed"),
+        F.sum(F.when(is_item, field[3].cast("bigint"))).alias("units"),
+        F.max(F.when(is_item, field[4].cast(MONEY))).alias("subtotal"),
     )
 
-    def total(value):
+    def total(value: ColumnOrName) -> Column:
         return F.zeroifnull(F.sum(value))
 
     pairs, kept = F.col("orders") * F.col("items"), F.col("orders") + F.col("items")

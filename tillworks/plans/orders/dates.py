@@ -1,11 +1,22 @@
 """Calendar facts about each order. An order whose date text is no real day keeps its row, with nulls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import leading_day, utc_now
+from tillworks.functions.dates import leading_day, parse_utc, utc_clock, utc_now
 from tillworks.sources.tables import read_table
 
+# The ways in which tills write the order date, the most common first.
+DATE_LAYOUTS = (
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd HH:mm:ss.S",
+    "yyyy-MM-dd",
+    "yyyy/MM/dd HH:mm:ss",
+    "dd-MM-yyyy",
+)
+
 
 def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each order with its place in the year, quarter, month and week."""
@@ -60,5 +71,23 @@ def pending_order_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_date_repair(spark: SparkSession, data_dir: str, layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
+    """Read each order date by the first layout that fits, rescuing dates that other jobs treat as junk.
+
+    Gives the layout, the time as UTC and in epoch seconds, and the Monday of its week.
+    """
+    instants = {layout: parse_utc("order_date", layout) for layout in layouts}
+    fitting = (F.when(instant.isNotNull(), layout) for layout, instant in instants.items())
+    return (
+        read_table(spark, data_dir, "retail_orders")
+        .select("order_id", "order_date", F.coalesce(*fitting).alias("layout"))
+        .withColumn("instant", F.coalesce(*instants.values()))
+        .withColumn("placed_at", utc_clock("instant"))
+        .withColumn("epoch_seconds", F.unix_timestamp("instant"))
+        .withColumn("week_start", F.to_date(F.date_trunc("week", "placed_at")))
+        .drop("instant")
+    )
+
+
 def _order_days(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", leading_day("order_date").alias("order_day"))

@@ -9,12 +9,13 @@ from tillworks.operators.joins import balanced_join, lookup_join
 from tillworks.sources.tables import ORDER_COLUMNS, read_table, storage_address
 
 
-def items_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+def items_of_orders(items: DataFrame, orders: DataFrame, keep_empty_orders: bool = False) -> DataFrame:
     """Each item of the given orders once, with the columns of its order; repeats of both are dropped.
 
     Copies of an item share their order, so dropping them after the join reuses its shuffle.
     """
-    joined = lookup_join(items, orders.dropDuplicates(["order_id"]), "order_id", "inner")
+    how = "right" if keep_empty_orders else "inner"
+    joined = lookup_join(items, orders.dropDuplicates(["order_id"]), "order_id", how)
     return joined.dropDuplicates(["order_id", "item_id"])
 
 
@@ -56,13 +57,12 @@ def order_item_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_item_pages(spark: SparkSession, data_dir: str, page_rows: int = 100) -> DataFrame:
     """The records of each order id in pages of a bounded size, for orders too large for one row."""
-    return cogroup_pages(
-        "order_id",
-        page_rows,
-        "copy",
-        order_rows=read_table(spark, data_dir, "retail_orders").withColumn("copy", storage_address()),
-        item_rows=read_table(spark, data_dir, "order_items").withColumn("copy", storage_address()),
-    )
+
+    def by_id(table: str, row_id: str) -> DataFrame:
+        return read_table(spark, data_dir, table).withColumns({"id": F.col(row_id), "copy": storage_address()})
+
+    orders, items = by_id("retail_orders", "order_id"), by_id("order_items", "item_id")
+    return cogroup_pages("order_id", page_rows, ["id", "copy"], order_rows=orders, item_rows=items)
 
 
 def order_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:

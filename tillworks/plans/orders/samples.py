@@ -23,8 +23,8 @@ def order_sample_without_replacement(
 
 
 def order_fixed_size_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 42) -> DataFrame:
-    """Draw exactly `size` orders for an audit, once without and once with replacement."""
-    orders = read_table(spark, data_dir, "retail_orders").distinct()
+    """Draw exactly `size` orders for an audit, without and with replacement; repeated rows count once."""
+    orders = read_table(spark, data_dir, "retail_orders")
     samples = (
         draw(orders, "order_id", size, seed).select(F.lit(replaces).alias("with_replacement"), "*")
         for replaces, draw in ((False, draw_without_replacement), (True, draw_with_replacement))

@@ -34,17 +34,18 @@ def subtotal_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantities and prices at which each product was ordered, and in how many orders."""
-    return (
-        read_table(spark, data_dir, "order_items")
-        .groupBy("product_id")
-        .agg(
-            F.min("quantity").alias("min_quantity"),
-            F.max("quantity").alias("max_quantity"),
-            F.min("product_price").alias("min_price"),
-            F.avg("product_price").alias("avg_price"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum_distinct("quantity").alias("distinct_quantity_sum"),
-        )
+    by_product = read_table(spark, data_dir, "order_items").groupBy("product_id")
+    # With two different distinct aggregates in one step, Spark would make three copies of every row.
+    orders = by_product.agg(F.count_distinct("order_id")).toDF("ordered_id", "order_count")
+    figures = by_product.agg(
+        F.min("quantity").alias("min_quantity"),
+        F.max("quantity").alias("max_quantity"),
+        F.min("product_price").alias("min_price"),
+        F.avg("product_price").alias("avg_price"),
+        F.sum_distinct("quantity").alias("distinct_quantity_sum"),
+    )
+    return figures.join(orders, F.col("product_id").eqNullSafe(F.col("ordered_id"))).select(
+        *figures.drop("distinct_quantity_sum").columns, "order_count", "distinct_quantity_sum"
     )
 
 

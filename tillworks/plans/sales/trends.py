@@ -9,6 +9,7 @@ from tillworks.operators.multisets import append
 from tillworks.operators.ranges import band_sums
 from tillworks.operators.summaries import calendar_span, for_each_period
 from tillworks.plans.orders.items import items_of_orders
+from tillworks.scratch import checkpointed
 from tillworks.sources.catalog import publish_view
 from tillworks.sources.tables import read_table
 
@@ -50,18 +51,12 @@ def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str, view: str = "daily_revenue_trend") -> DataFrame:
-    """Orders, revenue and seven-day revenue for every calendar day, also published as a SQL view."""
-    orders = read_table(spark, data_dir, "retail_orders")
-    orders = orders.select("order_id", leading_day("order_date").alias("order_day")).dropna()
-    items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "subtotal")
+    """Orders, revenue and seven-day revenue for every calendar day, also published as a SQL view.
 
-    sales = items_of_orders(items.dropna(), orders).select("order_day", to_cents("subtotal").alias("cents"))
-    placed = orders.dropDuplicates(["order_id"])
-    days = (
-        append(placed, sales, calendar_span(orders, "order_day"), fill_missing=True)
-        .groupBy("order_day")
-        .agg(F.count("order_id").alias("order_count"), F.zeroifnull(F.sum("cents")).alias("cents"))
-    )
+    The totals per day are stored, so a query on the view does not read the orders again.
+    """
+    totals = checkpointed(_daily_totals(spark, data_dir))
+    days = calendar_span(totals, "order_day").join(totals, "order_day", "left").fillna(0)
     trend = band_sums(days, [], F.unix_date("order_day"), -6, 0, week_cents="cents").select(
         "order_day",
         "order_count",
@@ -69,3 +64,16 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str, view: str = "daily_r
         from_cents("week_cents").alias("revenue_7_days"),
     )
     return spark.table(publish_view(trend, view))
+
+
+def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_table(spark, data_dir, "retail_orders")
+    orders = orders.select("order_id", leading_day("order_date").alias("order_day")).dropna()
+    items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "subtotal")
+    return (
+        items_of_orders(items.dropna(), orders, keep_empty_orders=True)
+        .groupBy("order_id", "order_day")
+        .agg(F.sum(to_cents("subtotal")).alias("cents"))
+        .groupBy("order_day")
+        .agg(F.count("*").alias("order_count"), F.sum("cents").alias("cents"))
+    )

@@ -1,8 +1,8 @@
-"""Strict typing of raw CSV lines.
+"""Strict typing of raw CSV lines by a declared schema.
 
-Spark's CSV reader forgives a lot: it repairs broken quotes and takes '1e3' or 'NaN' as amounts.
-Here it only splits the fields; quoting and number syntax are checked around it, so that a damaged
-line is reported instead of being loaded with wrong values.
+Spark's CSV reader forgives a lot: it repairs broken quotes, drops some control characters and takes
+'1e3' or 'NaN' as amounts. That suits files of a known origin, which `formats.CSV` reads. For lines
+from outside, these expressions report the damage instead of loading wrong values.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,15 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
-from tillworks.sources.formats import CSV_QUOTING
-
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _AMOUNT = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
-# `from_csv` ends a record at this character. A line feed, which no line holds, stands in for it.
-_RECORD_END, _STAND_IN = "\uffff", "\n"
-
 
 def parse_records(
     lines: DataFrame, schema: str, converters: Mapping[str, Callable[[Column], Column]] | None = None
@@ -32,35 +27,34 @@ def parse_records(
     gives null for text that it does not accept.
     """
     fields = StructType.fromDDL(schema)
-    texts = {name: F.replace(name, F.lit(_STAND_IN), F.lit(_RECORD_END)) for name in fields.names}
+    texts = {name: F.col(f"_{name}") for name in fields.names}
     values = {field.name: _convert(texts[field.name], field.dataType) for field in fields}
     values |= {name: convert(texts[name]) for name, convert in (converters or {}).items()}
 
-    bad_fields = (F.when(F.col(name).isNotNull() & values[name].isNull(), f"bad {name}") for name in values)
-    return _split(lines, fields.names).select(
-        *lines.columns,
-        *(value.alias(name) for name, value in values.items()),
-        F.coalesce("problem", *bad_fields).alias("problem"),
+    problem = F.coalesce(
+        F.when(F.col("_fields").isNull(), "broken quoting"),
+        F.when(F.array_size("_fields") != len(fields), "wrong field count"),
+        *(F.when(text.isNotNull() & F.col(name).isNull(), f"bad {name}") for name, text in texts.items()),
+    )
+    return (
+        # Filters cannot move below a generator, so a later filter does not split each line again.
+        lines.withColumn("_fields", F.explode(F.array(_split_fields(F.col("line")))))
+        .withColumns({f"_{name}": _unquoted(F.get("_fields", at)) for at, name in enumerate(fields.names)})
+        .withColumns(values)
+        .select(*lines.columns, *fields.names, problem.alias("problem"))
     )
 
 
-def _split(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Add the named fields as text, and a `problem` with the quoting or the number of fields."""
-    line, problem, commas = F.col("line"), F.col("problem"), len(names) - 1
-    fault = (
-        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{commas}}}\z"), None)
-        .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong field count")
-        .otherwise("broken quoting")
-    )
-    # Surplus fields are ignored anyway, and `from_csv` fails on a line that has very many.
-    without_surplus = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{commas}}}", 0)
-    record = F.when(problem.isNull(), line).when(problem == "wrong field count", without_surplus)
+def _split_fields(line: Column) -> Column:
+    """The fields of a line with their quotes still on; null if the quoting is broken."""
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+
 
-    # An empty field in front keeps `from_csv` from dropping a first character that is a byte order mark.
-    padded = F.concat(F.lit(","), F.replace(record, F.lit(_RECORD_END), F.lit(_STAND_IN)))
-    split = F.from_csv(padded, ", ".join(f"{name} string" for name in ["_pad", *names]), CSV_QUOTING)
-    # Filters cannot move below a generator, so a later filter does not split each line again.
-    return lines.withColumn("problem", fault).select("*", F.inline(F.array(split)))
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

@@ -57,11 +57,11 @@ JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
 TEXT = FileFormat("text")
 
 # RFC 4180 doubles a quote inside quotes. Without the second option the parser drops NUL characters.
-CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spaces are kept and values may hold line breaks, so each file is read by one task;
 # `CSV.using(multiLine=False)` lets Spark split large files that are known to have none.
-CSV = FileFormat("csv", CSV_QUOTING).using(
+CSV = FileFormat("csv", _CSV_QUOTING).using(
     multiLine=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
 )
 
@@ -70,6 +70,11 @@ CSV = FileFormat("csv", CSV_QUOTING).using(
 AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan text files as (`file_name`, `line`)."""
+    return TEXT.read(spark, path, "line string").select("_metadata.file_name", "line")
+
+
 def write_sequence_files(pairs: DataFrame, path: str) -> None:
     """Write two text columns as Hadoop SequenceFiles, one per partition.
 

@@ -1,8 +1,4 @@
-"""Order changes as they arrive.
-
-A change may be delivered again or arrive late by any amount of time, so these jobs use no
-watermark: they remember every update id, in state that is spread over the tasks by that id.
-"""
+"""Order changes as they arrive. A change may be delivered again or arrive late by any amount of time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +7,7 @@ from tillworks.scratch import scratch_folder
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import stream_table
+from tillworks.streaming.deduplicate import first_deliveries
 from tillworks.streaming.runner import drain, into_snapshots
 
 _DAILY_COUNTS = "change_day date, order_status string, update_count bigint, late_count bigint"
@@ -21,7 +18,7 @@ def stream_update_archive(
 ) -> DataFrame:
     """Append each arriving change exactly once to a Parquet archive that is split by status."""
     folder = output_dir or scratch_folder(spark, "update-archive")
-    updates = stream_table(spark, data_dir, "order_updates", files_per_batch).dropDuplicates(["update_id"])
+    updates = first_deliveries(stream_table(spark, data_dir, "order_updates", files_per_batch), "update_id")
 
     writer = updates.writeStream.format("parquet").partitionBy("order_status")
     drain(spark, writer.option("path", f"{folder}/table"), f"{folder}/progress")
@@ -34,11 +31,13 @@ def stream_daily_status_counts(
     """Keep a table of the changes per day and status, and of those that arrived over an hour late."""
     folder = output_dir or scratch_folder(spark, "daily-status-counts")
     late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
-    counts = (
+    changes = (
         stream_table(spark, data_dir, "order_updates", files_per_batch)
         .where(F.col("changed_at").isNotNull())
         .select("update_id", F.to_date("changed_at").alias("change_day"), "order_status", late.alias("late"))
-        .dropDuplicates(["update_id"])
+    )
+    counts = (
+        first_deliveries(changes, "update_id")
         .groupBy("change_day", "order_status")
         .agg(F.count("*").alias("update_count"), F.count_if("late").alias("late_count"))
     )
