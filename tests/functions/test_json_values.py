@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import evaluate
 from tests.tables import DETAILS
-from tillworks.functions.json_values import as_integer, as_number, json_type, member, parse_object, shorten_numbers
+from tillworks.functions.json_values import as_integer, as_number, json_type, parse_object, shorten_numbers
 
 NUMBERS = ["0", "-0", "7", "1.0", "10e0", "1E+2", "-2.50", "1e-400", str(2**63 - 1), str(2**63), str(-(2**63))]
 NUMBERS += ["9" * 50, "1" + "0" * 25 + ".0"]
@@ -42,7 +42,7 @@ def test_types_and_values_equal_those_of_python(spark):
     values = [json.loads(text)["v"] for text in texts]
 
     def read(convert, prepare=F.col):
-        return evaluate(spark, lambda text: convert(member(parse_object(prepare(text)), "$.v")), texts)
+        return evaluate(spark, lambda text: convert(parse_object(prepare(text))["v"]), texts)
 
     assert read(json_type, shorten_numbers) == [TYPE_NAMES.get(type(value), "null") for value in values]
     assert read(as_integer) == [v if type(v) is int and -(2**63) <= v < 2**63 else None for v in values]

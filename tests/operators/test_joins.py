@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_frames, final_plan, largest_share
-from tillworks.operators.joins import attach, balanced_join, fits_broadcast, hinted_join, lookup_join
+from tillworks.operators.joins import attach, balanced_join, fits_broadcast, hinted_join, lookup_join, split_by_key_size
 from tillworks.session import session_settings
 
 
@@ -70,6 +70,19 @@ def test_side_is_broadcast_only_within_the_size_limit(spark, left, lookup):
         assert "SortMergeJoin" in final_plan(hinted_join(left, lookup, "key", "left", "broadcast"))
 
 
+def test_exploded_rows_are_not_broadcast_on_the_size_of_their_source(spark):
+    rows = spark.range(2).select(F.explode(F.sequence("id", F.lit(50_000))).alias("key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert "BroadcastHashJoin" not in final_plan(lookup_join(rows, keyed(spark, 9000, "id", "n"), "key", "inner"))
+
+
+def test_keys_are_split_exactly_at_the_limit(spark, cluster_plans):
+    rows = keyed(spark, 100, "floor(sqrt(id))", "n")
+    small, large = split_by_key_size(rows, "key", 9)
+    assert_same_frames(small, rows.where("key <= 4"))
+    assert_same_frames(large, rows.where("key > 4").withColumn("key_size", 2 * F.col("key") + 1))
+
+
 @pytest.mark.parametrize(
     ("strategy", "how", "node"),
     [

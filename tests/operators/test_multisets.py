@@ -42,4 +42,6 @@ def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     counts = [(0, 0), (1, -1), (2, 1), (3, 10_000), (4, 10_001), (5, 1_000_000)]
     repeated = repeat_rows(frame(spark, counts, "id int, copies bigint"), F.col("copies"))
     assert_same_rows(repeated.groupBy("id").count().collect(), counts[2:])
+    numbers = repeated.groupBy("id").agg(F.count_distinct("copy_no"), F.min("copy_no"), F.max("copy_no"))
+    assert_same_rows(numbers.collect(), [(key, copies, 0, copies - 1) for key, copies in counts[2:]])
     assert largest_share(repeated) < 0.25

@@ -6,7 +6,7 @@ from tests.support import assert_same_rows, frame
 from tillworks.operators.ranges import aggregate_below, band_sums
 
 
-def test_aggregates_below_equal_a_comparison_of_all_pairs(spark):
+def test_aggregates_below_equal_a_comparison_of_all_pairs(spark, cluster_plans):
     draw = random.Random(2)
     facts = [(draw.choice(["a", "a", None]), draw.randrange(30), draw.randrange(100)) for _ in range(200)]
     probes = [(draw.choice(["a", None, "no facts"]), draw.randrange(-2, 33)) for _ in range(120)]

@@ -15,9 +15,9 @@ from tillworks.plans.exports.file_layout import (
     item_partition_balance,
     items_clustered_export,
 )
-from tillworks.plans.exports.publishing import orders_catalog_table
+from tillworks.plans.exports.publishing import order_write_modes, orders_catalog_table
 from tillworks.plans.exports.summer_customers import july_august_export
-from tillworks.sources.formats import CSV, PARQUET
+from tillworks.sources.formats import CSV, PARQUET, FileFormat
 from tillworks.sources.tables import ORDER_COLUMNS, SCHEMAS
 
 
@@ -68,10 +68,29 @@ def test_named_table_can_be_built_again(spark, awkward_dir, tmp_path):
     assert spark.table("all_orders").count() == len(set(ORDERS))
 
 
-def test_orc_archive_that_does_not_add_up_is_reported(spark, awkward_dir, tmp_path):
-    interchange.items_orc_export(spark, awkward_dir, str(tmp_path / "out"))
+def test_jobs_with_several_writes_refuse_a_used_folder_before_the_first(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        order_write_modes(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        july_august_export(spark, awkward_dir, str(tmp_path / "text"), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_orc_archive_that_does_not_add_up_is_reported(spark, awkward_dir, monkeypatch):
+    class LosingRows(FileFormat):
+        def read(self, *arguments):
+            return super().read(*arguments).where("item_id <> 2")
+
+    monkeypatch.setattr(interchange, "ORC", LosingRows("orc"))
     with pytest.raises(interchange.ControlTotalsMismatch):
-        interchange.items_orc_export(spark, awkward_dir, str(tmp_path / "out"), mode="append")
+        interchange.items_orc_export(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("mode", ["append", "ignore"])
+def test_export_refuses_modes_under_which_it_would_read_back_other_rows(spark, awkward_dir, tmp_path, mode):
+    with pytest.raises(ValueError, match=mode):
+        interchange.items_orc_export(spark, awkward_dir, str(tmp_path), mode)
 
 
 def test_change_records_are_gzip_csv_with_header_and_slashed_times(spark, awkward_dir, tmp_path):

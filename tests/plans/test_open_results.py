@@ -63,7 +63,8 @@ def test_suggestions_are_catalog_products_that_the_customer_never_ordered(spark,
         assert catalog[row.product_id] == row.category_id
         suggested[row.customer_id].append(row)
 
-    assert set(suggested) >= {customer for customer, product in bought if product in catalog}
+    customers = run_sql("FROM retail_orders", data_dir)["customer_id"].drop_null().to_pylist()
+    assert set(suggested) == set(customers)
     for rows in suggested.values():
         assert [row.suggestion_no for row in rows] == list(range(1, len({row.product_id for row in rows}) + 1))
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)

@@ -7,8 +7,9 @@ from tillworks.sources.catalog import create_table, insert_rows, publish_tables,
 
 
 def test_inserts_match_columns_by_name_and_overwrite_everything(spark, tmp_path):
-    create_table(frame(spark, [("a", "1")], "kind string, text string"), "notes", str(tmp_path), ["kind"])
-    assert all(file.name.endswith(".snappy.parquet") for file in data_files(tmp_path / "kind=a"))
+    create_table(frame(spark, [("a", "1")], "kind string, text string"), "notes", str(tmp_path / "notes"), ["kind"])
+    (file,) = data_files(tmp_path / "notes/kind=a")
+    assert file.name.endswith(".snappy.parquet")
 
     insert_rows(frame(spark, [("b", "2")], "kind string, text string"), "notes")
     assert_same_rows(spark.table("notes").select("kind", "text").collect(), [("a", "1"), ("b", "2")])
@@ -17,6 +18,19 @@ def test_inserts_match_columns_by_name_and_overwrite_everything(spark, tmp_path)
     assert_same_rows(spark.table("notes").select("kind", "text").collect(), [("c", "3")])
 
 
+def test_replacing_a_table_never_costs_files(spark, tmp_path):
+    create_table(spark.range(3), "numbers", str(tmp_path / "old"))
+    with pytest.raises(FileExistsError):
+        create_table(spark.range(5), "numbers", str(tmp_path / "old"), replace=True)
+    create_table(spark.range(5), "numbers", str(tmp_path / "new"), replace=True)
+    assert (spark.table("numbers").count(), spark.read.parquet(str(tmp_path / "old")).count()) == (5, 3)
+
+    spark.range(7).write.saveAsTable("managed_numbers")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        create_table(spark.range(5), "managed_numbers", str(tmp_path / "other"), replace=True)
+    assert spark.table("managed_numbers").count() == 7
+
+
 def test_insert_into_a_missing_table_fails(spark):
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         insert_rows(spark.range(1), "no_such_table")

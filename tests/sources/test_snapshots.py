@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import assert_same_frames
+from tillworks.session import session_settings
 from tillworks.sources.snapshots import SnapshotTable
 
 
@@ -17,3 +18,10 @@ def test_content_is_the_last_complete_version(spark, tmp_path):
     table.commit(table.read().union(spark.range(3, 5)))
     assert table.version() == 1
     assert_same_frames(table.read(), spark.range(5))
+
+
+def test_versions_are_marked_where_the_cluster_writes_no_markers(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.commit(spark.range(3))
+    assert_same_frames(table.read(), spark.range(3))

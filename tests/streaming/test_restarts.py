@@ -55,3 +55,9 @@ def test_archive_has_a_subfolder_per_status(spark, awkward_dir, tmp_path):
     stream_update_archive(spark, awkward_dir, str(tmp_path))
     statuses = {update[1] or None for update in AWKWARD["order_updates"]}
     assert len(list((tmp_path / "table").glob("order_status=*"))) == len(statuses)
+
+
+@pytest.mark.parametrize(("job", "table"), STREAMS)
+def test_wrong_input_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path, job, table):
+    with pytest.raises(FileNotFoundError, match=table):
+        job(spark, str(tmp_path / "nowhere"))

@@ -13,10 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.operators.layout import partition_sizes
+from tillworks.operators.windows import SLICE_ROWS_SETTING
 from tillworks.sources.tables import SCHEMAS
 
-# Nothing is broadcast and no partitions are merged, so small tables take the plans of large ones.
+# Nothing is broadcast, no partitions are merged and windows are cut, so small tables take the plans of large ones.
 CLUSTER_PLANS = {
+    SLICE_ROWS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -24,11 +24,22 @@ def test_mapping_option_is_given_as_json(spark, awkward_dir, capsys):
     assert "Under Ring" in capsys.readouterr().out
 
 
-def test_folder_job_runs_on_plain_csv_files(spark, tmp_path, capsys):
+def test_sql_sees_tables_functions_parameters_and_job_results(spark, awkward_dir, capsys):
+    query = """
+        SELECT title_case(emp_name), (SELECT max(order_count) FROM daily_revenue_trend) FROM employees
+        WHERE emp_id = :wanted
+    """
+    options = ["--query", query, "--parameters", '{"wanted": 1}', "--jobs", "daily_revenue_trend"]
+    command(spark.newSession(), "sql", "--data-dir", awkward_dir, *options)
+    assert "|O'Bel-Vek3Rd|3|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("switches", [[], ["--split-files"]])
+def test_folder_job_runs_on_plain_csv_files(spark, tmp_path, capsys, switches):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/orders.csv").write_bytes(b"1,2024-07-01,7,CLOSED\n2,2024-07-02,8,CLOSED\n")
     (tmp_path / "in/windows.csv").write_bytes(b"3,2024-07-01,7,CLOSED\r\n")
-    command(spark, "extract_orders", "--input-dir", tmp_path / "in", "--output-dir", tmp_path / "out")
+    command(spark, "extract_orders", "--input-dir", tmp_path / "in", "--output-dir", tmp_path / "out", *switches)
     assert capsys.readouterr().out.replace(" ", "").count("|CLOSED|3|") == 3
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillworks.jobs import all_jobs, equivalent_sql
+from tillworks.operators.windows import SLICE_ROWS_SETTING
 from tillworks.session import session_settings
 
 JOBS = all_jobs()
@@ -11,6 +12,7 @@ FIXED = [name for name, job in JOBS.items() if equivalent_sql(job)]
 ROWS_OF_EMPTY_REPORTS = {"item_summary": 6, "closed_orders_compaction": 1}
 
 UNUSUAL_SESSION = {
+    SLICE_ROWS_SETTING: "1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -4,8 +4,9 @@ import argparse
 import inspect
 import json
 import logging
+import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,19 +16,31 @@ from tillworks.plans.ingest.shop_import import import_shop_folders
 from tillworks.plans.ingest.text_report import report_text_folders
 from tillworks.session import build_session
 from tillworks.sources.formats import AVRO, CSV, JSON_LINES, ORC, PARQUET
+from tillworks.sql import sql
 
-_FOLDER_JOBS = (import_shop_folders, extract_orders, report_text_folders)
+_OTHER_COMMANDS = (sql, import_shop_folders, extract_orders, report_text_folders)
 _FORMATS = {"parquet": PARQUET, "orc": ORC, "avro": AVRO, "json": JSON_LINES, "csv": CSV.using(header=True)}
 
+# Options that many jobs share. The others are explained in the description of their job.
+_OPTION_HELP = {
+    "data_dir": "folder with the input tables as <name>.parquet",
+    "input_dir": "folder with the raw input files",
+    "output_dir": "folder for the files that the job writes",
+    "mode": "'error' refuses an output that exists, 'overwrite' replaces it",
+    "files_per_batch": "most input files in one micro-batch",
+    "seed": "the same seed, files and settings give the same rows",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each parameter of its function."""
     parser = argparse.ArgumentParser(prog="tillworks", description="Retail analytics jobs for Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*_FOLDER_JOBS, *all_jobs().values()):
+    for job in (*_OTHER_COMMANDS, *all_jobs().values()):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
-        _add_job_options(command, job)
+        for parameter in _parameters(job):
+            _add_option(command, parameter)
         result = command.add_argument_group("result")
         result.add_argument("--save-to", help="folder for the result; without it the first rows are shown")
         result.add_argument("--save-format", choices=_FORMATS, default="parquet")
@@ -38,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the parsed command in a session."""
-    options = {name: getattr(arguments, name) for name in _parameters(arguments.job)}
+    options = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(arguments.job)}
     result = arguments.job(spark, **options)
     if arguments.save_to:
         _FORMATS[arguments.save_format].write(result, arguments.save_to, arguments.save_mode)
@@ -55,18 +68,30 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, arguments)
 
 
-def _parameters(job: Job) -> dict[str, inspect.Parameter]:
-    return {name: parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"}
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    required = parameter.default is inspect.Parameter.empty
+    notes = [_OPTION_HELP.get(parameter.name), None if required or not parameter.default else "(default: %(default)s)"]
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=required,
+        default=None if required else parameter.default,
+        help=" ".join(filter(None, notes)),
+        **_value_syntax(parameter.annotation),
+    )
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    for name, parameter in _parameters(job).items():
-        kinds = {parameter.annotation}
-        if parameter.default is None:
-            kinds = set(typing.get_args(parameter.annotation))
-        parse = next(iter(kinds & {str, int, float}), json.loads)
-        flag = f"--{name.replace('_', '-')}"
-        if parameter.default is inspect.Parameter.empty:
-            command.add_argument(flag, type=parse, required=True)
-        else:
-            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+def _value_syntax(annotation: type) -> dict:
+    """How a value of the annotated type is written: as a switch, several words, a JSON object or one word."""
+    if isinstance(annotation, types.UnionType):
+        (annotation,) = set(typing.get_args(annotation)) - {types.NoneType}
+    if annotation is bool:
+        return {"action": "store_true"}
+    if typing.get_origin(annotation) is Sequence:
+        return {"nargs": "+"}
+    if typing.get_origin(annotation) is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
+    return {"type": annotation}

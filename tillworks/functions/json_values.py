@@ -24,15 +24,19 @@ _JSON_TYPES = {
 }
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The text as a variant if all of it is one well-formed JSON object, else null."""
+def parse_object(text: ColumnOrName, shape: str = "map<string,variant>") -> Column:
+    """The members of a text if all of it is one well-formed JSON object, else null.
+
+    `shape` is a map or a struct type with variants at its leaves, for the `as_` functions to read.
+    A member that is absent or does not have its part of the shape is null.
+    """
     # The parser stops after the first value. So the text is parsed as the first element of a list
     # whose second element is its own hash: that is found in its place only if nothing came between.
     seal = F.xxhash64(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     sealed = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
     starts_as_object = F.regexp_like(text, F.lit(r"\A\s*\{"))
-    return F.when(starts_as_object, F.try_variant_get(F.get(sealed, 0), "$[0]", "variant"))
+    return F.when(starts_as_object, F.try_variant_get(F.get(sealed, 0), "$[0]", shape))
 
 
 def shorten_numbers(text: ColumnOrName) -> Column:
@@ -43,36 +47,26 @@ def shorten_numbers(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf"({_STRING})|([0-9]{{2}})[0-9]+", "$1$2")
 
 
-def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at a JSON path such as '$.ship.boxes'; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
-
-
 def json_type(value: ColumnOrName) -> Column:
     """'string', 'integer', 'fraction', 'boolean', 'array', 'object' or 'null'."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return names[F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0)]
+    return names[F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)]
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: ColumnOrName) -> Column:
     """A JSON string as text; null for any other value."""
-    return _cast_if(value, "string", "string")
+    return _cast_if(F.schema_of_variant(value) == "STRING", value, "string")
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: ColumnOrName) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
-    return _cast_if(value, "bigint", "integer")
+    return _cast_if(F.schema_of_variant(value) == "BIGINT", value, "bigint")
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: ColumnOrName) -> Column:
     """A JSON number as a double; null for any other value, also for a number in quotes."""
-    return _cast_if(value, "double", "integer", "fraction")
-
-
-def as_strings(value: Column) -> Column:
-    """A JSON array as a list of texts, with null for elements that are not strings."""
-    return F.transform(F.try_variant_get(value, "$", "array<variant>"), as_string)
+    return _cast_if(json_type(value).isin("integer", "fraction"), value, "double")
 
 
-def _cast_if(value: Column, target: str, *accepted: str) -> Column:
-    return F.when(json_type(value).isin(*accepted), F.try_variant_get(value, "$", target))
+def _cast_if(accepted: Column, value: ColumnOrName, target: str) -> Column:
+    return F.when(accepted, F.try_variant_get(value, "$", target))

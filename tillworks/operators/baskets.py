@@ -18,7 +18,7 @@ an overlap belongs to the result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import lookup_join, split_by_key_size
 from tillworks.operators.multisets import append
 from tillworks.scratch import stored
 from tillworks.session import shuffle_partitions
@@ -60,14 +60,12 @@ def shared_baskets(lines: DataFrame, basket: str, member: str, small: int = SMAL
 
 def _split_by_size(lines: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
     """The `members` of each small basket, and (`basket`, `size`, `member`, `hub`) for the large ones."""
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    large = stored(sizes.where(F.col("size") > small), "large-baskets")
+    small_lines, large_lines = split_by_key_size(lines, "basket", small)
 
     # No small basket is hot, and gathering them once after the shuffle is faster than in two steps.
-    small_lines = lookup_join(lines, large, "basket", "left_anti").repartition("basket")
-    small_baskets = small_lines.groupBy("basket").agg(F.collect_set("member").alias("members"))
+    small_baskets = small_lines.repartition("basket").groupBy("basket").agg(F.collect_set("member").alias("members"))
 
-    entries = stored(lookup_join(lines, large, "basket", "inner").distinct(), "large-basket-entries")
+    entries = stored(large_lines.withColumnRenamed("key_size", "size").distinct(), "large-basket-entries")
     reach = entries.groupBy("member").agg(F.count("*").alias("large_baskets"))
     entries = lookup_join(entries, reach.where(F.col("large_baskets") > small), "member")
     hub = F.zeroifnull("large_baskets") >= F.col("size")

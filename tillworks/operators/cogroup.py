@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import split_by_key_size
 from tillworks.operators.multisets import append
 from tillworks.operators.windows import SplitWindow
+from tillworks.scratch import stored
 
 
 def cogroup(key: str, **sides: DataFrame) -> DataFrame:
@@ -24,10 +26,14 @@ def cogroup_pages(key: str, page_rows: int, order_by: Sequence[str], **sides: Da
     The sides fill a key's pages one after the other, and `page_no` counts from 1. Every side has the
     `order_by` columns, which are not listed; they should tell even the copies of a row apart.
     """
-    stacked = _stacked(key, sides, *order_by)
-    numbered = SplitWindow(stacked, [key], ["_side", *order_by]).numbered(stacked, "_place")
-    page = F.ceil(F.col("_place") / page_rows).alias("page_no")
-    return numbered.groupBy(key, page).agg(*_lists(sides))
+    one_page, several_pages = split_by_key_size(_stacked(key, sides, *order_by), key, page_rows)
+    several_pages = stored(several_pages.drop("key_size"), "paged-rows")
+    numbered = SplitWindow(several_pages, [key], ["_side", *order_by]).numbered(several_pages, "_place")
+    paged = append(
+        one_page.select(key, F.lit(1).alias("page_no"), *sides),
+        numbered.select(key, F.ceil(F.col("_place") / page_rows).alias("page_no"), *sides),
+    )
+    return paged.groupBy(key, "page_no").agg(*_lists(sides))
 
 
 def _stacked(key: str, sides: dict[str, DataFrame], *shared: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName, as_column
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import balanced_join, lookup_join
 from tillworks.operators.multisets import append
 from tillworks.scratch import stored
 
@@ -44,7 +44,7 @@ def trace_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         if seen.get("deepest") != reach - 1:
             break
         onward = known.select(F.col("node").alias("top"), F.struct("top", "depth", "broken").alias("next"))
-        walkers = lookup_join(walkers.drop("broken"), onward, "top", "inner").select(
+        walkers = balanced_join(walkers.drop("broken"), onward, "top", "inner").select(
             "node", "next.top", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.broken"
         )
         reach *= 2

@@ -12,7 +12,7 @@ The sample only decides where rows are sent. The result is always that of `DataF
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -25,6 +25,7 @@ _FEWEST_SAMPLED_ROWS = 4
 # Salted pieces land on tasks by hash, so they are cut well below one task's share to even out.
 _PIECES_PER_TASK = 8
 
+_SIDES = ("left", "right")
 _PAIRING_JOINS = ("inner", "left", "right", "full")
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _STRATEGIES = ("broadcast", "shuffle_hash", "merge")
@@ -41,9 +42,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, right or full join on a column that may be hot on either side or on both."""
+    """An inner, left, right or full join on a column that may be hot on either side or on both.
+
+    Either side may be broadcast, so both should be frames that `fits_broadcast` can judge.
+    """
     if how not in _PAIRING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS}, not {how!r}")
+    if how in ("inner", "right") and fits_broadcast(left) and not fits_broadcast(right):
+        return F.broadcast(left).join(right, key, how)
     return _join(left, right, key, how, {"left": left, "right": right})
 
 
@@ -52,8 +58,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which `key` may be hot, to a `lookup` that has few rows for each key.
 
-    Where `rows` are costly to compute, `keys_like` names a cheaper frame in which to look for
-    hot keys, such as the table that they derive from.
+    The planner's estimate of `rows` is never trusted, so they may come out of an `explode`. Where
+    they are costly to compute, `keys_like` names a cheaper frame in which to look for hot keys,
+    such as the table that they derive from.
     """
     if how not in _PAIRING_JOINS + _FILTERING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS + _FILTERING_JOINS}, not {how!r}")
@@ -79,6 +86,16 @@ def attach(
     return lookup_join(keyed(rows), keyed(figures).drop(*keys), "_group_key", "left", like).drop("_group_key")
 
 
+def split_by_key_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that have at most `limit` rows, and the others with their `key_size`.
+
+    Nothing in the first part is hot, so it can take a plain plan. `key` is never null.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("key_size"))
+    large = stored(sizes.where(F.col("key_size") > limit), "large-keys")
+    return lookup_join(rows, large, key, "left_anti"), lookup_join(rows, large, key, "inner")
+
+
 def hinted_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy: str) -> DataFrame:
     """Join two frames without hot keys by a chosen strategy, in which `right` is the smaller side.
 
@@ -95,16 +112,14 @@ def hinted_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy:
 def _join(left: DataFrame, right: DataFrame, key: str, how: str, watched: dict[str, DataFrame]) -> DataFrame:
     if how not in ("right", "full") and fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
-    if how in ("inner", "right") and fits_broadcast(left):
-        return F.broadcast(left).join(right, key, how)
 
     hot = _hot_keys(watched, key)
     if hot.isEmpty():
-        return left.join(right, key, how)
+        return _shuffle_join(left, right, [key], how)
 
     salts = ["_left_salt", "_right_salt"]
-    salted_left = _salted(left, key, hot, "left", "right")
-    joined = salted_left.join(_salted(right, key, hot, "right", "left"), [key, *salts], how)
+    left, right = _salted(left, key, hot, "left", "right"), _salted(right, key, hot, "right", "left")
+    joined = _shuffle_join(left, right, [key, *salts], how)
     if how in _PAIRING_JOINS:
         # A row is copied only if its key was seen on the other side, so it is sure to have a partner.
         # A copy whose salt met none must not pass for an unmatched row of an outer join.
@@ -113,27 +128,38 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str, watched: dict[s
     return joined.drop(*salts, "_left_copied", "_right_copied")
 
 
+def _shuffle_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in which Spark may broadcast `left` only once it has measured it, not on an estimate."""
+    return left.join(right.hint("merge") if fits_broadcast(left) else right, keys, how)
+
+
 def _hot_keys(watched: dict[str, DataFrame], key: str) -> DataFrame:
     """The keys that would fill half a task or more, and into how many pieces to cut each side of them.
 
     By that definition there are at most twice as many as tasks, so the result can be broadcast.
     """
-    samples = [
+    samples = (
         rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side")).sample(_SAMPLE_FRACTION, 0)
         for side, rows in watched.items()
-    ]
+    )
     sample = append(*samples)
-    counts = sample.groupBy("_hot_key").agg(
-        *(F.count_if(F.col("side") == side).alias(side) for side in ("left", "right"))
+    tasks = shuffle_partitions(sample.sparkSession)
+    counts = sample.rollup("_hot_key").agg(
+        F.count("*").alias("sampled"),
+        (F.grouping_id() == 0).alias("is_key"),
+        *(F.count_if(F.col("side") == side).alias(side) for side in _SIDES),
     )
-    sampled = F.col("left") + F.col("right")
-    task_share = counts.agg(F.sum(sampled) / shuffle_partitions(sample.sparkSession)).scalar()
+    # The rollup's grand total is the largest count, so it is always among these rows.
+    largest = counts.orderBy(F.desc("sampled")).limit(2 * tasks + 1)
+    largest = largest.withColumn("task_share", F.max("sampled").over(Window.partitionBy()) / tasks)
+
+    task_share = F.col("task_share")
+    is_hot = F.col("sampled") >= F.greatest(task_share / 2, F.lit(_FEWEST_SAMPLED_ROWS))
     pieces = (
         F.greatest(F.ceil(F.col(side) * _PIECES_PER_TASK / task_share), F.lit(1)).alias(f"_{side}_pieces")
-        for side in ("left", "right")
+        for side in _SIDES
     )
-    hot = counts.where((sampled >= task_share / 2) & (sampled >= _FEWEST_SAMPLED_ROWS))
-    return checkpointed(hot.select("_hot_key", *pieces))
+    return checkpointed(largest.where(F.col("is_key") & is_hot).select("_hot_key", *pieces))
 
 
 def _salted(rows: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:

@@ -55,7 +55,7 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row `copies` times.
+    """Each row `copies` times, with a `copy_no` that counts from 0.
 
     Spark's `intersectAll` and `exceptAll` make all copies of a row in one task. Here they are
     dealt out to the tasks in batches first.
@@ -63,5 +63,5 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BATCH))
     batches = rows.where(copies > 0).withColumn("_start", F.explode(starts))
     dealt = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
-    batch_size = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_BATCH))
-    return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), batch_size))).select(rows.columns)
+    end = F.least(copies, F.col("_start") + _COPIES_PER_BATCH)
+    return dealt.select(*rows.columns, F.explode(F.sequence("_start", end - 1)).alias("copy_no"))

@@ -8,15 +8,17 @@ where the first factor is the customer's own mix of categories, drawn towards ev
 customers with few purchases.
 
 The best products under this model are found exactly, without scoring customers against the whole
-catalog. Inside a category all customers rank the products alike, so for someone who owns n of
-them the k best new ones are among its n + k most popular. Categories that the customer has not
-touched all follow the overall ranking, to which the same argument applies.
+catalog. Inside a category all customers rank the products alike; such a ranking is a *shelf*.
+Categories that a customer has not touched all follow one overall shelf. So the k best products
+are among the first k that the customer does not own on the overall shelf and on each shelf that
+they have bought from.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import attach, lookup_join
+from tillworks.operators.multisets import append, repeat_rows
 from tillworks.operators.top_k import top_rows_per_group
 from tillworks.operators.windows import SplitWindow, descending
 from tillworks.scratch import stored
@@ -24,67 +26,98 @@ from tillworks.scratch import stored
 # How many purchases of an average customer are mixed into each customer's own.
 PRIOR_PURCHASES = 20.0
 
-_PLACES_PER_PAGE = 8
+# The shelves stand end to end in numbered slots, and each is named by its first slot.
+_OVERALL_SHELF = 1
+# What a customer owns at the front of a shelf fits into the bits of one integer.
+_FRONT_PLACES = 64
 
 
 def suggest_products(
-    purchases: DataFrame, count: int, prior_purchases: float = PRIOR_PURCHASES
+    customers: DataFrame, purchases: DataFrame, count: int, prior_purchases: float = PRIOR_PURCHASES
 ) -> DataFrame:
     """The `count` likeliest products that each customer has not bought, among those that anyone has.
 
     `purchases` has one row per `customer_id` and `product_id`, with the product's `category_id`, and
-    is read several times. Returns those three columns, `suggestion_no` from 1, and `score`.
+    is read several times. A `customer_id` that only `customers` has gets the overall favourites.
+    Returns the columns of `purchases`, `suggestion_no` from 1, and `score`.
     """
-    # A shelf is a ranking of products: there is one for each category and one for all together.
-    shelves = F.array(
-        F.struct(F.lit(False).alias("overall"), F.col("category_id").alias("category")),
-        F.struct(F.lit(True).alias("overall"), F.lit(None).alias("category")),
-    )
-    shelved = purchases.withColumn("shelf", F.explode(shelves))
-    pages = stored(_shelf_pages(shelved), "shelf-pages")
-
-    owned = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    last_page = F.ceil((F.col("owned") + count) / _PLACES_PER_PAGE)
-    wanted = owned.withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
-    wanted = wanted.select("customer_id", "owned", F.struct("shelf", "page_no").alias("page"))
-    offers = lookup_join(wanted, pages, "page", "inner").select("*", F.inline("products"))
-
-    own_taste = F.when(F.col("page.shelf.overall"), 0).otherwise(F.col("owned") * F.col("shelf_share"))
-    weight = own_taste + prior_purchases * F.col("overall_share")
-    offers = offers.where(F.col("place") <= F.col("owned") + count).select(
-        "customer_id", "product_id", "category_id", weight.alias("weight")
+    slots = stored(_fill_shelves(purchases), "shelves")
+    tastes = stored(_tastes(customers, purchases, slots), "tastes")
+
+    front_suffices = F.bit_count("front") + count <= _FRONT_PLACES
+    offers = append(
+        _offers_at_the_front(tastes.where(front_suffices), slots, count),
+        _offers_further_back(stored(tastes.where(~front_suffices), "wide-tastes"), slots, purchases, count),
     )
-    new = (
-        offers.unionByName(purchases, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id", "category_id")
-        .agg(F.max("weight").alias("weight"), F.bool_or(F.col("weight").isNull()).alias("bought"))
-        .where(~F.col("bought"))
+    weight = F.col("owned") * F.col("shelf_share") + prior_purchases * F.col("overall_share")
+    offers = offers.select("customer_id", "product_id", "category_id", weight.alias("weight"))
+
+    # A product stands on two shelves, so twice `count` offers hold the `count` best products.
+    best_first = [F.desc("weight"), "product_id"]
+    shortlist = top_rows_per_group(offers, ["customer_id"], best_first, 2 * count)
+    shortlist = shortlist.groupBy("customer_id", "product_id", "category_id").agg(F.max("weight").alias("weight"))
+    best = top_rows_per_group(shortlist, ["customer_id"], best_first, count, "suggestion_no")
+
+    overall = tastes.where(F.col("shelf") == _OVERALL_SHELF)
+    score = F.col("weight") / (F.col("owned") + prior_purchases)
+    return best.join(overall.hint("merge"), "customer_id").select(
+        "customer_id", "suggestion_no", "product_id", "category_id", score.alias("score")
     )
-    best = top_rows_per_group(new, ["customer_id"], [F.desc("weight"), "product_id"], count, "suggestion_no")
-    totals = purchases.groupBy("customer_id").agg((F.count("*") + prior_purchases).alias("total"))
-    return best.join(totals, "customer_id").select(
-        "customer_id",
-        "suggestion_no",
+
+
+def _fill_shelves(purchases: DataFrame) -> DataFrame:
+    """A `slot` for each product on the overall `shelf` and on that of its category, by falling buyers."""
+    products = purchases.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
+    products = stored(products, "buyers")
+
+    shelf = ["by_category", "shelf_category"]
+    shelved = products.withColumn("by_category", F.explode(F.lit([False, True])))
+    shelved = shelved.withColumn("shelf_category", F.when(F.col("by_category"), F.col("category_id")))
+    window = SplitWindow(shelved, [], [*shelf, *descending("buyers")], ["product_id"])
+    slots = stored(window.numbered(shelved, "slot"), "slots")
+
+    totals = slots.groupBy(shelf).agg(F.min("slot").alias("shelf"), F.sum("buyers").alias("shelf_buyers"))
+    buyers = F.col("buyers")
+    return attach(slots, totals, shelf).select(
+        "shelf",
+        "slot",
         "product_id",
         "category_id",
-        (F.col("weight") / F.col("total")).alias("score"),
+        F.when(F.col("by_category"), buyers / F.col("shelf_buyers")).otherwise(0.0).alias("shelf_share"),
+        (buyers / products.agg(F.sum("buyers")).scalar()).alias("overall_share"),
     )
 
 
-def _shelf_pages(shelved: DataFrame) -> DataFrame:
-    """The products of each shelf by falling number of buyers, a few to a row."""
-    products = shelved.groupBy("shelf", "product_id", "category_id").agg(F.count("*").alias("buyers"))
-    products = stored(products, "shelf-products")
-    window = SplitWindow(products, ["shelf"], descending("buyers"), ["product_id"])
-
-    shelf_totals = products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    all_buyers = products.where("shelf.overall").agg(F.sum("buyers")).scalar()
-    ranked = window.numbered(attach(products, shelf_totals, ["shelf"]), "place").withColumns(
-        {
-            "page_no": F.ceil(F.col("place") / _PLACES_PER_PAGE),
-            "shelf_share": F.col("buyers") / F.col("shelf_buyers"),
-            "overall_share": F.col("buyers") / all_buyers,
-        }
+def _tastes(customers: DataFrame, purchases: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per customer and shelf: how many products are `owned`, and a bit for each one at the `front`."""
+    bought = lookup_join(purchases, slots.select("product_id", "shelf", "slot"), "product_id", "inner")
+    everybody = customers.select("customer_id", F.lit(_OVERALL_SHELF).alias("shelf"))
+
+    place = (F.col("slot") - F.col("shelf")).try_cast("int")
+    bit = F.when(place < _FRONT_PLACES, F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    return (
+        append(bought, everybody, fill_missing=True)
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("slot").alias("owned"), F.zeroifnull(F.bit_or(bit)).alias("front"))
     )
-    entry = F.struct("place", "product_id", "category_id", "shelf_share", "overall_share")
-    return ranked.groupBy(F.struct("shelf", "page_no").alias("page")).agg(F.collect_list(entry).alias("products"))
+
+
+def _offers_at_the_front(tastes: DataFrame, slots: DataFrame, count: int) -> DataFrame:
+    """Read the free places off the bits, which spares nearly all customers a join with their purchases."""
+    places = tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.bit_count("front") + count - 1)))
+    fronts = stored(slots.where(F.col("slot") - F.col("shelf") < _FRONT_PLACES), "shelf-fronts")
+    return _products_at(places.where(F.bit_get("front", "place") == 0), fronts)
+
+
+def _offers_further_back(tastes: DataFrame, slots: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """Someone who owns n products of a shelf finds `count` new ones among its first n + `count`."""
+    places = repeat_rows(tastes, F.col("owned") + count).withColumnRenamed("copy_no", "place")
+    bought = lookup_join(purchases, tastes.select("customer_id").distinct(), "customer_id", "left_semi")
+    return _products_at(places, slots).join(bought, ["customer_id", "product_id"], "left_anti")
+
+
+def _products_at(places: DataFrame, slots: DataFrame) -> DataFrame:
+    """Look up each `place`, counted from 0, of a `shelf`; places beyond the end of the shelf drop out."""
+    wanted = places.select("customer_id", "owned", "place", (F.col("shelf") + F.col("place")).alias("slot"))
+    found = lookup_join(wanted, slots, "slot", "inner")
+    return found.where(F.col("slot") - F.col("shelf") == F.col("place"))

@@ -1,6 +1,6 @@
-"""Column profiles and gap filling for reports."""
+"""Column profiles, pivot tables and gap filling for reports."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,23 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
+def pivot(
+    rows: DataFrame,
+    keys: Sequence[str],
+    heading: str,
+    headings: Sequence[str],
+    value: str,
+    aggregate: Callable[[Column], Column],
+) -> DataFrame:
+    """One row per key, with a column for each of `headings` that holds the aggregate of `value`.
+
+    `aggregate` must skip nulls. Spark's own `pivot` shuffles twice, first by key and heading and
+    then by key; one conditional aggregate per column takes a single shuffle.
+    """
+    cells = (aggregate(F.when(F.col(heading) == name, F.col(value))).alias(name) for name in headings)
+    return rows.groupBy(*keys).agg(*cells)
+
+
 def calendar_span(rows: DataFrame, day: str) -> DataFrame:
     """One row for every day from the earliest to the latest value of the date column `day`."""
     return rows.agg(F.sequence(F.min(day), F.max(day)).alias(day)).select(F.explode(day).alias(day))

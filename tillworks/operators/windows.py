@@ -14,6 +14,10 @@ from tillworks.functions import ColumnOrName, as_column
 from tillworks.scratch import checkpointed
 from tillworks.session import shuffle_partitions
 
+# One task sorts this many rows in less time than it takes to draw cuts. A session may set its own figure.
+SLICE_ROWS_SETTING = "tillworks.window.smallestSliceRows"
+_SMALLEST_SLICE_ROWS = 20_000
+
 _SAMPLED_ROWS_PER_SLICE = 32
 
 # For each running aggregate: how to fold rows, and how to add what the earlier slices came to.
@@ -68,9 +72,10 @@ class SplitWindow:
         self._by_value = self._piece.orderBy(list(self._sort_columns)[: len(order_by)])
         self._by_row = self._piece.orderBy(*self._sort_columns)
 
-        size = max(like.count(), 1)
-        self._slices = min(shuffle_partitions(like.sparkSession), size)
-        self._cuts = self._draw_cuts(like.sample(min(_SAMPLED_ROWS_PER_SLICE * self._slices / size, 1.0), 0))
+        spark, size = like.sparkSession, like.count()
+        smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(_SMALLEST_SLICE_ROWS)))
+        self._slices = max(min(shuffle_partitions(spark), size // smallest), 1)
+        self._cuts = self._draw_cuts(like, size) if self._slices > 1 else None
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add `name`, the place of each row in its group, counted from 1 without gaps."""
@@ -129,6 +134,10 @@ class SplitWindow:
         `columns` is given an ordered window and returns the new columns by name. Rows close to a
         cut are computed apart, among the few rows on both sides of the cuts.
         """
+        if self._cuts is None:
+            whole = self._shuffled(self._sliced(rows)).withColumns(columns(self._by_row))
+            return whole.drop("_slice", *self._sort_columns)
+
         cut_before, cut_after = self._cut_before(), self._cut_after()
         position, size = F.row_number().over(self._by_row), F.count("*").over(self._piece)
         from_cut = F.least(F.when(cut_before, position), F.when(cut_after, size - position + 1))
@@ -140,10 +149,11 @@ class SplitWindow:
         seams = placed.where(F.col("_from_cut") <= 2 * reach).withColumns(columns(across_cuts)).where(near_cut)
         return inland.unionByName(seams).drop("_slice", "_from_cut", *self._sort_columns)
 
-    def _draw_cuts(self, sample: DataFrame) -> Column:
+    def _draw_cuts(self, like: DataFrame, size: int) -> Column:
         """A sorted array of the keys at which the slices after the first begin."""
+        sample = like.sample(min(_SAMPLED_ROWS_PER_SLICE * self._slices / size, 1.0), 0)
         keys = F.col("keys")
-        starts = F.slice(F.sequence(F.lit(1), F.lit(self._slices)), 1, self._slices - 1)
+        starts = F.sequence(F.lit(1), F.lit(self._slices - 1))
         cuts = F.transform(starts, lambda n: F.get(keys, (n / self._slices * F.size(keys)).cast("int")))
         sorted_sample = sample.agg(F.sort_array(F.collect_list(self._key)).alias("keys"))
         return checkpointed(sorted_sample.select(cuts.alias("cuts"))).scalar()
@@ -152,7 +162,7 @@ class SplitWindow:
         """Add `_slice`, the number of cuts at or before the row, by a binary search in generated code."""
         found = F.col("_slice")
         rows = rows.withColumns({"_slice": F.lit(0), "_key": self._key})
-        for bit in reversed(range(max(self._slices - 1, 1).bit_length())):
+        for bit in reversed(range((self._slices - 1).bit_length())):
             further = found + 2**bit
             passed = F.get(self._cuts, further - 1) <= F.col("_key")
             rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
@@ -163,10 +173,16 @@ class SplitWindow:
         return sliced.repartitionById(self._slices, "_slice").withColumns(self._sort_columns)
 
     def _cut_before(self) -> Column:
-        return F.get(self._cuts, F.col("_slice") - 1)["group"].eqNullSafe(self._group)
+        return self._cut_in_group(F.col("_slice") - 1)
 
     def _cut_after(self) -> Column:
-        return F.get(self._cuts, F.col("_slice"))["group"].eqNullSafe(self._group)
+        return self._cut_in_group(F.col("_slice"))
+
+    def _cut_in_group(self, number: Column) -> Column:
+        # Without cuts the constant lets the optimizer remove the whole correction from the plan.
+        if self._cuts is None:
+            return F.lit(False)
+        return F.get(self._cuts, number)["group"].eqNullSafe(self._group)
 
     def _split_groups(self, sliced: DataFrame) -> DataFrame:
         """The rows of groups that a cut goes through; a slice has at most two such groups."""

@@ -3,43 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_values import (
-    as_integer,
-    as_number,
-    as_string,
-    as_strings,
-    json_type,
-    member,
-    parse_object,
-    shorten_numbers,
-)
+from tillworks.functions.json_values import as_integer, as_number, as_string, json_type, parse_object, shorten_numbers
 from tillworks.sources.tables import read_table
 
+_DETAILS_SHAPE = """struct<
+    channel: variant, attempt: variant, refund: variant, tags: array<variant>,
+    ship: struct<carrier: variant, boxes: variant>
+>"""
 _SHIPMENT_EXAMPLE = '{"carrier": "name", "boxes": 1}'
 
 
 def update_details_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of each change's details; a field of an unexpected JSON type is null."""
-    updates = read_table(spark, data_dir, "order_updates").withColumn("object", parse_object("details"))
-    return updates.select(
+    updates = read_table(spark, data_dir, "order_updates")
+    return updates.withColumn("object", parse_object("details", _DETAILS_SHAPE)).select(
         "update_id",
         F.col("object").isNotNull().alias("is_object"),
-        as_string(member("object", "$.channel")).alias("channel"),
-        as_integer(member("object", "$.attempt")).alias("attempt"),
-        as_number(member("object", "$.refund")).alias("refund"),
-        as_strings(member("object", "$.tags")).alias("tags"),
-        as_string(member("object", "$.ship.carrier")).alias("carrier"),
-        as_integer(member("object", "$.ship.boxes")).alias("boxes"),
+        as_string("object.channel").alias("channel"),
+        as_integer("object.attempt").alias("attempt"),
+        as_number("object.refund").alias("refund"),
+        F.transform("object.tags", as_string).alias("tags"),
+        as_string("object.ship.carrier").alias("carrier"),
+        as_integer("object.ship.boxes").alias("boxes"),
     )
 
 
 def update_details_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which top-level fields the details have, with which JSON types and in how many rows."""
-    members = F.try_variant_get(parse_object("outline"), "$", "map<string,variant>")
     return (
         read_table(spark, data_dir, "order_updates")
         .select(shorten_numbers("details").alias("outline"))
-        .select(F.explode(members).alias("field_name", "value"))
+        .select(F.explode(parse_object("outline")).alias("field_name", "value"))
         .groupBy("field_name", json_type("value").alias("json_type"))
         .agg(F.count("*").alias("row_count"))
     )
@@ -52,7 +46,7 @@ def update_shipping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     an example. Repeated deliveries of a change count once.
     """
     updates = read_table(spark, data_dir, "order_updates").where(parse_object("details").isNotNull())
-    fields = updates.select("update_id", "details", F.json_tuple("details", "channel", "gift").alias("channel", "gift"))
+    fields = updates.select("*", F.json_tuple("details", "channel", "gift").alias("channel", "gift"))
     shipment = F.from_json(F.get_json_object("details", "$.ship"), F.schema_of_json(_SHIPMENT_EXAMPLE))
     changes = fields.withColumn("ship", shipment).select("update_id", "channel", "gift", "ship.*").distinct()
     return changes.groupBy("channel", "carrier").agg(

@@ -16,7 +16,9 @@ _WEIGHTS = ["weight1", "weight2"]
 _COUNTERS = "rows_read bigint, rows_unmatched bigint, check_id_sum decimal(38,0)"
 
 
-def weekday_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekday_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "error"
+) -> DataFrame:
     """Spell out the weekday of each check, and report how many rows were read and not matched.
 
     Writes the subfolders `rows` and `counters`, logs the counters, and returns the rows.
@@ -25,9 +27,9 @@ def weekday_lookup(spark: SparkSession, data_dir: str, output_dir: str | None =
     checks = read_table(spark, data_dir, "parcel_checks").select("check_id", "day_abbrev")
     named, counters = name_weekdays(checks, read_table(spark, data_dir, "day_names"))
 
-    written = PARQUET.export(named, f"{folder}/rows")
+    written = PARQUET.export(named, f"{folder}/rows", mode)
     logger.info("weekday lookup: %s", counters.get)
-    JSON_LINES.write(small_table(spark, [counters.get], _COUNTERS), f"{folder}/counters")
+    JSON_LINES.write(small_table(spark, [counters.get], _COUNTERS), f"{folder}/counters", mode)
     return written
 
 

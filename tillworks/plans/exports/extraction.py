@@ -15,15 +15,17 @@ _COUNTS_TEXT = TEXT.using(compression="gzip")
 
 
 def extract_orders(
-    spark: SparkSession, input_dir: str, output_dir: str, line_break: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, line_break: str | None = None, split_files: bool = False
 ) -> DataFrame:
     """Publish a headerless order CSV folder as Parquet split by status, with the counts per status.
 
     Replaces the subfolders `orders_parquet`, `counts_csv` (at most four files) and `counts_text`
     (one gzip file), whatever state an earlier run left them in, and returns the counts as read back
     from each of the three. Unless `line_break` is given, that of each file's first line is assumed.
+    `split_files` lets several tasks share a large file, which is right only if no value holds a line break.
     """
-    orders = CSV.using(lineSep=line_break).read(spark, input_dir, SCHEMAS["retail_orders"])
+    order_csv = CSV.using(lineSep=line_break, multiLine=not split_files)
+    orders = order_csv.read(spark, input_dir, SCHEMAS["retail_orders"])
     PARQUET.write(orders, f"{output_dir}/orders_parquet", "overwrite", partition_by=["order_status"])
 
     # Counting the Parquet copy takes only its footers, where the CSV would be parsed a second time.

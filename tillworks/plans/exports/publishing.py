@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.multisets import append
 from tillworks.scratch import checkpointed, scratch_folder
 from tillworks.sources.catalog import create_table, insert_rows
+from tillworks.sources.filesystem import require_new
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.tables import read_table, small_table
 
@@ -18,21 +19,20 @@ def orders_catalog_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    table: str | None = None,
+    table: str = "orders_by_status",
     current_year: str = "2025",
 ) -> DataFrame:
     """Build a named order table split by status: earlier years, then the current one, then without repeats.
 
     Returns the rows and customers per status that the table held after each of the three stages.
-    A table of the given name is replaced; without a name the table gets a new one.
+    Every run fills a new subfolder and points the name at it, so the files of earlier runs stay.
     """
-    table = table or f"orders_{uuid.uuid4().hex}"
-    folder = output_dir or scratch_folder(spark, "orders-table")
+    folder = f"{output_dir}/{uuid.uuid4().hex}" if output_dir else scratch_folder(spark, "orders-table")
     orders = read_table(spark, data_dir, "retail_orders")
     orders = orders.withColumn("order_status", F.nullif("order_status", F.lit("")))
     earlier = F.col("order_date").isNull() | (F.col("order_date") < current_year)
 
-    create_table(orders.where(earlier), table, folder, ["order_status"], mode="overwrite")
+    create_table(orders.where(earlier), table, folder, ["order_status"], replace=True)
     created = _table_census(spark, table, "created")
     insert_rows(orders.where(~earlier), table)
     appended = _table_census(spark, table, "appended")
@@ -41,8 +41,10 @@ def orders_catalog_table(
 
 
 def order_write_modes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish five batches of orders to one folder, each under its own write mode, and log the outcomes."""
+    """Publish five batches of orders to a new folder, each under its own write mode, and log the outcomes."""
     folder = output_dir or scratch_folder(spark, "published-orders")
+    # The last batch overwrites the folder, which must then hold nothing but the earlier batches.
+    require_new(spark, folder)
     orders = read_table(spark, data_dir, "retail_orders")
     status = F.col("order_status")
     batches = [

@@ -8,6 +8,7 @@ from tillworks.functions.text import escape_line_breaks, unescape_line_breaks
 from tillworks.operators.multisets import append_by_position
 from tillworks.plans.orders.customers import AUGUST, JULY
 from tillworks.scratch import cached, scratch_folder
+from tillworks.sources.filesystem import require_new
 from tillworks.sources.formats import TEXT, read_sequence_files, write_sequence_files
 from tillworks.sources.tables import ORDER_COLUMNS, read_table
 
@@ -21,10 +22,11 @@ def july_august_export(
 ) -> DataFrame:
     """Write each July or August order once, under its customer, as text lines and as sequence files.
 
-    A text line is the customer, a tab, and the order with its line breaks escaped.
+    A text line is the customer, a tab, and the order with its line breaks escaped. Both folders must be new.
     """
     text_dir = text_dir or scratch_folder(spark, "summer-customers-text")
     sequence_dir = sequence_dir or scratch_folder(spark, "summer-customers-sequence")
+    require_new(spark, text_dir, sequence_dir)
 
     # Spreading by order, not by customer, keeps the files even when one customer dominates.
     pairs = summer_order_lines(read_table(spark, data_dir, "retail_orders")).repartition(files, "order_line")

@@ -21,10 +21,12 @@ def load_order_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_malformed(lines_in_table(spark, data_dir, ["order_items"]), SCHEMAS["order_items"])
 
 
-def load_products_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_products_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "error"
+) -> DataFrame:
     """Type the usable raw product lines, and write all others to a quarantine at `output_dir`."""
     accepted, rejected = sort_out_products(lines_in_table(spark, data_dir, ["products"]))
-    PARQUET.write(rejected, output_dir or scratch_folder(spark, "product-quarantine"))
+    PARQUET.write(rejected, output_dir or scratch_folder(spark, "product-quarantine"), mode)
     return accepted
 
 

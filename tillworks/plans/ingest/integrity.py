@@ -5,20 +5,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import leading_day
 from tillworks.functions.money import to_cents
-from tillworks.operators.multisets import append
+from tillworks.operators.joins import lookup_join
+from tillworks.operators.multisets import append, copy_counts
+from tillworks.scratch import stored
 from tillworks.sources.tables import read_table
 
-CHECKS = (
-    "repeated_orders",
-    "order_without_customer",
-    "order_bad_date",
-    "repeated_items",
-    "item_unknown_order",
-    "item_unknown_product",
-    "item_missing_number",
-    "item_wrong_subtotal",
-)
-
 
 def distinct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order items without repeated deliveries; rows that share an item id are copies."""
@@ -26,64 +17,43 @@ def distinct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeats, gaps, dangling ids and wrong subtotals in the orders and their items.
-
-    Each table is read once and turned into findings. Every id that an item mentions starts out as
-    a failure, and the order or product with that id clears it, so no join is needed.
-    """
+    """Count repeats, gaps, dangling ids and wrong subtotals in the orders and their items."""
     orders, items = read_table(spark, data_dir, "retail_orders"), read_table(spark, data_dir, "order_items")
-    listed = _finding("item_unknown_product", F.lit(0), about="product_id", cleared=True)
-    findings = append(
-        _different_rows(orders, items).select(F.inline(_row_findings())),
-        read_table(spark, data_dir, "products").select(F.inline(F.array(listed))),
-    )
-    open_findings = (
-        findings.where((F.col("failures") > 0) | F.col("cleared"))
-        .groupBy("check_no", "id")
-        .agg(F.sum("failures").alias("failures"), F.bool_or("cleared").alias("cleared"))
-        .where(~F.col("cleared"))
-    )
-    totals = (
-        F.zeroifnull(F.sum(F.when(F.col("check_no") == number, F.col("failures")))).alias(check)
-        for number, check in enumerate(CHECKS)
-    )
-    return open_findings.agg(*totals).unpivot([], list(CHECKS), "check_name", "failure_count")
-
+    marked = items
+    for key, known in (("order_id", orders), ("product_id", read_table(spark, data_dir, "products"))):
+        dangling = _dangling_ids(items, known, key).withColumn(f"dangling_{key}", F.lit(True))
+        marked = lookup_join(marked, dangling, key, keys_like=items)
 
-def _different_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order and each item once, with its `count` of copies and just what the checks look at."""
     wrong = to_cents("subtotal") != F.col("quantity") * to_cents("product_price")
-    rows = append(
-        orders.select(
-            "order_id",
-            F.col("customer_id").isNull().alias("no_customer"),
-            leading_day("order_date").isNull().alias("bad_date"),
-        ),
-        items.select("item_id", "order_id", "product_id", wrong.alias("wrong")),
-        fill_missing=True,
+    order_checks = {
+        "order_without_customer": F.isnull("customer_id"),
+        "order_bad_date": F.isnull(leading_day("order_date")),
+    }
+    item_checks = {
+        "item_unknown_order": F.isnull("order_id") | F.col("dangling_order_id"),
+        "item_unknown_product": F.isnull("product_id") | F.col("dangling_product_id"),
+        "item_missing_number": F.isnull(wrong),
+        "item_wrong_subtotal": wrong,
+    }
+    return append(
+        failure_counts(orders, "order_id", "repeated_orders", order_checks),
+        failure_counts(marked, "item_id", "repeated_items", item_checks),
     )
-    return rows.groupBy(rows.columns).count()
 
 
-def _row_findings() -> Column:
-    is_item, repeats = F.col("item_id").isNotNull(), F.col("count") - 1
-    return F.array(
-        _finding("repeated_orders", F.when(~is_item, repeats)),
-        _finding("order_without_customer", F.col("no_customer")),
-        _finding("order_bad_date", F.col("bad_date")),
-        _finding("repeated_items", F.when(is_item, repeats)),
-        _finding("item_unknown_order", is_item, about="order_id", cleared=~is_item),
-        _finding("item_unknown_product", is_item, about="product_id"),
-        _finding("item_missing_number", is_item & F.col("wrong").isNull()),
-        _finding("item_wrong_subtotal", F.col("wrong")),
+def failure_counts(rows: DataFrame, row_id: str, repeats: str, checks: dict[str, Column]) -> DataFrame:
+    """A `failure_count` per `check_name`: the surplus copies, then the different rows that meet each check.
+
+    Rows that share a `row_id` are copies, so only the id and the outcomes are shuffled.
+    """
+    once = rows.groupBy(row_id, *(failed.alias(name) for name, failed in checks.items())).count()
+    totals = once.agg(
+        F.zeroifnull(F.sum(F.col("count") - 1)).alias(repeats), *(F.count_if(name).alias(name) for name in checks)
     )
+    return totals.unpivot([], totals.columns, "check_name", "failure_count")
 
 
-def _finding(check: str, failures: Column, about: str | None = None, cleared: Column | bool = False) -> Column:
-    """`failures`, a count or a condition, of one check; `about` names the id that may clear them."""
-    return F.struct(
-        F.lit(CHECKS.index(check)).alias("check_no"),
-        (F.col(about) if about else F.lit(None)).cast("bigint").alias("id"),
-        failures.cast("bigint").alias("failures"),
-        F.lit(cleared).alias("cleared"),
-    )
+def _dangling_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that only `rows` have; stored, so that a join sees how few they are."""
+    counts = copy_counts(rows.select(key), known.select(key))
+    return stored(counts.where(F.col("right_copies") == 0).select(key), "dangling-ids")

@@ -51,15 +51,13 @@ def import_shop(lines: DataFrame, output_dir: str, mode: str) -> DataFrame:
 def _sort_out(lines: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
     """The typed rows, and the other lines that are not blank with their `file_name` and `problem`."""
     origin, sound = ["file_name", "line"], F.col("problem").isNull()
-    records = parse_records(lines.select(origin).where(F.trim("line") != ""), schema)
+    # Parsing is the costly step and its result is read three times.
+    records = stored(parse_records(lines.select(origin).where(F.trim("line") != ""), schema), "records")
     columns = records.drop(*origin, "problem").columns
     row_id = columns[0]
 
     versions = records.where(sound).select(columns).distinct().groupBy(row_id).count()
     disputed = stored(versions.where(F.col("count") > 1), "disputed-ids")
     id_problem = F.when(F.col(row_id).isNull(), "missing id").when(F.col("count") > 1, "conflicting id")
-    # Whatever precedes the first comma stands in for the id in the search for hot keys.
-    ids = lines.select(F.substring_index("line", ",", 1).try_cast("bigint").alias(row_id))
-    checked = lookup_join(records, disputed, row_id, keys_like=ids)
-    checked = checked.withColumn("problem", F.coalesce("problem", id_problem))
+    checked = lookup_join(records, disputed, row_id).withColumn("problem", F.coalesce("problem", id_problem))
     return checked.where(sound).select(columns), checked.where(~sound).select(*origin, "problem")

@@ -1,8 +1,10 @@
 """Counts and codes by order status. Statuses are compared exactly, and repeated rows count each time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.windows import SplitWindow, descending
+from tillworks.scratch import checkpointed
 from tillworks.sources.tables import read_table
 
 
@@ -18,10 +20,11 @@ def completed_orders_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders in each status and number the statuses, most frequent first."""
-    counts = read_table(spark, data_dir, "retail_orders").groupBy("order_status").count()
-    # Only one row per status reaches this window, and a shop does not gain statuses as it grows.
-    place = F.row_number().over(Window.orderBy(F.desc("count"), F.asc_nulls_first("order_status")))
-    return counts.withColumn("sort_position", place.cast("bigint")).withColumnRenamed("count", "order_count")
+    by_status = read_table(spark, data_dir, "retail_orders").groupBy("order_status")
+    counts = checkpointed(by_status.agg(F.count("*").alias("order_count")))
+    # The status is free text, so a faulty export may hold more of them than one task should sort.
+    window = SplitWindow(counts, [], [*descending("order_count"), "order_status"])
+    return window.numbered(counts, "sort_position")
 
 
 def order_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:

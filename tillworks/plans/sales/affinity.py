@@ -28,12 +28,15 @@ def product_customer_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Suggest to each customer the catalog products that fit their taste and that they never ordered."""
-    items = read_table(spark, data_dir, "order_items")
+    """Suggest to each customer the catalog products that fit their taste and that they never ordered.
+
+    Customers whose orders hold no catalog product get the products with the most buyers.
+    """
+    orders, items = read_table(spark, data_dir, "retail_orders"), read_table(spark, data_dir, "order_items")
     catalog = read_table(spark, data_dir, "products").select("product_id", "category_id")
-    bought = _customer_products(read_table(spark, data_dir, "retail_orders"), items).distinct()
-    purchases = lookup_join(bought, catalog, "product_id", "inner", keys_like=items)
-    return suggest_products(stored(purchases, "purchases"), count)
+    bought = _customer_products(orders, items).distinct()
+    purchases = stored(lookup_join(bought, catalog, "product_id", "inner", keys_like=items), "purchases")
+    return suggest_products(orders.select("customer_id").dropna(), purchases, count)
 
 
 def _customer_products(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup_join
 from tillworks.operators.regression import fit_linear, prediction
+from tillworks.operators.summaries import pivot
 from tillworks.scratch import scratch_folder
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.tables import read_table
@@ -30,8 +31,8 @@ def score_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_mark_table(scores: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Mean first marks by student and class. Naming the classes fixes the schema and saves a scan."""
-    return scores.groupBy("student_name").pivot("class_name", list(classes)).avg("test1")
+    """Mean first marks with a row per student and a column per class."""
+    return pivot(scores, ["student_name"], "class_name", classes, "test1", F.avg)
 
 
 def score_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def score_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_test_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fewest_rows: int = 10
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fewest_rows: int = 10, mode: str = "error"
 ) -> DataFrame:
     """Fit for each class how the third mark follows from the first two, and predict the missed ones.
 
@@ -71,13 +72,13 @@ def final_test_model(
     *features, target = TESTS
 
     fits = fit_linear(scores, "class_name", features, target).where(F.col("training_rows") >= fewest_rows)
-    models = PARQUET.export(fits, f"{folder}/models")
+    models = PARQUET.export(fits, f"{folder}/models", mode)
 
     missed = scores.where(F.col(target).isNull()).dropna(subset=features)
     predicted = lookup_join(missed, models.dropna(subset=["intercept"]), "class_name", "inner").select(
         "student_name", "class_name", *features, prediction(features).alias(f"predicted_{target}")
     )
-    PARQUET.write(predicted, f"{folder}/predictions")
+    PARQUET.write(predicted, f"{folder}/predictions", mode)
 
     weights = (F.col("weights")[at].alias(f"{name}_weight") for at, name in enumerate(features))
     return models.select("class_name", "training_rows", "intercept", *weights, "rms_error")

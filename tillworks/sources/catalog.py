@@ -1,11 +1,12 @@
 """Named tables and views, for users who work in SQL."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.session import session_settings
-from tillworks.sources.tables import SCHEMAS, read_table
+from tillworks.sources.filesystem import require_new
+from tillworks.sources.tables import SCHEMAS, has_table, read_table
 
 _REPLACE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
@@ -19,20 +20,26 @@ def publish_view(rows: DataFrame, name: str, all_sessions: bool = False) -> str:
     return name
 
 
-def publish_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = SCHEMAS) -> None:
-    """Make input tables available to SQL text under their own names."""
-    for name in names:
-        publish_view(read_table(spark, data_dir, name), name)
+def publish_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make the input tables that `data_dir` holds available to SQL text under their own names."""
+    for name in SCHEMAS:
+        if has_table(spark, data_dir, name):
+            publish_view(read_table(spark, data_dir, name), name)
 
 
 def create_table(
-    rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = (), mode: str = "error"
+    rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = (), replace: bool = False
 ) -> None:
-    """Save `rows` as a named snappy Parquet table whose files lie at `path`."""
-    with session_settings(rows.sparkSession, _REPLACE_ALL_PARTITIONS):
-        rows.write.saveAsTable(
-            name, "parquet", mode, list(partition_by) or None, path=path, compression="snappy"
-        )
+    """Save `rows` as a named snappy Parquet table in the new folder `path`.
+
+    With `replace`, an external table of that name gives it up and keeps its files. A managed table
+    would lose them, so it is never replaced.
+    """
+    spark = rows.sparkSession
+    require_new(spark, path)
+    if replace and spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    rows.write.saveAsTable(name, "parquet", "error", list(partition_by) or None, path=path, compression="snappy")
 
 
 def insert_rows(rows: DataFrame, name: str, overwrite: bool = False) -> None:

@@ -18,3 +18,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, located = _locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(located) or []]
+
+
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Fail if one of the paths exists, before a job with several writes has made any of them."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} exists already")

@@ -46,7 +46,9 @@ class FileFormat:
         return "skipped" if existed and mode == "ignore" else "written"
 
     def export(self, rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-        """Write a folder and return a scan of it."""
+        """Write a folder and return a scan of it, which under either allowed mode holds just these rows."""
+        if mode not in ("error", "overwrite"):
+            raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
         self.write(rows, path, mode)
         return self.read(rows.sparkSession, path, rows.schema)
 

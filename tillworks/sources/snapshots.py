@@ -9,6 +9,9 @@ from tillworks.sources.filesystem import matching_paths
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.tables import small_table
 
+# Some clusters turn the _SUCCESS marker off, and without it no version would ever count as complete.
+_MARKED_PARQUET = PARQUET.using(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True})
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -36,7 +39,7 @@ class SnapshotTable:
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the content, under the given version number or else the next one."""
         number = self.version() + 1 if version is None else version
-        PARQUET.write(rows, f"{self.path}/{number:010d}-{uuid.uuid4().hex}")
+        _MARKED_PARQUET.write(rows, f"{self.path}/{number:010d}-{uuid.uuid4().hex}")
 
     def _folders(self) -> dict[int, str]:
         markers = matching_paths(self.spark, f"{self.path}/[0-9]*-*/_SUCCESS")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.sources.filesystem import path_exists
+
 SCHEMAS = {
     "retail_orders": "order_id bigint, order_date string, customer_id bigint, order_status string",
     "order_items": (
@@ -48,10 +50,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `data_dir` holds the table, even without rows."""
+    return path_exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream: the files that it has now, then those that are added to it."""
+    # Spark would take a wrong path for a stream in which nothing has arrived yet.
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
