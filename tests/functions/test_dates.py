@@ -3,7 +3,15 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import evaluate
-from tillworks.functions.dates import epoch_seconds, exact_time, leading_day, second_text, wall_time
+from tillworks.functions.dates import (
+    epoch_seconds,
+    exact_time,
+    leading_day,
+    parse_utc,
+    second_text,
+    utc_clock,
+    wall_time,
+)
 from tillworks.session import session_settings
 
 
@@ -27,6 +35,12 @@ def test_exact_time_takes_one_layout_only(spark):
     assert evaluate(spark, exact_time, [f"2024-01-01{end}" for end in endings]) == [None] * len(endings)
 
 
+def test_layout_gives_utc_times_from_the_year_one_on(spark):
+    texts = ["01-01-0001", "04-11-2018", "31-12-0000", "30-02-2024", "04-11-2018 ", None]
+    times = evaluate(spark, lambda text: utc_clock(parse_utc(text, "dd-MM-yyyy")), texts)
+    assert times == [datetime(1, 1, 1), datetime(2018, 11, 4), None, None, None, None]
+
+
 def test_zoneless_times_are_read_as_utc(spark):
     times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2018, 11, 4, 0, 30, 1, 5)]
     seconds = [(time - datetime(1970, 1, 1)) // timedelta(seconds=1) for time in times]

@@ -17,6 +17,7 @@ from tillworks.plans.exports.file_layout import (
 )
 from tillworks.plans.exports.publishing import order_write_modes, orders_catalog_table
 from tillworks.plans.exports.summer_customers import july_august_export
+from tillworks.session import session_settings
 from tillworks.sources.formats import CSV, PARQUET, FileFormat
 from tillworks.sources.tables import ORDER_COLUMNS, SCHEMAS
 
@@ -131,7 +132,8 @@ def test_clustered_files_keep_orders_together_and_sorted(request, spark, tmp_pat
 
 @pytest.mark.parametrize("files", [1, 4])
 def test_compaction_reports_the_files_that_it_wrote(spark, sample_dir, tmp_path, files):
-    report = closed_orders_compaction(spark, sample_dir, str(tmp_path / "out"), files).first()
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        report = closed_orders_compaction(spark, sample_dir, str(tmp_path / "out"), files).first()
 
     contents = [pq.read_table(file).to_pylist() for file in data_files(tmp_path / "out")]
     closed = run_sql("FROM retail_orders WHERE order_status = 'CLOSED'", sample_dir).to_pylist()

@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_same_frames, assert_same_rows, data_files, final_plan, frame
+from tests.support import assert_same_frames, data_files, final_plan, frame
 from tillworks.session import session_settings
 from tillworks.sources.formats import (
     AVRO,

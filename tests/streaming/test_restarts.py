@@ -9,11 +9,12 @@ from tests.tables import AWKWARD
 from tillworks.jobs import equivalent_sql
 from tillworks.session import session_settings
 from tillworks.streaming.category_revenue import stream_category_revenue
-from tillworks.streaming.order_changes import stream_daily_status_counts, stream_update_archive
+from tillworks.streaming.order_changes import stream_current_orders, stream_daily_status_counts, stream_update_archive
 
 STREAMS = [
     (stream_update_archive, "order_updates"),
     (stream_daily_status_counts, "order_updates"),
+    (stream_current_orders, "order_updates"),
     (stream_category_revenue, "order_items"),
 ]
 
@@ -35,7 +36,8 @@ def forget_last_commit(progress):
 def test_late_and_repeated_deliveries_over_several_runs(spark, tmp_path, job, table):
     data, output = tmp_path / "data", tmp_path / "output"
     rows = random.Random(12).sample(AWKWARD[table], len(AWKWARD[table]))
-    deliver(data, "products", AWKWARD["products"])
+    for standing in ("products", "retail_orders"):
+        deliver(data, standing, AWKWARD[standing])
 
     def run_and_check():
         result = job(spark, str(data), str(output), files_per_batch=1)

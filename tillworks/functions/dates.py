@@ -22,8 +22,12 @@ def exact_time(text: ColumnOrName) -> Column:
 
 
 def parse_utc(text: ColumnOrName, layout: str) -> Column:
-    """The instant that a whole text gives in a layout such as 'dd-MM-yyyy', read as UTC; else null."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{layout} X"))
+    """The instant that a whole text gives in a layout such as 'dd-MM-yyyy', read as UTC; else null.
+
+    Spark's calendar has a year 0000, which tills write for a missing date; it gives null too.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{layout} X"))
+    return F.when(instant >= F.lit("0001-01-01 00:00:00Z").cast("timestamp"), instant)
 
 
 def utc_clock(instant: ColumnOrName) -> Column:

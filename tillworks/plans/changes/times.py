@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import epoch_seconds, exact_time, second_text, wall_time
+from tillworks.operators.windows import SplitWindow
 from tillworks.sources.tables import read_table
 
 
@@ -20,3 +21,24 @@ def update_time_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
         wall_time(changed, "America/New_York").alias("new_york_time"),
         exact_time("order_date").alias("placed_at"),
     )
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a change record in one status is followed by one in another, and after how many hours.
+
+    An order's changes follow each other by time, then by id. Repeated deliveries count once, and
+    changes without a time are left out.
+    """
+    updates = read_table(spark, data_dir, "order_updates").where(F.col("changed_at").isNotNull())
+    updates = updates.select("order_id", "changed_at", "update_id", "order_status")
+    change = F.struct("order_status", "changed_at")
+    steps = SplitWindow(updates, ["order_id"], ["changed_at"], ["update_id"]).nearby(
+        updates.distinct(), reach=1, columns=lambda window: {"previous": F.lag(change).over(window)}
+    )
+
+    waited = epoch_seconds("changed_at") - epoch_seconds("previous.changed_at")
+    return (
+        steps.where(F.col("previous").isNotNull())
+        .groupBy(F.col("previous.order_status").alias("from_status"), F.col("order_status").alias("to_status"))
+        .agg(F.count("*").alias("transition_count"), (F.avg(waited) / 3600).alias("avg_hours"))
+    )

@@ -9,13 +9,16 @@ from tillworks.scratch import scratch_folder
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.tables import read_table
 
+# These jobs decide the files themselves, whatever limit on the rows of a file the session has.
+_ONE_FILE_PER_TASK = PARQUET.using(maxRecordsPerFile="0")
+
 
 def items_clustered_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: int = 8, mode: str = "error"
 ) -> DataFrame:
     """Rewrite the order items into sorted files that keep each order together, and locate every row."""
     items = clustered(read_table(spark, data_dir, "order_items"), files, "order_id", then_by=["item_id"])
-    exported = PARQUET.export(items, output_dir or scratch_folder(spark, "items-clustered"), mode)
+    exported = _ONE_FILE_PER_TASK.export(items, output_dir or scratch_folder(spark, "items-clustered"), mode)
     return exported.select(
         "item_id", "order_id", "subtotal", file_number().alias("file_no"), place_in_file().alias("row_no")
     )
@@ -27,7 +30,7 @@ def closed_orders_compaction(
     """Store the closed orders in a few files instead of one per input split, and measure those files."""
     closed = read_table(spark, data_dir, "retail_orders").where(F.col("order_status") == "CLOSED")
     folder = output_dir or scratch_folder(spark, "closed-orders")
-    exported = PARQUET.export(compacted(closed, files), folder, mode)
+    exported = _ONE_FILE_PER_TASK.export(compacted(closed, files), folder, mode)
 
     sizes = exported.groupBy("_metadata.file_path").count()
     return sizes.agg(

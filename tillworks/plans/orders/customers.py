@@ -32,6 +32,29 @@ def july_august_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def monthly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every month with customers: how many it kept from the month before, gained and lost.
+
+    Each order is entered under its own month and under the next, so no month is joined to another.
+    """
+    orders = read_table(spark, data_dir, "retail_orders")
+    visits = orders.select("customer_id", F.trunc(leading_day("order_date"), "month").alias("month")).dropna()
+    ago, now, before = F.col("months_ago"), F.col("now"), F.col("before")
+    return (
+        visits.withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .groupBy("customer_id", F.add_months("month", ago).alias("order_month"))
+        .agg(F.bool_or(ago == 0).alias("now"), F.bool_or(ago == 1).alias("before"))
+        .groupBy("order_month")
+        .agg(
+            F.count_if(now).alias("customer_count"),
+            F.count_if(now & before).alias("kept"),
+            F.count_if(now & ~before).alias("gained"),
+            F.count_if(before & ~now).alias("lost"),
+        )
+        .where(F.col("customer_count") > 0)
+    )
+
+
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's number of orders and of products, revenue, and first and last dated order."""
     orders = read_table(spark, data_dir, "retail_orders").where(F.col("customer_id").isNotNull())

@@ -33,7 +33,8 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.plans.changes.current_orders import CurrentOrders
 from tillworks.scratch import scratch_folder
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.snapshots import SnapshotTable
-from tillworks.sources.tables import stream_table
+from tillworks.sources.tables import read_table, stream_table
 from tillworks.streaming.deduplicate import first_deliveries
 from tillworks.streaming.runner import drain, into_snapshots
 
@@ -45,3 +46,19 @@ def stream_daily_status_counts(
     table = SnapshotTable(spark, f"{folder}/table", _DAILY_COUNTS)
     drain(spark, into_snapshots(counts, table).outputMode("complete"), f"{folder}/progress")
     return table.read()
+
+
+def stream_current_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the table of current orders up to date, reading only the changes that are new since the last run.
+
+    A merge gives the same table when it is repeated, so the stream needs no state of its own.
+    """
+    folder = output_dir or scratch_folder(spark, "streamed-orders")
+    updates = stream_table(spark, data_dir, "order_updates", files_per_batch).drop("received_at", "details")
+
+    orders = CurrentOrders(spark, f"{folder}/table")
+    orders.start_from(read_table(spark, data_dir, "retail_orders"))
+    drain(spark, updates.writeStream.foreachBatch(lambda batch, _: orders.merge(batch)), f"{folder}/progress")
+    return orders.read()
