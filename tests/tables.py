@@ -12,6 +12,8 @@ from tillworks.sources.tables import SCHEMAS
 LARGEST = 2**63 - 1
 NAN, INFINITY = float("nan"), float("inf")
 
+HARD_FOLDER_NAMES = ["nul\0byte", "/" * 80, "/" * 81, "long " * 60, "__HIVE_DEFAULT_PARTITION__"]
+
 ORDERS = [
     *[(1, "2024-07-01 10:00:00", 1, "COMPLETE")] * 3,
     *[(2, "2024-08-31", 1, "CLOSED")] * 2,
@@ -33,6 +35,7 @@ ORDERS = [
     (25, "2024-03-10 02:30:00", 7, "#réglé 🏕"),
     (26, "20", 8, "COMPLETE"),
     (27, "2024-09-08", 8, "null"),
+    *((30 + n, f"2024-09-1{n}", 8, status) for n, status in enumerate(HARD_FOLDER_NAMES)),
     (-5, "2024-07-04", -1, "AUTO_COMPLETE"),
     (LARGEST, "2024-07-01 10:00:00", LARGEST, "PENDING_CREDIT"),
 ]
@@ -109,6 +112,7 @@ UPDATES = [
     (8, "", 9, 50, "2024-01-01 23:59:60", datetime(2024, 11, 3, 6, 30), _ARRIVAL, None),
     (9, " A/B=1% ", None, 50, "2024-01-01 24:00:00", datetime(2024, 11, 3, 6, 30), _ARRIVAL, None),
     (10, "007", 9, 51, "0000-01-01 00:00:00", datetime(2024, 11, 3, 23, 59), _ARRIVAL, None),
+    *((20 + n, status, 9, 52, None, _ARRIVAL, _ARRIVAL, None) for n, status in enumerate(HARD_FOLDER_NAMES)),
     *(
         (100 + n, "PENDING", 9, 60 + n % 3, "2024-03-10 02:30:00", datetime(2024, 1, 1, n), _ARRIVAL, details)
         for n, details in enumerate(DETAILS)

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tillworks.cli import build_parser, run
@@ -13,6 +16,11 @@ def test_help_lists_every_job():
     assert all(name in listing for name in [*all_jobs(), "extract_orders"])
 
 
+def test_documentation_lists_every_job():
+    page = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert set(all_jobs()) <= set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE))
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_path):
     saving = ["--save-to", tmp_path / "out", "--save-format", "json"]
     command(spark, "top_priced_products", "--data-dir", awkward_dir, "--count", 2, *saving)

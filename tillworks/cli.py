@@ -42,7 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             _add_option(command, parameter)
         result = command.add_argument_group("result")
-        result.add_argument("--save-to", help="folder for the result; without it the first rows are shown")
+        result.add_argument("--show", type=int, default=50, metavar="ROWS", help="(default: %(default)s)")
+        result.add_argument("--save-to", help="folder for the whole result, which is then not shown")
         result.add_argument("--save-format", choices=_FORMATS, default="parquet")
         result.add_argument("--save-mode", choices=("error", "append", "ignore", "overwrite"), default="error")
         command.set_defaults(job=job)
@@ -56,7 +57,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.save_to:
         _FORMATS[arguments.save_format].write(result, arguments.save_to, arguments.save_mode)
     else:
-        result.show(truncate=60)
+        result.show(arguments.show, truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -8,6 +8,7 @@ from tillworks.operators.layout import compacted
 from tillworks.operators.multisets import append
 from tillworks.scratch import cached
 from tillworks.sources.formats import CSV, PARQUET, TEXT
+from tillworks.sources.partitions import from_folder_names, stored_schema, to_folder_names
 from tillworks.sources.tables import SCHEMAS
 
 _COUNTS_CSV = CSV.using(header=True)
@@ -25,10 +26,10 @@ def extract_orders(
     `split_files` lets several tasks share a large file, which is right only if no value holds a line break.
     """
     order_csv = CSV.using(lineSep=line_break, multiLine=not split_files)
-    orders = order_csv.read(spark, input_dir, SCHEMAS["retail_orders"])
+    orders = to_folder_names(order_csv.read(spark, input_dir, SCHEMAS["retail_orders"]), "order_status")
     PARQUET.write(orders, f"{output_dir}/orders_parquet", "overwrite", partition_by=["order_status"])
 
-    # Counting the Parquet copy takes only its footers, where the CSV would be parsed a second time.
+    # Counting the Parquet copy reads next to nothing, where the CSV would be parsed a second time.
     with cached(compacted(_parquet_counts(spark, output_dir), 4)) as counts:
         _COUNTS_CSV.write(counts, f"{output_dir}/counts_csv", "overwrite")
         lines = counts.select(F.concat_ws("\t", escape_line_breaks("order_status"), "count"))
@@ -52,5 +53,6 @@ def extracted_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _parquet_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    orders = PARQUET.read(spark, f"{output_dir}/orders_parquet", SCHEMAS["retail_orders"])
-    return orders.groupBy("order_status").count()
+    schema = stored_schema(SCHEMAS["retail_orders"], "order_status")
+    orders = PARQUET.read(spark, f"{output_dir}/orders_parquet", schema)
+    return from_folder_names(orders, "order_status").groupBy("order_status").count()

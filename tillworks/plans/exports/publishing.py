@@ -10,6 +10,7 @@ from tillworks.scratch import checkpointed, scratch_folder
 from tillworks.sources.catalog import create_table, insert_rows
 from tillworks.sources.filesystem import require_new
 from tillworks.sources.formats import PARQUET
+from tillworks.sources.partitions import from_folder_names, to_folder_names
 from tillworks.sources.tables import read_table, small_table
 
 _WRITE_LOG = "write_no int, write_mode string, outcome string, rows_after bigint"
@@ -29,7 +30,7 @@ def orders_catalog_table(
     """
     folder = f"{output_dir}/{uuid.uuid4().hex}" if output_dir else scratch_folder(spark, "orders-table")
     orders = read_table(spark, data_dir, "retail_orders")
-    orders = orders.withColumn("order_status", F.nullif("order_status", F.lit("")))
+    orders = to_folder_names(orders.withColumn("order_status", F.nullif("order_status", F.lit(""))), "order_status")
     earlier = F.col("order_date").isNull() | (F.col("order_date") < current_year)
 
     create_table(orders.where(earlier), table, folder, ["order_status"], replace=True)
@@ -64,6 +65,6 @@ def order_write_modes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _table_census(spark: SparkSession, table: str, stage: str) -> DataFrame:
     """Count the table by status now, before the next stage changes it."""
-    counts = spark.table(table).groupBy("order_status")
+    counts = from_folder_names(spark.table(table), "order_status").groupBy("order_status")
     counts = counts.agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
     return checkpointed(counts.select(F.lit(stage).alias("load_stage"), "*"))

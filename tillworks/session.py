@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -23,9 +23,12 @@ def build_session(
     app_name: str = "tillworks", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` and the options of spark-submit both win over the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    chosen = SparkConf().setAll(list((settings or {}).items()))
     if master:
-        conf.setMaster(master)
+        chosen.setMaster(master)
+    # A SparkConf sees the options of spark-submit only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll()).setAppName(app_name)
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.plans.changes.current_orders import CurrentOrders
 from tillworks.scratch import scratch_folder
 from tillworks.sources.formats import PARQUET
+from tillworks.sources.partitions import from_folder_names, to_folder_names
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import read_table, stream_table
 from tillworks.streaming.deduplicate import first_deliveries
@@ -21,9 +22,11 @@ def stream_update_archive(
     folder = output_dir or scratch_folder(spark, "update-archive")
     updates = first_deliveries(stream_table(spark, data_dir, "order_updates", files_per_batch), "update_id")
 
-    writer = updates.writeStream.format("parquet").partitionBy("order_status")
+    archived = to_folder_names(updates, "order_status")
+    writer = archived.writeStream.format("parquet").partitionBy("order_status")
     drain(spark, writer.option("path", f"{folder}/table"), f"{folder}/progress")
-    return PARQUET.read(spark, f"{folder}/table", updates.schema).select(updates.columns)
+    archive = PARQUET.read(spark, f"{folder}/table", archived.schema)
+    return from_folder_names(archive, "order_status").select(updates.columns)
 
 
 def stream_daily_status_counts(
