@@ -9,21 +9,21 @@ from tillworks.session import build_session, session_settings
 from tillworks.sources.tables import SCHEMAS
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def spark(tmp_path_factory):
+    """The running session, or a new one if an earlier module has stopped it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # On tables this small, the optimising compiler would take longer than the code that it speeds up.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
     }
     # The second number lets a task be tried again, as on a cluster.
     session = build_session("tillworks tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture
@@ -42,12 +42,12 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 

@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, data_files, frame, run_sql
 from tests.tables import ITEMS, ORDERS, PROFILES
 from tillworks.plans.exports import interchange
-from tillworks.plans.exports.extraction import extract_orders
+from tillworks.plans.exports.extraction import extract_orders, extracted_orders
 from tillworks.plans.exports.file_layout import (
     closed_orders_compaction,
     item_partition_balance,
@@ -18,7 +18,7 @@ from tillworks.plans.exports.file_layout import (
 from tillworks.plans.exports.publishing import order_write_modes, orders_catalog_table
 from tillworks.plans.exports.summer_customers import july_august_export
 from tillworks.session import session_settings
-from tillworks.sources.formats import CSV, PARQUET, FileFormat
+from tillworks.sources.formats import CSV, FileFormat
 from tillworks.sources.tables import ORDER_COLUMNS, SCHEMAS
 
 
@@ -34,7 +34,7 @@ def counts_in_every_output(orders):
 
 def test_extraction_keeps_every_status_and_every_order(spark, tmp_path):
     assert_same_rows(extract(spark, tmp_path, ORDERS), counts_in_every_output(ORDERS))
-    stored = PARQUET.read(spark, str(tmp_path / "out/orders_parquet"), SCHEMAS["retail_orders"])
+    stored = extracted_orders(spark, str(tmp_path / "out"))
     expected = [tuple(None if value == "" else value for value in order) for order in ORDERS]
     assert_same_rows(stored.select(ORDER_COLUMNS).collect(), expected)
 

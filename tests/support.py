@@ -108,6 +108,10 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
+    return physical_plan(result)
+
+
+def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 

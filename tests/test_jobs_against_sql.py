@@ -1,14 +1,17 @@
 """Every job with a fixed result is compared with its SQL, run by DuckDB on the same files."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from tillworks.jobs import all_jobs, equivalent_sql
 from tillworks.operators.windows import SLICE_ROWS_SETTING
 from tillworks.session import session_settings
 
 JOBS = all_jobs()
 FIXED = [name for name, job in JOBS.items() if equivalent_sql(job)]
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 ROWS_OF_EMPTY_REPORTS = {"item_summary": 6, "closed_orders_compaction": 1}
 
 UNUSUAL_SESSION = {
@@ -20,7 +23,9 @@ UNUSUAL_SESSION = {
 
 
 def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(JOBS[name]), data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, equivalent_sql(JOBS[name]), data_dir)
+    assert not re.search(STEPS_THAT_DO_NOT_SCALE, physical_plan(result))
 
 
 @pytest.mark.parametrize("name", FIXED)

@@ -5,13 +5,13 @@ The chance that a customer's next product is p is modelled as
     P(category of p | customer) * P(p | category of p),
 
 where the first factor is the customer's own mix of categories, drawn towards everybody's mix for
-customers with few purchases.
+customers with few purchases. A single purchase in a category is mostly chance, so the own mix
+counts only the further ones (absolute discounting).
 
 The best products under this model are found exactly, without scoring customers against the whole
 catalog. Inside a category all customers rank the products alike; such a ranking is a *shelf*.
-Categories that a customer has not touched all follow one overall shelf. So the k best products
-are among the first k that the customer does not own on the overall shelf and on each shelf that
-they have bought from.
+Categories outside a customer's own mix all follow one overall shelf. So the k best products are
+among the first k that the customer does not own on the overall shelf and on each shelf of that mix.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from tillworks.operators.windows import SplitWindow, descending
 from tillworks.scratch import stored
 
 # How many purchases of an average customer are mixed into each customer's own.
-PRIOR_PURCHASES = 20.0
+PRIOR_PURCHASES = 10.0
 
 # The shelves stand end to end in numbered slots, and each is named by its first slot.
 _OVERALL_SHELF = 1
@@ -49,7 +49,7 @@ def suggest_products(
         _offers_at_the_front(tastes.where(front_suffices), slots, count),
         _offers_further_back(stored(tastes.where(~front_suffices), "wide-tastes"), slots, purchases, count),
     )
-    weight = F.col("owned") * F.col("shelf_share") + prior_purchases * F.col("overall_share")
+    weight = F.col("liking") * F.col("shelf_share") + prior_purchases * F.col("overall_share")
     offers = offers.select("customer_id", "product_id", "category_id", weight.alias("weight"))
 
     # A product stands on two shelves, so twice `count` offers hold the `count` best products.
@@ -58,9 +58,9 @@ def suggest_products(
     shortlist = shortlist.groupBy("customer_id", "product_id", "category_id").agg(F.max("weight").alias("weight"))
     best = top_rows_per_group(shortlist, ["customer_id"], best_first, count, "suggestion_no")
 
-    overall = tastes.where(F.col("shelf") == _OVERALL_SHELF)
-    score = F.col("weight") / (F.col("owned") + prior_purchases)
-    return best.join(overall.hint("merge"), "customer_id").select(
+    totals = tastes.groupBy("customer_id").agg((F.sum("liking") + prior_purchases).alias("total"))
+    score = F.col("weight") / F.col("total")
+    return best.join(totals.hint("merge"), "customer_id").select(
         "customer_id", "suggestion_no", "product_id", "category_id", score.alias("score")
     )
 
@@ -83,22 +83,28 @@ def _fill_shelves(purchases: DataFrame) -> DataFrame:
         "slot",
         "product_id",
         "category_id",
-        F.when(F.col("by_category"), buyers / F.col("shelf_buyers")).otherwise(0.0).alias("shelf_share"),
+        (buyers / F.col("shelf_buyers")).alias("shelf_share"),
         (buyers / products.agg(F.sum("buyers")).scalar()).alias("overall_share"),
     )
 
 
 def _tastes(customers: DataFrame, purchases: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per customer and shelf: how many products are `owned`, and a bit for each one at the `front`."""
+    """For each customer, the overall shelf and the shelves of their own mix.
+
+    Gives the number of products `owned`, a bit for each one at the `front`, and the shelf's `liking` in the mix.
+    """
     bought = lookup_join(purchases, slots.select("product_id", "shelf", "slot"), "product_id", "inner")
     everybody = customers.select("customer_id", F.lit(_OVERALL_SHELF).alias("shelf"))
 
+    overall = F.col("shelf") == _OVERALL_SHELF
     place = (F.col("slot") - F.col("shelf")).try_cast("int")
     bit = F.when(place < _FRONT_PLACES, F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     return (
         append(bought, everybody, fill_missing=True)
         .groupBy("customer_id", "shelf")
         .agg(F.count("slot").alias("owned"), F.zeroifnull(F.bit_or(bit)).alias("front"))
+        .withColumn("liking", F.when(overall, 0).otherwise(F.col("owned") - 1))
+        .where(overall | (F.col("liking") > 0))
     )
 
 
@@ -118,6 +124,6 @@ def _offers_further_back(tastes: DataFrame, slots: DataFrame, purchases: DataFra
 
 def _products_at(places: DataFrame, slots: DataFrame) -> DataFrame:
     """Look up each `place`, counted from 0, of a `shelf`; places beyond the end of the shelf drop out."""
-    wanted = places.select("customer_id", "owned", "place", (F.col("shelf") + F.col("place")).alias("slot"))
+    wanted = places.select("customer_id", "liking", "place", (F.col("shelf") + F.col("place")).alias("slot"))
     found = lookup_join(wanted, slots, "slot", "inner")
     return found.where(F.col("slot") - F.col("shelf") == F.col("place"))

@@ -15,7 +15,7 @@ from tillworks.scratch import checkpointed
 from tillworks.session import shuffle_partitions
 
 # One task sorts this many rows in less time than it takes to draw cuts. A session may set its own figure.
-SLICE_ROWS_SETTING = "tillworks.window.smallestSliceRows"
+SLICE_ROWS_SETTING = "spark.tillworks.window.smallestSliceRows"
 _SMALLEST_SLICE_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_SLICE = 32

@@ -52,7 +52,11 @@ def extracted_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return append(*tagged).withColumnRenamed("count", "order_count")
 
 
-def _parquet_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+def extracted_orders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The orders in the Parquet output of an extraction."""
     schema = stored_schema(SCHEMAS["retail_orders"], "order_status")
-    orders = PARQUET.read(spark, f"{output_dir}/orders_parquet", schema)
-    return from_folder_names(orders, "order_status").groupBy("order_status").count()
+    return from_folder_names(PARQUET.read(spark, f"{output_dir}/orders_parquet", schema), "order_status")
+
+
+def _parquet_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return extracted_orders(spark, output_dir).groupBy("order_status").count()
