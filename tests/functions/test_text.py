@@ -22,6 +22,11 @@ def test_conversions_apply_to_any_text_column(spark):
     assert evaluate(spark, text_length, NAMES) == LENGTHS
 
 
+def test_ascii_and_other_text_in_one_batch_are_recased_as_python_does(spark):
+    texts = [f"aB{chr(code)}cD" for code in range(0x250)]
+    assert evaluate(spark, title_case, texts) == [text.title() for text in texts]
+
+
 def test_conversions_can_be_called_from_sql_text(spark):
     session = spark.newSession()
     register_functions(session)

@@ -1,6 +1,8 @@
 """Streams give the result of their SQL however the input is cut into batches and runs."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -53,6 +55,35 @@ def test_late_and_repeated_deliveries_over_several_runs(spark, tmp_path, job, ta
     run_and_check()
 
 
+def test_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tmp_path):
+    data, updates = tmp_path / "data", AWKWARD["order_updates"]
+    for rows, days_old in ((updates[:5], 0), (updates[5:], 400)):
+        deliver(data, "order_updates", rows, days_old)
+        archive = stream_update_archive(spark, str(data), str(tmp_path / "output"))
+    assert_matches_sql(archive, equivalent_sql(stream_update_archive), str(data))
+
+
+def test_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    items = AWKWARD["order_items"]
+    deliver(tmp_path, "products", AWKWARD["products"])
+    deliver(tmp_path, "order_items", items[:5])
+
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(stream_category_revenue, spark, str(tmp_path), every_seconds=1)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "order_items", items[5:])
+            # The first wait may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(run.result(), equivalent_sql(stream_category_revenue), str(tmp_path))
+
+
 def test_archive_has_a_subfolder_per_status(spark, awkward_dir, tmp_path):
     stream_update_archive(spark, awkward_dir, str(tmp_path))
     statuses = {update[1] or None for update in AWKWARD["order_updates"]}

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with DuckDB or with plain Python rows."""
 
 import math
+import os
+import time
 from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
@@ -66,11 +68,16 @@ def write_line_files(root: Path, lines: Iterable[tuple]) -> str:
     return str(root)
 
 
-def deliver(folder: Path, name: str, rows: Iterable[tuple]) -> None:
+def deliver(folder: Path, name: str, rows: Iterable[tuple], days_old: int = 0) -> None:
     """Add one more file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"delivery-{len(list(table.iterdir()))}.parquet")
+    # Spark ignores the file until it has its real name, so a running stream never sees half of it.
+    hidden = table / "_arriving"
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), hidden)
+    written_at = time.time() - days_old * 86400
+    os.utime(hidden, (written_at, written_at))
+    hidden.rename(table / f"delivery-{len(list(table.iterdir()))}.parquet")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

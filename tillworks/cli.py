@@ -28,6 +28,7 @@ _OPTION_HELP = {
     "output_dir": "folder for the files that the job writes",
     "mode": "'error' refuses an output that exists, 'overwrite' replaces it",
     "files_per_batch": "most input files in one micro-batch",
+    "every_seconds": "keep running, and look for new files at this interval",
     "seed": "the same seed, files and settings give the same rows",
 }
 

@@ -1,6 +1,7 @@
 """User-defined conversions, usable on any text column and by name in SQL text."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -10,9 +11,12 @@ from tillworks.functions import ColumnOrName
 
 def _title_case_udf():
     # A nested function is shipped by value, so executors need not have this package installed.
-    @F.pandas_udf(StringType())
-    def title_case(texts: pd.Series) -> pd.Series:
-        return texts.map(str.title, na_action="ignore")
+    @F.arrow_udf(StringType())
+    def title_case(texts: pa.Array) -> pa.Array:
+        # Arrow lacks the mappings of one letter to several, so text outside ASCII is left to Python.
+        not_ascii = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+        recased = pa.array([text.title() for text in texts.filter(not_ascii).to_pylist()], texts.type)
+        return pc.replace_with_mask(pc.ascii_title(texts), not_ascii, recased)
 
     return title_case
 
@@ -20,7 +24,7 @@ def _title_case_udf():
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of letters: "o'bel-VEK 3rd" gives "O'Bel-Vek 3Rd".
 
-    Spark's `initcap` starts a word only after a space, so this runs in Python, on Arrow batches.
+    Spark's `initcap` starts a word only after a space, so this runs outside the JVM, on Arrow batches.
     """
     return _title_case_udf()(text)
 

@@ -62,7 +62,8 @@ def stream_table(
     # Spark would take a wrong path for a stream in which nothing has arrived yet.
     if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default, a file that arrives with a time stamp over a week older than the newest is skipped.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern. The braces make a pattern, which fits a single file too.

@@ -1,5 +1,6 @@
 """Jobs that follow a table as files are added to it.
 
-Each works off what has arrived and then stops. It keeps its result and its progress under
-`output_dir`, so a later run with the same folder, also after a crash, goes on where it left off.
+Each works off what has arrived and then stops, unless `every_seconds` tells it to keep looking for
+more. It keeps its result and its progress under `output_dir`, so a later run with the same folder,
+also after a crash, goes on where it left off.
 """

@@ -8,13 +8,17 @@ from tillworks.operators.multisets import append
 from tillworks.scratch import scratch_folder
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import read_table, stream_table
-from tillworks.streaming.runner import drain, into_snapshots
+from tillworks.streaming.runner import into_snapshots, run_stream
 
 _TOTALS = f"category_id bigint, item_count bigint, units_sold bigint, revenue {MONEY}"
 
 
 def stream_category_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of items, units and revenue per category; unknown products form the null category."""
     folder = output_dir or scratch_folder(spark, "category-revenue")
@@ -24,7 +28,7 @@ def stream_category_revenue(
     table = SnapshotTable(spark, f"{folder}/table", _TOTALS)
     sales = items.select("product_id", "quantity", "subtotal")
     writer = into_snapshots(sales, table, lambda batch: _add_sales(table.read(), batch, catalog))
-    drain(spark, writer, f"{folder}/progress")
+    run_stream(spark, writer, f"{folder}/progress", every_seconds)
     return table.read()
 
 

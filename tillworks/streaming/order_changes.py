@@ -10,13 +10,17 @@ from tillworks.sources.partitions import from_folder_names, to_folder_names
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import read_table, stream_table
 from tillworks.streaming.deduplicate import first_deliveries
-from tillworks.streaming.runner import drain, into_snapshots
+from tillworks.streaming.runner import into_snapshots, run_stream
 
 _DAILY_COUNTS = "change_day date, order_status string, update_count bigint, late_count bigint"
 
 
 def stream_update_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Append each arriving change exactly once to a Parquet archive that is split by status."""
     folder = output_dir or scratch_folder(spark, "update-archive")
@@ -24,13 +28,17 @@ def stream_update_archive(
 
     archived = to_folder_names(updates, "order_status")
     writer = archived.writeStream.format("parquet").partitionBy("order_status")
-    drain(spark, writer.option("path", f"{folder}/table"), f"{folder}/progress")
+    run_stream(spark, writer.option("path", f"{folder}/table"), f"{folder}/progress", every_seconds)
     archive = PARQUET.read(spark, f"{folder}/table", archived.schema)
     return from_folder_names(archive, "order_status").select(updates.columns)
 
 
 def stream_daily_status_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a table of the changes per day and status, and of those that arrived over an hour late."""
     folder = output_dir or scratch_folder(spark, "daily-status-counts")
@@ -47,12 +55,16 @@ def stream_daily_status_counts(
     )
 
     table = SnapshotTable(spark, f"{folder}/table", _DAILY_COUNTS)
-    drain(spark, into_snapshots(counts, table).outputMode("complete"), f"{folder}/progress")
+    run_stream(spark, into_snapshots(counts, table).outputMode("complete"), f"{folder}/progress", every_seconds)
     return table.read()
 
 
 def stream_current_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table of current orders up to date, reading only the changes that are new since the last run.
 
@@ -63,5 +75,6 @@ def stream_current_orders(
 
     orders = CurrentOrders(spark, f"{folder}/table")
     orders.start_from(read_table(spark, data_dir, "retail_orders"))
-    drain(spark, updates.writeStream.foreachBatch(lambda batch, _: orders.merge(batch)), f"{folder}/progress")
+    writer = updates.writeStream.foreachBatch(lambda batch, _: orders.merge(batch))
+    run_stream(spark, writer, f"{folder}/progress", every_seconds)
     return orders.read()

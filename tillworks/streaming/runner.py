@@ -1,4 +1,4 @@
-"""Running a stream to the end of its input, and keeping a table in step with it."""
+"""Running a stream, and keeping a table in step with it."""
 
 from collections.abc import Callable
 
@@ -17,10 +17,16 @@ _STATE_ON_DISK = {
 }
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
-    """Process all input that has arrived since the progress recorded in `progress_dir`."""
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, progress_dir: str, every_seconds: int | None = None
+) -> None:
+    """Process all input that has arrived since the progress recorded in `progress_dir`.
+
+    With `every_seconds`, go on looking for new input at that interval until the stream is stopped.
+    """
+    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     with session_settings(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
