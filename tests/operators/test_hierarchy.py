@@ -24,6 +24,7 @@ def random_links(seed):
 SHAPES = {
     "only tops": {1: None, 2: 99},
     "chains that end at a power of two": chain(0, 8, None) | chain(100, 9, 99) | chain(200, 17, None),
+    "only a broken chain": chain(0, 10, 99),
     "long chain": chain(0, 300, None),
     "only rings": ring(0, 1) | ring(10, 2) | ring(20, 8) | ring(100, 37),
     "low ids under a ring": ring(500, 5) | chain(0, 70, 502) | chain(100, 3, 504),
@@ -65,4 +66,5 @@ def test_totals_equal_those_of_a_walk(spark, parents):
             payroll[above] += pay or 0
 
     totals = totals_below(nodes, "id", "boss", heads=F.lit(1), payroll="pay")
-    assert_same_rows(totals.collect(), [(node, heads[node], payroll[node]) for node in parents])
+    children = Counter(parent for node, parent in parents.items() if parent != node)
+    assert_same_rows(totals.collect(), [(node, children[node], heads[node], payroll[node]) for node in parents])

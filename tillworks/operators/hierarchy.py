@@ -1,7 +1,8 @@
 """Walks along parent links of any length, on data with missing parents and loops.
 
-Both walks double the distance that every link spans in each pass, so a chain of length d takes
-about log2(d) passes, and no (node, ancestor) pairs are ever listed. Each pass is stored in the
+Most nodes of a hierarchy are leaves, so both walks run over the parents alone and bring the leaves
+in with one last join. Each pass doubles the distance that every link spans: a chain of length d
+takes about log2(d) passes, and no (node, ancestor) pairs are ever listed. A pass is stored in the
 shared folder and works only on the nodes that have not reached their top yet.
 """
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName, as_column
-from tillworks.operators.joins import balanced_join, lookup_join
+from tillworks.operators.joins import lookup_join
 from tillworks.operators.multisets import append
 from tillworks.scratch import stored
 
@@ -23,49 +24,85 @@ def trace_to_top(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Returns `node`, `top` (the last node of its chain), `depth` (the links to it) and `broken`
     (whether that top names a parent that does not exist). All three are null in and below loops.
     """
-    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("top"))
-    existing = nodes.select(F.col(node).alias("top"), F.lit(1).alias("depth"))
-    at_top = F.col("depth").isNull()
-    walkers = lookup_join(links, existing, "top").select(
-        "node",
-        F.when(at_top, F.col("node")).otherwise(F.col("top")).alias("top"),
-        F.zeroifnull("depth").cast("bigint").alias("depth"),
-        F.when(at_top, F.col("top").isNotNull()).alias("broken"),
+    start = nodes.select(
+        F.col(node).alias("node"),
+        F.col(node).alias("top"),
+        F.col(parent).alias("ancestor"),
+        F.lit(0).cast("bigint").alias("depth"),
+        F.isnull(parent).alias("arrived"),
+    )
+    parents = start.join(nodes.select(F.col(parent).alias("node")).distinct(), "node", "left_semi")
+    chains = _climb(start, _trace(stored(parents, "hierarchy")))
+    ends = {"top": F.col("top"), "depth": F.col("depth"), "broken": F.isnotnull("ancestor")}
+    return chains.select(
+        F.col("node").alias(node), *(F.when(F.col("arrived"), value).alias(name) for name, value in ends.items())
     )
-
-    arrived = F.col("broken").isNotNull()
-    finished, reach = [], 1
-    while True:
-        walkers, seen = _store_pass(walkers, deepest=F.max(F.when(arrived, F.col("depth"))))
-        known = append(*finished, walkers)
-        finished.append(walkers.where(arrived))
-        walkers = walkers.where(~arrived)
-        # All depths below `reach` have arrived. If none is that deep, what is left hangs on loops.
-        if seen.get("deepest") != reach - 1:
-            break
-        onward = known.select(F.col("node").alias("top"), F.struct("top", "depth", "broken").alias("next"))
-        walkers = balanced_join(walkers.drop("broken"), onward, "top", "inner").select(
-            "node", "next.top", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.broken"
-        )
-        reach *= 2
-
-    traced = append(*finished).unionByName(walkers.select("node"), allowMissingColumns=True)
-    return traced.withColumnRenamed("node", node)
 
 
 def totals_below(nodes: DataFrame, node: str, parent: str, **measures: ColumnOrName) -> DataFrame:
     """Sum integer measures over all other nodes from which each node is reached along `parent`.
 
-    `node` is a unique integer. Null measures count as 0. The nodes of a loop reach each other,
+    `node` is a unique integer, and null measures count as 0. The nodes of a loop reach each other,
     so each of them gets the total of the loop and of all that hangs on it, less its own share.
+    Returns `node`, its number of direct `children` other than itself, and the measures.
     """
+    names = list(measures)
     own = nodes.select(
         F.col(node).alias("node"),
         F.col(parent).alias("ancestor"),
-        *(F.zeroifnull(as_column(value)).cast(_WIDE).alias(name) for name, value in measures.items()),
+        *(F.zeroifnull(as_column(value)).alias(name) for name, value in measures.items()),
     )
-    names = list(measures)
+    families = own.groupBy("ancestor").agg(
+        F.count_if(F.col("node") != F.col("ancestor")).alias("children"),
+        *(F.sum(name).cast(_WIDE).alias(name) for name in names),
+    )
+    families = families.withColumnRenamed("ancestor", "node")
+    parents = stored(own.select("node", "ancestor").join(families, "node"), "hierarchy")
+
+    # A parent carries the sums of its children, so its own share comes back to it only around a loop.
+    totals = _totals_up_to(parents.drop("children"), names).join(parents.select("node", "children"), "node")
+    totals = totals.select("node", "children", "in_loop", F.struct(*names).alias("total"))
 
+    def below(name: str) -> Column:
+        own_share = F.when(F.col("in_loop"), F.col(name)).otherwise(0)
+        return (F.zeroifnull(F.col("total")[name].cast("bigint")) - own_share).alias(name)
+
+    return own.join(totals, "node", "left").select(
+        F.col("node").alias(node), F.zeroifnull("children").alias("children"), *map(below, names)
+    )
+
+
+def _trace(walkers: DataFrame) -> DataFrame:
+    """Climb until every walker has `arrived` or is known to hang on a loop."""
+    arrived = F.col("arrived")
+    # Finding that a parent does not exist takes one more link.
+    links = F.col("depth") + F.isnotnull("ancestor").cast("int")
+    finished, reach = [], 1
+    while True:
+        known = append(*finished, walkers)
+        finished.append(walkers.where(arrived))
+        walkers, seen = _store_pass(_climb(walkers.where(~arrived), known), longest=F.max(F.when(arrived, links)))
+        reach *= 2
+        # All chains of fewer than `reach` links have arrived. If none is the longest possible, no longer one ends.
+        if seen.get("longest") != reach - 1:
+            return append(*finished, walkers)
+
+
+def _climb(walkers: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each walker's chain, which so far ends at `top`, by the known chain of the `ancestor` above it."""
+    onward = known.select(F.col("node").alias("ancestor"), F.struct(*known.drop("node").columns).alias("next"))
+    ends_here = F.isnull("next")
+    return lookup_join(walkers, onward, "ancestor").select(
+        "node",
+        F.coalesce("next.top", "top").alias("top"),
+        F.when(ends_here, F.col("ancestor")).otherwise(F.col("next.ancestor")).alias("ancestor"),
+        (F.col("depth") + F.zeroifnull(F.col("next.depth") + 1)).alias("depth"),
+        (ends_here | F.col("next.arrived")).alias("arrived"),
+    )
+
+
+def _totals_up_to(own: DataFrame, names: list[str]) -> DataFrame:
+    """For each `node`, whether it is `in_loop`, and the sums over itself and all nodes that reach it."""
     climbing = F.col("ancestor").isNotNull()
     walkers, parts, before = own.withColumn("lowest", F.col("node")), [], None
     while True:
@@ -85,15 +122,9 @@ def totals_below(nodes: DataFrame, node: str, parent: str, **measures: ColumnOrN
 
     sums = [F.sum(name).alias(name) for name in names]
     loop_totals = walkers.select("node", "loop").join(own, "node").groupBy("loop").agg(*sums)
-    parts.append(lookup_join(walkers.where("reached").select("node", "loop"), loop_totals, "loop", "inner"))
-    parts.append(walkers.where(~F.col("reached")))
-
-    shares = append(
-        own.select("node", F.lit(True).alias("exists"), *((-F.col(name)).alias(name) for name in names)),
-        *(part.select("node", F.lit(False).alias("exists"), *names) for part in parts),
-    )
-    totals = shares.groupBy("node").agg(F.max("exists").alias("exists"), *sums).where("`exists`")
-    return totals.select(F.col("node").alias(node), *(F.col(name).cast("bigint") for name in names))
+    in_loops = lookup_join(walkers.where("reached").select("node", "loop"), loop_totals, "loop", "inner")
+    others = append(*parts, walkers.where(~F.col("reached"))).groupBy("node").agg(*sums)
+    return append(in_loops.drop("loop").withColumn("in_loop", F.lit(True)), others.withColumn("in_loop", F.lit(False)))
 
 
 def _hand_up(walkers: DataFrame, names: list[str]) -> DataFrame:

@@ -33,15 +33,15 @@ _FRONT_PLACES = 64
 
 
 def suggest_products(
-    customers: DataFrame, purchases: DataFrame, count: int, prior_purchases: float = PRIOR_PURCHASES
+    customers: DataFrame, catalog: DataFrame, purchases: DataFrame, count: int, prior_purchases: float = PRIOR_PURCHASES
 ) -> DataFrame:
-    """The `count` likeliest products that each customer has not bought, among those that anyone has.
+    """The `count` likeliest catalog products that each customer has not bought, among those that anyone has.
 
-    `purchases` has one row per `customer_id` and `product_id`, with the product's `category_id`, and
-    is read several times. A `customer_id` that only `customers` has gets the overall favourites.
-    Returns the columns of `purchases`, `suggestion_no` from 1, and `score`.
+    `catalog` gives each `product_id` its `category_id`. `purchases` has one row per `customer_id` and
+    `product_id`, and is read several times. A `customer_id` that only `customers` has gets the overall
+    favourites. Returns those three columns, `suggestion_no` from 1, and `score`.
     """
-    slots = stored(_fill_shelves(purchases), "shelves")
+    slots = stored(_fill_shelves(catalog, purchases), "shelves")
     tastes = stored(_tastes(customers, purchases, slots), "tastes")
 
     front_suffices = F.bit_count("front") + count <= _FRONT_PLACES
@@ -65,10 +65,10 @@ def suggest_products(
     )
 
 
-def _fill_shelves(purchases: DataFrame) -> DataFrame:
+def _fill_shelves(catalog: DataFrame, purchases: DataFrame) -> DataFrame:
     """A `slot` for each product on the overall `shelf` and on that of its category, by falling buyers."""
-    products = purchases.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
-    products = stored(products, "buyers")
+    sold = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = stored(sold.join(catalog, "product_id"), "buyers")
 
     shelf = ["by_category", "shelf_category"]
     shelved = products.withColumn("by_category", F.explode(F.lit([False, True])))

@@ -68,9 +68,9 @@ class SplitWindow:
         # Spark shares one sort among windows only if they sort by plain columns.
         self._sort_columns = {f"_sort{n}": as_column(key) for n, key in enumerate([*order_by, *tie_break])}
         self._partition_by = list(partition_by)
-        self._piece = Window.partitionBy("_slice", *partition_by)
-        self._by_value = self._piece.orderBy(list(self._sort_columns)[: len(order_by)])
-        self._by_row = self._piece.orderBy(*self._sort_columns)
+        piece = Window.partitionBy("_slice", *partition_by)
+        self._by_value = piece.orderBy(list(self._sort_columns)[: len(order_by)])
+        self._by_row = piece.orderBy(*self._sort_columns)
 
         spark, size = like.sparkSession, like.count()
         smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(_SMALLEST_SLICE_ROWS)))
@@ -105,13 +105,14 @@ class SplitWindow:
         last row that ties with this one) and `group_size`.
         """
         sliced = self._sliced(rows)
+        whole_piece = self._by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local = self._shuffled(sliced).withColumns(
             {
                 "position": F.row_number().over(self._by_row),
                 "rank": F.rank().over(self._by_value),
                 "dense_rank": F.dense_rank().over(self._by_value),
                 "last_peer": F.count("*").over(self._by_value),
-                "group_size": F.count("*").over(self._piece),
+                "group_size": F.count("*").over(whole_piece),
             }
         )
         before = F.zeroifnull("_carry.rows_before")
@@ -134,20 +135,20 @@ class SplitWindow:
         `columns` is given an ordered window and returns the new columns by name. Rows close to a
         cut are computed apart, among the few rows on both sides of the cuts.
         """
+        placed, helpers = self._shuffled(self._sliced(rows)), ["_slice", "_near", *self._sort_columns]
         if self._cuts is None:
-            whole = self._shuffled(self._sliced(rows)).withColumns(columns(self._by_row))
-            return whole.drop("_slice", *self._sort_columns)
+            return placed.withColumns(columns(self._by_row)).drop(*helpers)
 
-        cut_before, cut_after = self._cut_before(), self._cut_after()
-        position, size = F.row_number().over(self._by_row), F.count("*").over(self._piece)
-        from_cut = F.least(F.when(cut_before, position), F.when(cut_after, size - position + 1))
-        placed = self._shuffled(self._sliced(rows)).withColumn("_from_cut", from_cut)
-
-        near_cut = F.col("_from_cut") <= reach
-        inland = placed.withColumns(columns(self._by_row)).where(~near_cut.eqNullSafe(True))
+        inland = placed.withColumns({"_near": self._near_cut(reach), **columns(self._by_row)}).where("NOT _near")
+        around = placed.withColumns({"_near": self._near_cut(reach), "_needed": self._near_cut(2 * reach)})
         across_cuts = Window.partitionBy(self._partition_by).orderBy(*self._sort_columns)
-        seams = placed.where(F.col("_from_cut") <= 2 * reach).withColumns(columns(across_cuts)).where(near_cut)
-        return inland.unionByName(seams).drop("_slice", "_from_cut", *self._sort_columns)
+        seams = around.where("_needed").drop("_needed").withColumns(columns(across_cuts)).where("_near")
+        return inland.unionByName(seams).drop(*helpers)
+
+    def _near_cut(self, distance: int) -> Column:
+        """Whether the row is one of the `distance` rows on either side of a cut through its group."""
+        back, ahead = (shift("_slice", distance).over(self._by_row) for shift in (F.lag, F.lead))
+        return (back.isNull() & self._cut_before()) | (ahead.isNull() & self._cut_after())
 
     def _draw_cuts(self, like: DataFrame, size: int) -> Column:
         """A sorted array of the keys at which the slices after the first begin."""

@@ -34,9 +34,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, count: int = 5)
     """
     orders, items = read_table(spark, data_dir, "retail_orders"), read_table(spark, data_dir, "order_items")
     catalog = read_table(spark, data_dir, "products").select("product_id", "category_id")
-    bought = _customer_products(orders, items).distinct()
-    purchases = stored(lookup_join(bought, catalog, "product_id", "inner", keys_like=items), "purchases")
-    return suggest_products(orders.select("customer_id").dropna(), purchases, count)
+    purchases = stored(_customer_products(orders, items).distinct(), "purchases")
+    return suggest_products(orders.select("customer_id").dropna(), catalog, purchases, count)
 
 
 def _customer_products(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -46,8 +46,4 @@ def team_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct reports of each employee, and the head count and payroll of everyone below them."""
     staff = read_table(spark, data_dir, "employees")
     teams = totals_below(staff, "emp_id", "manager_id", team_size=F.lit(1), team_payroll="salary")
-    reports = staff.where(F.col("manager_id") != F.col("emp_id"))
-    reports = reports.groupBy(F.col("manager_id").alias("emp_id")).count()
-    return teams.join(reports, "emp_id", "left").select(
-        "emp_id", F.zeroifnull("count").alias("direct_reports"), "team_size", "team_payroll"
-    )
+    return teams.withColumnRenamed("children", "direct_reports")
