@@ -67,23 +67,17 @@ def lookup_join(
     return _join(rows, lookup, key, how, {"left": rows if keys_like is None else keys_like})
 
 
-def attach(
-    rows: DataFrame, figures: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None
-) -> DataFrame:
+def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy the figures of each group onto its rows, null being a key value like any other.
 
     Aggregating first and attaching afterwards does the work of a window over `keys` without
-    bringing each group into one task. For `keys_like`, see `lookup_join`.
+    bringing each group into one task.
     """
-
-    def keyed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_group_key", F.struct(*keys))
-
     if not fits_broadcast(figures):
         # The planner cannot tell how few the groups are; stored figures have their true size.
         figures = stored(figures, "group-figures")
-    like = keyed(rows if keys_like is None else keys_like)
-    return lookup_join(keyed(rows), keyed(figures).drop(*keys), "_group_key", "left", like).drop("_group_key")
+    rows, figures = (frame.withColumn("_group_key", F.struct(*keys)) for frame in (rows, figures))
+    return lookup_join(rows, figures.drop(*keys), "_group_key").drop("_group_key")
 
 
 def split_by_key_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:

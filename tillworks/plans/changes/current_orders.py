@@ -38,19 +38,13 @@ class CurrentOrders:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of change records. A small batch leaves the untouched orders unshuffled."""
-        changes = updates.select(
-            *ORDER_COLUMNS,
-            F.col("update_id").alias("last_update_id"),
-            F.lit("inserted").alias("row_origin"),
-            F.col("changed_at").alias("last_changed_at"),
-        )
-        current, changed_ids = self._table.read(), changes.select("order_id")
+        current, changed_ids = self._table.read(), updates.select("order_id")
         if fits_broadcast(changed_ids):
             touched = current.join(F.broadcast(changed_ids), "order_id", "left_semi")
             untouched = current.join(F.broadcast(changed_ids), "order_id", "left_anti")
-            self._table.commit(append(untouched, _latest(append(touched, changes))))
+            self._table.commit(append(untouched, _merged(touched, updates)))
         else:
-            self._table.commit(_latest(append(current, changes)))
+            self._table.commit(_merged(current, updates))
 
     def read(self) -> DataFrame:
         """The orders, each with its `last_update_id` and a `row_origin` of kept, updated or inserted."""
@@ -71,15 +65,18 @@ def latest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_per_key(updates, ["order_id"], ["changed_at", "update_id"])
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    """Reduce the versions of each order to one. Nulls sort first, so an export row loses to any record."""
+def _merged(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The highest version of each order. Nulls sort first, so an export row loses to any record."""
     version = F.struct("last_changed_at", "last_update_id", "order_date", "customer_id", "order_status")
-    orders = versions.groupBy("order_id").agg(
-        F.max(version).alias("latest"), F.bool_and(F.col("row_origin") == "inserted").alias("is_new")
+    changes = (
+        updates.withColumnsRenamed({"update_id": "last_update_id", "changed_at": "last_changed_at"})
+        .groupBy("order_id")
+        .agg(F.max(version).alias("change"))
     )
-    origin = (
-        F.when(F.col("is_new"), "inserted")
-        .when(F.col("latest.last_update_id").isNull(), "kept")
-        .otherwise("updated")
+    origin = F.col("row_origin")
+    now_updated = F.when((origin == "kept") & F.isnotnull("change"), "updated")
+    return (
+        orders.join(changes, "order_id", "full")
+        .withColumn("latest", F.greatest(version, "change"))
+        .select("order_id", "latest.*", F.coalesce(now_updated, origin, F.lit("inserted")).alias("row_origin"))
     )
-    return orders.select("order_id", "latest.*", origin.alias("row_origin"))

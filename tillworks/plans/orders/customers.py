@@ -61,7 +61,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "product_id", "subtotal")
 
     bought = (
-        items_of_orders(items, orders.select("order_id", "customer_id"))
+        items_of_orders(items, orders.select("order_id", "customer_id").dropDuplicates(["order_id"]))
         .groupBy("customer_id")
         .agg(F.count_distinct("product_id").alias("products"), F.sum(to_cents("subtotal")).alias("cents"))
     )

@@ -20,7 +20,9 @@ def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "retail_orders")
         .where(F.col("order_status") == "COMPLETE")
         .select("order_id", F.trunc(leading_day("order_date"), "month").alias("order_month"))
-        .dropna()
+        # The join would add the filter on the id for itself alone; stated here, the list of months shares the shuffle.
+        .where(F.isnotnull("order_id") & F.isnotnull("order_month"))
+        .dropDuplicates(["order_id"])
     )
     items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "product_id", "subtotal")
     catalog = read_table(spark, data_dir, "products").select("product_id", "category_id").dropna()
@@ -71,7 +73,7 @@ def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders.select("order_id", leading_day("order_date").alias("order_day")).dropna()
     items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "subtotal")
     return (
-        items_of_orders(items.dropna(), orders, keep_empty_orders=True)
+        items_of_orders(items.dropna(), orders.dropDuplicates(["order_id"]), keep_empty_orders=True)
         .groupBy("order_id", "order_day")
         .agg(F.sum(to_cents("subtotal")).alias("cents"))
         .groupBy("order_day")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import attach
 from tillworks.operators.ranges import band_sums
 from tillworks.operators.windows import SplitWindow, descending, tile
+from tillworks.scratch import stored
 from tillworks.sources.tables import read_table
 
 _PAY = ["emp_id", "dept", "salary"]
@@ -51,9 +52,9 @@ def salary_frame_sums(spark: SparkSession, data_dir: str, band: int = 500) -> Da
     """Sum salaries around each employee: the department, those up to `band` higher, and the next one."""
     staff = read_table(spark, data_dir, "employees").select(_PAY)
 
-    levels = staff.groupBy("dept", "salary").agg(F.sum("salary").alias("level_total"))
+    levels = stored(staff.groupBy("dept", "salary").agg(F.sum("salary").alias("level_total")), "salary-levels")
     payrolls = levels.groupBy("dept").agg(F.sum("level_total").alias("dept_total"))
-    levels = attach(levels, payrolls, ["dept"], keys_like=staff)
+    levels = attach(levels, payrolls, ["dept"])
     levels = band_sums(levels, ["dept"], "salary", 0, band, band_total="level_total").drop("level_total")
 
     return SplitWindow(staff, ["dept"], ["salary"], ["emp_id"]).nearby(
@@ -80,16 +81,15 @@ def dept_age_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the department's youngest, its oldest and the last of the same age beside every employee."""
     staff = read_table(spark, data_dir, "employees").select("emp_id", "dept", "age")
     aged_id = F.when(F.col("age").isNotNull(), F.col("emp_id"))
-    ages = staff.groupBy("dept", "age").agg(
-        F.min(aged_id).alias("first_id"), F.max(aged_id).alias("last_so_far_id")
-    )
+    ages = staff.groupBy("dept", "age").agg(F.min(aged_id).alias("first_id"), F.max(aged_id).alias("last_so_far_id"))
+    ages = stored(ages, "age-groups")
     bounds = ages.groupBy("dept").agg(
         F.min_by("first_id", "age").alias("youngest_id"),
         F.min("age").alias("smallest_age"),
         F.max_by("last_so_far_id", "age").alias("oldest_id"),
         F.max("age").alias("largest_age"),
     )
-    figures = attach(ages, bounds, ["dept"], keys_like=staff).select("age", *bounds.columns, "last_so_far_id")
+    figures = attach(ages, bounds, ["dept"]).select("age", *bounds.columns, "last_so_far_id")
     return attach(staff, figures, ["dept", "age"])
 
 
