@@ -9,13 +9,12 @@ from tillworks.operators.joins import balanced_join, lookup_join
 from tillworks.sources.tables import ORDER_COLUMNS, read_table, storage_address
 
 
-def items_of_orders(items: DataFrame, orders: DataFrame, keep_empty_orders: bool = False) -> DataFrame:
+def items_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each item of the given orders once, with the columns of its order; `orders` has one row per order.
 
     Copies of an item share their order, so dropping them after the join reuses its shuffle.
     """
-    how = "right" if keep_empty_orders else "inner"
-    return lookup_join(items, orders, "order_id", how).dropDuplicates(["order_id", "item_id"])
+    return lookup_join(items, orders, "order_id", "inner").dropDuplicates(["order_id", "item_id"])
 
 
 def order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:

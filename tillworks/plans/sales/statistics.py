@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import to_cents
-from tillworks.functions.statistics import correlation, covariance, deviation, skew, variance
-from tillworks.operators.joins import lookup_join
+from tillworks.functions.statistics import deviation, skew, variance
+from tillworks.operators.correlation import pair_moments, pooled_correlation
+from tillworks.operators.joins import fits_broadcast
 from tillworks.operators.summaries import numeric_profile
 from tillworks.sources.tables import read_table
 
@@ -67,16 +68,10 @@ def high_price_products(spark: SparkSession, data_dir: str, above: int = 200) ->
 
 def quantity_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quantity and unit price move together in each category; unknown products form the null one."""
-    items = read_table(spark, data_dir, "order_items").select("product_id", "quantity", "product_price")
-    priced = items.where(F.col("quantity").isNotNull() & F.col("product_price").isNotNull())
+    items, pair = read_table(spark, data_dir, "order_items"), ("quantity", "product_price")
     categories = read_table(spark, data_dir, "products").select("product_id", "category_id")
-    return (
-        lookup_join(priced, categories, "product_id")
-        .groupBy("category_id")
-        .agg(
-            F.count("*").alias("pair_count"),
-            covariance("quantity", "product_price").alias("population_covariance"),
-            covariance("quantity", "product_price", sample=True).alias("sample_covariance"),
-            correlation("quantity", "product_price").alias("correlation"),
-        )
-    )
+    if fits_broadcast(categories):
+        moments = pair_moments(items.join(F.broadcast(categories), "product_id", "left"), "category_id", *pair)
+    else:
+        moments = pair_moments(items, "product_id", *pair).join(categories, "product_id", "left")
+    return pooled_correlation(moments, "category_id")

@@ -16,14 +16,8 @@ from tillworks.sources.tables import read_table
 
 def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of completed orders for every category in every month, with its change and rank."""
-    orders = (
-        read_table(spark, data_dir, "retail_orders")
-        .where(F.col("order_status") == "COMPLETE")
-        .select("order_id", F.trunc(leading_day("order_date"), "month").alias("order_month"))
-        # The join would add the filter on the id for itself alone; stated here, the list of months shares the shuffle.
-        .where(F.isnotnull("order_id") & F.isnotnull("order_month"))
-        .dropDuplicates(["order_id"])
-    )
+    completed = read_table(spark, data_dir, "retail_orders").where(F.col("order_status") == "COMPLETE")
+    orders = _order_days(completed).select("order_id", F.trunc("order_day", "month").alias("order_month"))
     items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "product_id", "subtotal")
     catalog = read_table(spark, data_dir, "products").select("product_id", "category_id").dropna()
 
@@ -69,13 +63,14 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str, view: str = "daily_r
 
 
 def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = read_table(spark, data_dir, "retail_orders")
-    orders = orders.select("order_id", leading_day("order_date").alias("order_day")).dropna()
-    items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "subtotal")
-    return (
-        items_of_orders(items.dropna(), orders.dropDuplicates(["order_id"]), keep_empty_orders=True)
-        .groupBy("order_id", "order_day")
-        .agg(F.sum(to_cents("subtotal")).alias("cents"))
-        .groupBy("order_day")
-        .agg(F.count("*").alias("order_count"), F.sum("cents").alias("cents"))
-    )
+    orders = _order_days(read_table(spark, data_dir, "retail_orders"))
+    items = read_table(spark, data_dir, "order_items").select("item_id", "order_id", "subtotal").dropna()
+    revenue = items_of_orders(items, orders).groupBy("order_day").agg(F.sum(to_cents("subtotal")).alias("cents"))
+    return orders.groupBy("order_day").agg(F.count("*").alias("order_count")).join(revenue, "order_day", "left")
+
+
+def _order_days(orders: DataFrame) -> DataFrame:
+    """Each order that has a real day once, as `order_id` and `order_day`."""
+    # A join would add this filter for itself alone. Stated here, all uses of the result share one shuffle.
+    orders = orders.where(F.isnotnull("order_id"))
+    return orders.select("order_id", leading_day("order_date").alias("order_day")).dropDuplicates(["order_id"]).dropna()
