@@ -52,6 +52,12 @@ def test_lookup_join_equals_plain_join(cluster_plans, left, lookup, how):
     assert_same_frames(lookup_join(left, lookup, "key", how), left.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
+def test_key_that_is_hot_only_in_the_stand_in_changes_no_row(cluster_plans, left, lookup, how):
+    rows = left.where("key <> 1")
+    assert_same_frames(lookup_join(rows, lookup, "key", how, keys_like=left), rows.join(lookup, "key", how))
+
+
 def test_hot_key_is_spread_over_the_tasks(spark, cluster_plans, lookup):
     rows = keyed(spark, 60_000, "if(id % 3 = 0, 1, id % 500)", "left_id")
     assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3

@@ -64,7 +64,9 @@ def lookup_join(
     """
     if how not in _PAIRING_JOINS + _FILTERING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS + _FILTERING_JOINS}, not {how!r}")
-    return _join(rows, lookup, key, how, {"left": rows if keys_like is None else keys_like})
+    # A join that keeps unmatched lookup rows may copy one only if `rows` really have its key.
+    watched = rows if keys_like is None or how in ("right", "full") else keys_like
+    return _join(rows, lookup, key, how, {"left": watched})
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
