@@ -1,5 +1,7 @@
 """Look at paths on any file system that Spark is configured for (local, HDFS, object stores)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, located = _locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(located) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not in use yet."""
+    filesystem, located = _locate(spark, path)
+    if not filesystem.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def require_new(spark: SparkSession, *paths: str) -> None:
     """Fail if one of the paths exists, before a job with several writes has made any of them."""
     for path in paths:
