@@ -5,13 +5,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
 
 # Split into Python objects, a text takes about twenty times its own size.
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Have the session send Python 4 MB of rows at a time, unless it names a size of its own.
+
+    Spark's default suits narrow rows. A batch of texts is held several times over, outside the
+    heap and in the worker, and neither gives that memory back between tasks.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(2 * _SLICE_BYTES))
 
 
 def plain_text(text: ColumnOrName) -> Column:
@@ -23,20 +35,22 @@ def over_texts(function: Callable[[list[str]], pa.Array], data_type: str, text:
     """Apply `function` to whole texts, about two megabytes of them at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(some.to_pylist()) for some in slices(texts, pc.binary_length(texts))])
+        return pa.concat_arrays([function(some.to_pylist()) for some in _slices(texts)])
 
+    use_small_batches()
     return F.arrow_udf(apply, data_type)(plain_text(text))
 
 
-def slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array between values, wherever their running size passes a multiple of the slice size."""
-    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // _SLICE_BYTES)) + 1).tolist()
-    for start, end in zip([0, *cuts], [*cuts, len(values)]):
-        yield values[start:end]
-
-
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers mixed one to one by the SplitMix64 finaliser."""
     numbers = (numbers ^ (numbers >> 30)) * 0xBF58476D1CE4E5B9
     numbers = (numbers ^ (numbers >> 27)) * 0x94D049BB133111EB
     return numbers ^ (numbers >> 31)
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut between texts, wherever their running size passes a multiple of the slice size."""
+    running_size = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(running_size // _SLICE_BYTES)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts[start:end]

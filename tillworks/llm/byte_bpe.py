@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
-from tillworks.llm.batches import over_texts, slices
+from tillworks.llm.batches import over_texts, use_small_batches
 
 # The pattern that cuts a text into pieces for the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,12 +98,17 @@ class ByteBpe:
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that token ids stand for; null if the array or an id is null, or an id is unknown."""
+        use_small_batches()
+        return F.arrow_udf(lambda lists: self.decode_lists(lists), "binary")(ids)
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0)
-            return pa.concat_arrays([self._decode_lists(some) for some in slices(lists, sizes)])
+    def encode_and_decode(self, text: ColumnOrName = "text") -> Column:
+        """A struct of the text's `ids` and their `decoded` bytes, from one Python worker instead of two."""
 
-        return F.arrow_udf(decode_lists, "binary")(ids)
+        def both(texts: list[str]) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_lists(ids)], ["ids", "decoded"])
+
+        return over_texts(both, "struct<ids: array<int>, decoded: binary>", text)
 
     def encode_texts(self, texts: list[str]) -> pa.Array:
         """The token ids of each text."""
@@ -113,6 +118,14 @@ class ByteBpe:
         encoded = self._encode_pieces(occurrences.dictionary.cast(pa.binary())).take(occurrences.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(pieces.offsets), encoded.values)
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids."""
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        tokens = self._tokens.take(pc.if_else(known, ids, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
     def _split(self, text: str, has_newer: bool) -> list[str]:
         if not has_newer:
             return self._pattern.findall(text, concurrent=False)
@@ -181,10 +194,3 @@ class ByteBpe:
                 offer(start)
                 offer(end)
         return [self._ids[piece[start:end]] for start, end in end_of.items()]
-
-    def _decode_lists(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
-        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-        tokens = self._tokens.take(pc.if_else(known, ids, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")

@@ -146,12 +146,10 @@ def document_token_digests(spark: SparkSession, data_dir: str, ranks_file: str =
 def round_trip(docs: DataFrame, ranks_file: str = BPE_RANKS) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the ids as decimal text and of the decoded bytes, and `token_ids`."""
     tokenizer = ByteBpe.load(tokenizer_file(ranks_file))
-    # Without the generator, Spark would encode a second time to feed the decoder.
-    encoded = docs.select("doc_id", F.explode(F.array(tokenizer.encode())).alias("token_ids"))
-    return encoded.select(
+    return docs.select("doc_id", tokenizer.encode_and_decode().alias("tokens")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+        F.col("tokens.ids").alias("token_ids"),
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillworks.functions import ColumnOrName, as_column
-from tillworks.llm.batches import plain_text, scrambled
+from tillworks.llm.batches import plain_text, scrambled, use_small_batches
 from tillworks.llm.documents import document_key, with_findings
 from tillworks.llm.expressions import merged_spans
 from tillworks.scratch import stored
@@ -85,6 +85,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
     Every row is returned, even if nothing is left of its text. Null and empty texts stay as they
     are, and texts of any length are compared in full. No rows give no rows.
     """
+    use_small_batches()
     repeats = stored(_repeated_words(docs, units, F.lit(0) if rank is None else as_column(rank)), "repeats")
     affected = F.col("word_spans").isNotNull()
     cut = F.arrow_udf(_cut_texts, _CUT_TYPE)(plain_text(F.when(affected, F.col("row.text"))), "word_spans")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillworks.functions import ColumnOrName, as_column
-from tillworks.llm.batches import plain_text
+from tillworks.llm.batches import plain_text, use_small_batches
 from tillworks.operators.joins import lookup_join
 from tillworks.scratch import stored
 from tillworks.sources.filesystem import literal_pattern, matching_paths, rename
@@ -69,6 +69,7 @@ def write_archives(
     of 1970, and a null id is left out of its record and ranks last. A payload of any size is one
     record. No rows give an empty archive.
     """
+    use_small_batches()
     payload = F.coalesce("html", F.lit("")).cast("binary")
     time = F.coalesce(as_column(captured_at).cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     capture = F.struct(
@@ -99,6 +100,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
     the record. `with_payloads` adds the `payload` of responses. A file that is cut short, or a
     payload that does not have its digest, raises an error. A task holds one file at a time.
     """
+    use_small_batches()
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(literal_pattern(folder))
     schema = _RECORDS.append(pa.field("payload", pa.binary())) if with_payloads else _RECORDS
     files = files.select(F.substring_index("path", "/", -1), "content")
