@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
     }
     # The second number lets a task be tried again, as on a cluster.
     session = build_session("tillworks tests", "local[*,2]", settings)
@@ -34,6 +35,8 @@ def cluster_plans(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

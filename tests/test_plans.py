@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import final_plan
 from tillworks.jobs import all_jobs
+from tillworks.session import session_settings
 
 JOBS = all_jobs()
 
@@ -46,3 +47,14 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_hot_category_is_cut_to_its_best_before_the_shuffle(plan_of):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of("top_products_per_category"))
+
+
+@pytest.mark.parametrize("name", ["orders_confirmed_copies", "orders_unconfirmed_copies", "orders_never_confirmed"])
+def test_rows_with_few_copies_are_shuffled_once(plan_of, name):
+    assert len(re.findall(r"\bExchange ", plan_of(name))) == 1
+
+
+@pytest.mark.parametrize(("limit", "node"), [("10MB", "ShuffledHashJoin"), ("100", "SortMergeJoin")])
+def test_side_too_large_to_hash_is_sorted(spark, sample_dir, limit, node):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert node in final_plan(JOBS["order_change_activity"](spark, sample_dir))

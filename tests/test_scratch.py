@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark import StorageLevel
 
-from tests.support import assert_same_frames, data_files
+from tests.support import CLUSTER_PLANS, assert_same_frames, data_files
+from tillworks.jobs import all_jobs
 from tillworks.scratch import cached, scratch_folder, shared_folder, stored
 from tillworks.session import session_settings
 
@@ -19,10 +20,21 @@ def test_tables_are_stored_in_the_folder_that_the_session_names(spark, tmp_path)
     assert scratch_folder(session, "numbers") != scratch_folder(session, "numbers")
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize(("master", "warehouse"), [("local[2]", "file:/warehouse"), ("yarn", "hdfs:/warehouse")])
+def test_warehouse_serves_where_no_folder_is_named(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+    assert shared_folder(session).startswith(f"{warehouse}/")
+
+
+@pytest.mark.parametrize("settings", [{}, CLUSTER_PLANS], ids=["small tables", "large tables"])
+@pytest.mark.parametrize("name", ["order_item_join", "items_with_products", "employee_managers", "salary_ranks"])
+def test_cluster_without_a_shared_folder_is_refused_at_every_size(spark, awkward_dir, monkeypatch, name, settings):
+    monkeypatch.setattr("tillworks.scratch.SHARED_FOLDER_SETTING", "a.setting.that.is.not.set")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with session_settings(spark, settings), pytest.raises(RuntimeError, match="every executor"):
+        all_jobs()[name](spark, awkward_dir)
 
 
 def test_rows_are_cached_only_inside_the_block(spark):

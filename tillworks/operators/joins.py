@@ -11,13 +11,14 @@ The sample only decides where rows are sent. The result is always that of `DataF
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tillworks.operators.multisets import append
-from tillworks.scratch import checkpointed, stored
+from tillworks.scratch import checkpointed, shared_folder, stored
 from tillworks.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
@@ -31,14 +32,26 @@ _FILTERING_JOINS = ("left_semi", "left_anti")
 _STRATEGIES = ("broadcast", "shuffle_hash", "merge")
 
 
+class KeySample:
+    """Where to look for hot keys, on the left and the right. It is sampled once, when a join first needs it."""
+
+    def __init__(self, key: str, left: DataFrame, right: DataFrame | None = None):
+        self._key, self._watched = key, {"left": left} if right is None else {"left": left, "right": right}
+
+    @cached_property
+    def hot_keys(self) -> DataFrame | None:
+        """The hot keys with the number of pieces for each side, or None if there are none."""
+        hot = _hot_keys(self._watched, self._key)
+        return None if hot.isEmpty() else hot
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`.
 
     The figure derives from file sizes. It takes no credit for filters or grouping, but it does not
     see rows multiplied by `explode` either: store such a result before asking.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _fits_memory(rows, 1)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -48,25 +61,27 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     """
     if how not in _PAIRING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS}, not {how!r}")
+    shared_folder(left.sparkSession)
     if how in ("inner", "right") and fits_broadcast(left) and not fits_broadcast(right):
         return F.broadcast(left).join(right, key, how)
-    return _join(left, right, key, how, {"left": left, "right": right})
+    return _join(left, right, key, how, KeySample(key, left, right))
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", keys_like: DataFrame | KeySample | None = None
 ) -> DataFrame:
     """Join `rows`, in which `key` may be hot, to a `lookup` that has few rows for each key.
 
     The planner's estimate of `rows` is never trusted, so they may come out of an `explode`. Where
     they are costly to compute, `keys_like` names a cheaper frame in which to look for hot keys,
-    such as the table that they derive from.
+    such as the table that they derive from, or a `KeySample` that several joins share.
     """
     if how not in _PAIRING_JOINS + _FILTERING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS + _FILTERING_JOINS}, not {how!r}")
     # A join that keeps unmatched lookup rows may copy one only if `rows` really have its key.
     watched = rows if keys_like is None or how in ("right", "full") else keys_like
-    return _join(rows, lookup, key, how, {"left": watched})
+    shared_folder(rows.sparkSession)
+    return _join(rows, lookup, key, how, watched if isinstance(watched, KeySample) else KeySample(key, watched))
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,21 +111,27 @@ def hinted_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy:
     """Join two frames without hot keys by a chosen strategy, in which `right` is the smaller side.
 
     'shuffle_hash' saves both sorts but holds each partition of `right` in memory; 'merge' sorts
-    and can spill; 'broadcast' gives way to 'merge' if `right` fails the size check.
+    and can spill. The other two give way to it if what they would hold in memory, all of `right`
+    or one partition of it, fails the size check of `fits_broadcast`.
     """
     if strategy not in _STRATEGIES:
         raise ValueError(f"strategy must be one of {_STRATEGIES}, not {strategy!r}")
-    if strategy == "broadcast" and not fits_broadcast(right):
+    if not _fits_memory(right, shuffle_partitions(right.sparkSession) if strategy == "shuffle_hash" else 1):
         strategy = "merge"
     return left.join(right.hint(strategy), key, how)
 
 
-def _join(left: DataFrame, right: DataFrame, key: str, how: str, watched: dict[str, DataFrame]) -> DataFrame:
+def _fits_memory(rows: DataFrame, pieces: int) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= pieces * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _join(left: DataFrame, right: DataFrame, key: str, how: str, sample: KeySample) -> DataFrame:
     if how not in ("right", "full") and fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
 
-    hot = _hot_keys(watched, key)
-    if hot.isEmpty():
+    hot = sample.hot_keys
+    if hot is None:
         return _shuffle_join(left, right, [key], how)
 
     salts = ["_left_salt", "_right_salt"]

@@ -57,11 +57,13 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row `copies` times, with a `copy_no` that counts from 0.
 
-    Spark's `intersectAll` and `exceptAll` make all copies of a row in one task. Here they are
-    dealt out to the tasks in batches first.
+    Spark's `intersectAll` and `exceptAll` make all copies of a row in one task. Here only the first
+    ten thousand are made where the row is, and further batches are dealt out to the other tasks.
+    `rows` are used twice, so they should be stored or come straight out of a shuffle.
     """
-    starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BATCH))
-    batches = rows.where(copies > 0).withColumn("_start", F.explode(starts))
-    dealt = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
+    later_starts = F.sequence(F.lit(_COPIES_PER_BATCH), copies - 1, F.lit(_COPIES_PER_BATCH))
+    later = rows.where(copies > _COPIES_PER_BATCH).withColumn("_start", F.explode(later_starts))
+    dealt = later.repartition(shuffle_partitions(rows.sparkSession), *later.columns)
+    batches = append(rows.where(copies > 0).withColumn("_start", F.lit(0)), dealt)
     end = F.least(copies, F.col("_start") + _COPIES_PER_BATCH)
-    return dealt.select(*rows.columns, F.explode(F.sequence("_start", end - 1)).alias("copy_no"))
+    return batches.select(*rows.columns, F.explode(F.sequence("_start", end - 1)).alias("copy_no"))

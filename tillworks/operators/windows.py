@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName, as_column
-from tillworks.scratch import checkpointed
+from tillworks.scratch import checkpointed, shared_folder
 from tillworks.session import shuffle_partitions
 
 # One task sorts this many rows in less time than it takes to draw cuts. A session may set its own figure.
@@ -61,6 +61,7 @@ class SplitWindow:
         order_by: Sequence[ColumnOrName],
         tie_break: Sequence[ColumnOrName] = (),
     ):
+        shared_folder(like.sparkSession)
         self._group = _packed(partition_by or [F.lit(0)])
         self._value = _packed(order_by)
         self._key = F.struct(self._group.alias("group"), _packed([*order_by, *tie_break]).alias("place"))

@@ -1,6 +1,5 @@
 """Intermediate results that outlive executors, kept in the shared folder `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,19 +7,25 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.filesystem import literal_pattern, remove_at_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach: the one that the session names, or else one in its warehouse.
+
+    A warehouse on the local disk will not do for a cluster. Operators that need the folder only for
+    large tables ask for it all the same, so that a job does not begin to fail when its data grows.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/tillworks-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,12 +46,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a Parquet table.
 
     Unlike a checkpoint, the table is compressed, can be read column by column and tells the
-    planner its true size, so it suits large results and results that are joined next.
+    planner its true size, so it suits large results and results that are joined next. It is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(literal_pattern(path))
 
 
 @contextmanager

@@ -1,7 +1,9 @@
-"""Look at paths on any file system that Spark is configured for (local, HDFS, object stores)."""
+"""Paths and small files on any file system that Spark is configured for (local, HDFS, object stores)."""
 
 import re
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,38 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(located) or []]
 
 
+def highest_number(spark: SparkSession, folder: str) -> int:
+    """The highest number that is the name of a file in the folder, its extension aside; -1 if there is none."""
+    paths = matching_paths(spark, f"{literal_pattern(folder)}/[0-9]*")
+    names = (path.rpartition("/")[2].partition(".")[0] for path in paths)
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def read_text(spark: SparkSession, path: str, strict: bool = True) -> str | None:
+    """The content of a small file. Unless `strict`, a missing or unreadable one gives None."""
+    filesystem, located = _locate(spark, path)
+    try:
+        with closing(filesystem.open(located)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError:
+        if strict:
+            raise
+        return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.create(located)) as stream:
+        stream.write(text.encode())
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this run has just made under a fresh name removed when the application ends."""
+    filesystem, located = _locate(spark, own_folder)
+    filesystem.deleteOnExit(located)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not in use yet."""
     filesystem, located = _locate(spark, path)
