@@ -50,7 +50,9 @@ def test_sequence_files_have_text_keys_and_values(spark, tmp_path):
     write_sequence_files(pairs, str(tmp_path / "out"))
     (content,) = (file.read_bytes() for file in data_files(tmp_path / "out"))
     assert content.startswith(b"SEQ") and content.count(b"org.apache.hadoop.io.Text") == 2
-    assert_same_frames(read_sequence_files(spark, str(tmp_path / "out"), pairs.schema), pairs)
+    read_back = read_sequence_files(spark, str(tmp_path / "out"), pairs.schema)
+    assert_same_frames(read_back, pairs)
+    assert "PythonRDD" not in read_back._jdf.rdd().toDebugString()
 
 
 @pytest.mark.parametrize(("mode", "outcome"), [("error", "refused"), ("ignore", "skipped")])

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.sources.filesystem import path_exists
+from tillworks.sources.filesystem import literal_pattern, path_exists
 
 
 @dataclass(frozen=True)
@@ -22,9 +22,10 @@ class FileFormat:
         merged = {**self.options, **options}
         return replace(self, options={name: value for name, value in merged.items() if value is not None})
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-        """Scan a file or a folder by a declared schema."""
-        return spark.read.load(path, self.source, schema, **self.options)
+    def read(self, spark: SparkSession, path: str | Sequence[str], schema: StructType | str) -> DataFrame:
+        """Scan one or more files or folders by a declared schema. As in `write`, a path is never a pattern."""
+        paths = [path] if isinstance(path, str) else path
+        return spark.read.load(list(map(literal_pattern, paths)), self.source, schema, **self.options)
 
     def write(
         self, rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
@@ -62,7 +63,7 @@ TEXT = FileFormat("text")
 _CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spaces are kept and values may hold line breaks, so each file is read by one task;
-# `CSV.using(multiLine=False)` lets Spark split large files that are known to have none.
+# `csv_folders.read_checked_csv` lets Spark split the files that have none.
 CSV = FileFormat("csv", _CSV_QUOTING).using(
     multiLine=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
 )
@@ -80,16 +81,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_sequence_files(pairs: DataFrame, path: str) -> None:
     """Write two text columns as Hadoop SequenceFiles, one per partition.
 
-    This is the only format without a DataFrame writer, hence the detour through an RDD.
+    This is the only format without a DataFrame writer. PySpark's RDD methods would pass every pair
+    through Python, so the converters behind them are applied to the JVM's own RDD instead.
     """
-    pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.Text",
-    )
+    spark = pairs.sparkSession
+    jvm, text = spark._jvm, _java_class(spark, "org.apache.hadoop.io.Text")
+    strings, to_text = getattr(pairs._jdf, "as")(_pair_encoder(spark)).rdd(), jvm.JavaToWritableConverter()
+    writables = jvm.JavaPairRDD.fromJavaRDD(jvm.PythonHadoopUtil.convertRDD(strings, to_text, to_text).toJavaRDD())
+    output_format = _java_class(spark, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat")
+    writables.saveAsNewAPIHadoopFile(path, text, text, output_format)
 
 
-def read_sequence_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Scan Hadoop SequenceFiles; `schema` names the key and the value."""
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), schema, verifySchema=False)
+def read_sequence_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan Hadoop SequenceFiles of text inside the JVM; `schema` names the key and the value."""
+    jvm, context, text = spark._jvm, spark._jsc, _java_class(spark, "org.apache.hadoop.io.Text")
+    settings = context.broadcast(jvm.org.apache.spark.util.SerializableConfiguration(context.hadoopConfiguration()))
+    to_string = jvm.WritableToJavaConverter(settings)
+    writables = context.sequenceFile(literal_pattern(path), text, text).rdd()
+    strings = jvm.PythonHadoopUtil.convertRDD(writables, to_string, to_string)
+    pairs = spark._jsparkSession.createDataset(strings, _pair_encoder(spark))
+    return DataFrame(pairs.toDF(), spark).toDF(*schema.names)
+
+
+def _pair_encoder(spark: SparkSession):
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(encoders.STRING(), encoders.STRING())
+
+
+def _java_class(spark: SparkSession, name: str):
+    return spark._jvm.java.lang.Class.forName(name)

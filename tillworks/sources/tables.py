@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.sources.filesystem import path_exists
+from tillworks.sources.filesystem import literal_pattern, path_exists
 
 SCHEMAS = {
     "retail_orders": "order_id bigint, order_date string, customer_id bigint, order_status string",
@@ -47,7 +47,14 @@ ORDER_COLUMNS = ["order_id", "order_date", "customer_id", "order_status"]
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<data_dir>/<name>.parquet`, a file or a folder. Declaring the schema saves a Spark job."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_pattern(data_dir)}/{name}.parquet")
+
+
+def in_order_range(rows: DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
+    """The rows whose `order_id` is within the bounds that are given. Parquet skips what lies outside."""
+    if lowest is not None:
+        rows = rows.where(F.col("order_id") >= lowest)
+    return rows if highest is None else rows.where(F.col("order_id") <= highest)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -67,7 +74,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern. The braces make a pattern, which fits a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_pattern(data_dir)}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
