@@ -15,10 +15,10 @@ Pairs that meet in such baskets alone are found in the overlaps of two of them,
 an overlap belongs to the result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join, split_by_key_size
+from tillworks.operators.joins import KeySample, lookup_join
 from tillworks.operators.multisets import append
 from tillworks.scratch import stored
 from tillworks.session import shuffle_partitions
@@ -36,7 +36,8 @@ def shared_baskets(lines: DataFrame, basket: str, member: str, small: int = SMAL
     how the work is done, never the result.
     """
     lines = lines.select(F.col(basket).alias("basket"), F.col(member).alias("member")).dropna()
-    small_baskets, large_entries = _split_by_size(lines, small)
+    hot = KeySample("member", lines)
+    small_baskets, large_entries = _split_by_size(lines, small, hot)
     members = stored(_members(small_baskets, large_entries), "basket-members")
 
     groups = append(
@@ -45,40 +46,62 @@ def shared_baskets(lines: DataFrame, basket: str, member: str, small: int = SMAL
     )
     listed = append(_pairs_of_small_baskets(small_baskets), _pairs_with_a_hub(groups))
     pairs = listed.groupBy("member_a", "member_b").agg(F.sum("listed").alias("listed"))
+    return _with_deferred_baskets(pairs, members, hot)
 
-    for side in ("a", "b"):
-        key = f"member_{side}"
-        figures = members.toDF(*(f"{name}_{side}" for name in members.columns))
-        pairs = lookup_join(pairs, figures, key, keys_like=lines.withColumnRenamed("member", key))
-        pairs = pairs.where(F.col("listed") + F.array_size(f"deferred_{side}") >= 2)
 
+def _with_deferred_baskets(pairs: DataFrame, members: DataFrame, hot: KeySample) -> DataFrame:
+    """Complete the counts. A pair carries a list only if the signatures say that its two lists may meet."""
+
+    def joined(rows: DataFrame, side: str, *figures: str) -> DataFrame:
+        own = members.select(*(F.col(name).alias(f"{name}_{side}") for name in ("member", *figures)))
+        return lookup_join(rows, own, f"member_{side}", keys_like=hot)
+
+    pairs = joined(pairs, "b", "baskets", "signature").where("listed >= 2 OR signature_b <> 0")
+    pairs = joined(pairs, "a", "baskets", "signature", "deferred")
+    may_meet = F.col("signature_a").bitwiseAND(F.col("signature_b")) != 0
+    in_both = F.filter("deferred_a", lambda basket: _signature_bit(basket).bitwiseAND(F.col("signature_b")) != 0)
+    pairs = pairs.where((F.col("listed") >= 2) | may_meet).withColumn("deferred_a", F.when(may_meet, in_both))
+    pairs = stored(pairs.drop("signature_a", "signature_b"), "basket-pairs")
+
+    unsettled = joined(pairs.where("deferred_a IS NOT NULL"), "b", "deferred")
     shared = F.col("listed") + F.array_size(F.array_intersect("deferred_a", "deferred_b"))
-    return pairs.where(shared >= 2).select(
-        "member_a", "member_b", shared.alias("shared"), "baskets_a", "baskets_b"
+    counted = append(
+        pairs.where("deferred_a IS NULL").withColumn("shared", F.col("listed")),
+        unsettled.withColumn("shared", shared).where("shared >= 2").drop("deferred_b"),
     )
+    return counted.select("member_a", "member_b", "shared", "baskets_a", "baskets_b")
+
 
+def _signature_bit(basket: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(basket), 64))
 
-def _split_by_size(lines: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
+
+def _split_by_size(lines: DataFrame, small: int, hot: KeySample) -> tuple[DataFrame, DataFrame]:
     """The `members` of each small basket, and (`basket`, `size`, `member`, `hub`) for the large ones."""
-    small_lines, large_lines = split_by_key_size(lines, "basket", small)
+    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = lookup_join(lines, stored(sizes.where(F.col("size") > small), "large-baskets"), "basket")
 
-    # No small basket is hot, and gathering them once after the shuffle is faster than in two steps.
-    small_baskets = small_lines.repartition("basket").groupBy("basket").agg(F.collect_set("member").alias("members"))
+    # A group is a small basket or one member of a large one, so one shuffle serves both and no group is hot.
+    is_large = F.col("size").isNotNull()
+    groups = sized.groupBy("basket", "size", F.when(is_large, F.col("member")).alias("member"))
+    groups = stored(groups.agg(F.sort_array(F.collect_set("member")).alias("members")), "baskets")
 
-    entries = stored(large_lines.withColumnRenamed("key_size", "size").distinct(), "large-basket-entries")
+    entries = groups.where(is_large).drop("members")
     reach = entries.groupBy("member").agg(F.count("*").alias("large_baskets"))
-    entries = lookup_join(entries, reach.where(F.col("large_baskets") > small), "member")
+    entries = lookup_join(entries, reach.where(F.col("large_baskets") > small), "member", keys_like=hot)
     hub = F.zeroifnull("large_baskets") >= F.col("size")
-    return stored(small_baskets.drop("basket"), "small-baskets"), entries.withColumn("hub", hub)
+    return groups.where(~is_large).select("members"), entries.withColumn("hub", hub)
 
 
 def _members(small_baskets: DataFrame, large_entries: DataFrame) -> DataFrame:
-    """Each `member` with its number of `baskets` and the list of those in which it is `deferred`."""
+    """Each `member` with its number of `baskets`, those in which it is `deferred`, and their 64-bit `signature`."""
     small_entries = small_baskets.select(F.explode("members").alias("member"))
     entries = append(small_entries, large_entries.select("member"))
     counts = entries.groupBy("member").agg(F.count("*").alias("baskets"))
-    lists = large_entries.where("NOT hub").groupBy("member").agg(F.collect_list("basket").alias("deferred"))
-    return counts.join(lists, "member", "left").withColumn("deferred", F.coalesce("deferred", F.array()))
+    lists = large_entries.where("NOT hub").groupBy("member").agg(
+        F.collect_list("basket").alias("deferred"), F.bit_or(_signature_bit(F.col("basket"))).alias("signature")
+    )
+    return counts.join(lists, "member", "left").fillna({"signature": 0})
 
 
 def _overlaps(members: DataFrame) -> DataFrame:
@@ -96,11 +119,9 @@ def _overlaps(members: DataFrame) -> DataFrame:
 
 
 def _pairs_of_small_baskets(baskets: DataFrame) -> DataFrame:
-    return (
-        baskets.withColumn("member_a", F.explode("members"))
-        .select("member_a", F.explode("members").alias("member_b"), F.lit(1).alias("listed"))
-        .where(F.col("member_a") < F.col("member_b"))
-    )
+    firsts = baskets.select("members", F.posexplode("members").alias("place", "member_a"))
+    later = F.slice("members", F.col("place") + 2, F.array_size("members"))
+    return firsts.select("member_a", F.explode(later).alias("member_b"), F.lit(1).alias("listed"))
 
 
 def _pairs_with_a_hub(groups: DataFrame) -> DataFrame:
