@@ -1,9 +1,10 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLUSTER_PLANS, assert_matches_sql, frame
+from tests.support import CLUSTER_PLANS, assert_matches_sql, assert_same_rows, data_files, frame
 from tests.tables import ORDERS, UPDATES
 from tillworks.jobs import equivalent_sql
 from tillworks.plans.changes.current_orders import CurrentOrders, order_upsert
@@ -13,7 +14,7 @@ from tillworks.sources.tables import SCHEMAS, read_table
 
 @pytest.fixture
 def orders(spark, tmp_path):
-    table = CurrentOrders(spark, str(tmp_path))
+    table = CurrentOrders.at(spark, str(tmp_path))
     table.start_from(frame(spark, ORDERS, SCHEMAS["retail_orders"]))
     return table
 
@@ -35,3 +36,20 @@ def test_run_after_a_stopped_merge_neither_loses_nor_doubles_orders(spark, awkwa
         orders.merge(updates.withColumn("order_status", F.raise_error("stopped midway").cast("string")))
     for _ in range(2):
         assert_matches_sql(order_upsert(spark, awkward_dir, str(tmp_path)), equivalent_sql(order_upsert), awkward_dir)
+
+
+def test_one_row_batch_writes_one_row_until_the_table_is_compacted(spark, tmp_path, orders):
+    before = set(data_files(tmp_path))
+    orders.merge(frame(spark, UPDATES[:1], SCHEMAS["order_updates"]))
+    assert sum(pq.read_metadata(file).num_rows for file in set(data_files(tmp_path)) - before) == 1
+
+    merged = orders.read().collect()
+    orders.compact()
+    assert len(orders.table.current().parts) == 1
+    orders.merge(frame(spark, UPDATES[2:3], SCHEMAS["order_updates"]))
+    assert_same_rows(orders.read().collect(), merged)
+
+
+def test_folder_name_is_not_taken_for_a_pattern(spark, awkward_dir, tmp_path):
+    result = order_upsert(spark, awkward_dir, str(tmp_path / "cur[2024]{a,b}*"))
+    assert_matches_sql(result, equivalent_sql(order_upsert), awkward_dir)

@@ -18,8 +18,9 @@ from tillworks.plans.exports.file_layout import (
 from tillworks.plans.exports.publishing import order_write_modes, orders_catalog_table
 from tillworks.plans.exports.summer_customers import july_august_export
 from tillworks.session import session_settings
+from tillworks.sources.csv_folders import BrokenQuoting
 from tillworks.sources.formats import CSV, FileFormat
-from tillworks.sources.tables import ORDER_COLUMNS, SCHEMAS
+from tillworks.sources.tables import ORDER_COLUMNS, SCHEMAS, read_table
 
 
 def extract(spark, tmp_path, orders):
@@ -58,6 +59,15 @@ def test_extraction_replaces_earlier_and_half_written_output(spark, tmp_path):
     assert extract(spark, tmp_path, []) == []
 
 
+def test_stray_quote_leaves_the_earlier_output_alone(spark, tmp_path):
+    extract(spark, tmp_path, ORDERS[:4])
+    before = data_files(tmp_path / "out")
+    (tmp_path / "in/made-up-damage.csv").write_text('7,day,7,"OPEN\n8,day,8,OPEN\n')
+    with pytest.raises(BrokenQuoting):
+        extract_orders(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert data_files(tmp_path / "out") == before
+
+
 def test_summer_export_fills_five_files_of_each_kind(spark, sample_dir, tmp_path):
     july_august_export(spark, sample_dir, str(tmp_path / "text"), str(tmp_path / "sequence"))
     assert len(data_files(tmp_path / "text")) == len(data_files(tmp_path / "sequence")) == 5
@@ -149,3 +159,9 @@ def test_compaction_of_nothing_reports_zeros(spark, tables):
 def test_every_layout_accounts_for_all_items(spark, awkward_dir):
     totals = item_partition_balance(spark, awkward_dir).groupBy("layout").sum("row_count").collect()
     assert dict(totals) == dict.fromkeys(["as stored", "by item_id", "by order_id", "by product_id"], len(ITEMS))
+
+
+def test_predicted_partition_sizes_are_those_of_a_real_shuffle(spark, sample_dir):
+    predicted = item_partition_balance(spark, sample_dir).where("layout = 'by product_id'").drop("layout")
+    shuffled = read_table(spark, sample_dir, "order_items").repartition(8, "product_id")
+    assert dict(predicted.collect()) == Counter(row[0] for row in shuffled.selectExpr("spark_partition_id()").collect())

@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import assert_same_frames
 from tillworks.session import session_settings
+from tillworks.sources.filesystem import write_text
 from tillworks.sources.snapshots import SnapshotTable
 
 
@@ -25,3 +26,15 @@ def test_versions_are_marked_where_the_cluster_writes_no_markers(spark, tmp_path
     with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         table.commit(spark.range(3))
     assert_same_frames(table.read(), spark.range(3))
+
+
+def test_current_version_is_found_without_a_listing_unless_the_pointer_is_damaged(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    for _ in range(3):
+        table.append(spark.range(1))
+
+    write_text(spark, f"{tmp_path}/_versions/latest", "")
+    assert table.version() == 2
+    write_text(spark, f"{tmp_path}/_versions/latest", "0")
+    monkeypatch.delattr("tillworks.sources.snapshots.highest_number")
+    assert (table.version(), table.read().count()) == (2, 3)

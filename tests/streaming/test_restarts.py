@@ -1,6 +1,7 @@
 """Streams give the result of their SQL however the input is cut into batches and runs."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,6 +13,7 @@ from tillworks.jobs import equivalent_sql
 from tillworks.session import session_settings
 from tillworks.streaming.category_revenue import stream_category_revenue
 from tillworks.streaming.order_changes import stream_current_orders, stream_daily_status_counts, stream_update_archive
+from tillworks.streaming.runner import OutOfStep
 
 STREAMS = [
     (stream_update_archive, "order_updates"),
@@ -55,6 +57,23 @@ def test_late_and_repeated_deliveries_over_several_runs(spark, tmp_path, job, ta
     run_and_check()
 
 
+@pytest.mark.parametrize(("job", "table"), STREAMS)
+def test_table_or_progress_alone_is_refused(spark, awkward_dir, tmp_path, job, table):
+    job(spark, awkward_dir, str(tmp_path / "whole"))
+    for part in ("table", "progress"):
+        shutil.copytree(tmp_path / "whole" / part, tmp_path / f"only-{part}" / part)
+        with pytest.raises(OutOfStep):
+            job(spark, awkward_dir, str(tmp_path / f"only-{part}"))
+
+
+def test_progress_of_another_stream_is_refused_even_at_the_same_batch(spark, awkward_dir, tmp_path):
+    for part in ("table", "progress"):
+        stream_category_revenue(spark, awkward_dir, str(tmp_path / f"run[{part}]"))
+        shutil.copytree(tmp_path / f"run[{part}]" / part, tmp_path / "mixed" / part)
+    with pytest.raises(OutOfStep, match="was not written by"):
+        stream_category_revenue(spark, awkward_dir, str(tmp_path / "mixed"))
+
+
 def test_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tmp_path):
     data, updates = tmp_path / "data", AWKWARD["order_updates"]
     for rows, days_old in ((updates[:5], 0), (updates[5:], 400)):

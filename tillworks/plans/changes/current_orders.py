@@ -10,6 +10,9 @@ from tillworks.scratch import scratch_folder
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import ORDER_COLUMNS, SCHEMAS, read_table
 
+DELTAS_PER_COMPACTION = 200
+
+_VERSION = ("last_changed_at", "last_update_id", "order_date", "customer_id", "order_status")
 _STORED_SCHEMA = (
     f"{SCHEMAS['retail_orders']}, last_update_id bigint, row_origin string, last_changed_at timestamp_ntz"
 )
@@ -18,17 +21,23 @@ _STORED_SCHEMA = (
 class CurrentOrders:
     """One row per order, set by its latest change record, or by the export if it has none.
 
-    Each row remembers the time and id of the record that set it, and a merge keeps the highest.
-    So batches may come in any order or twice, and a run that stopped is simply run again.
+    The stored table is a base and one delta per merged batch, so a merge writes no more than its
+    batch. A read lets the record with the highest time and id win. So batches may come in any
+    order or twice, and a run that stopped is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, _STORED_SCHEMA)
+    def __init__(self, table: SnapshotTable):
+        self.table = table
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "CurrentOrders":
+        """The orders that are, or are to be, kept in a folder."""
+        return cls(SnapshotTable(spark, path, _STORED_SCHEMA))
 
     def start_from(self, export: DataFrame) -> None:
         """Create the table from one copy of each exported order, unless it exists already."""
-        if self._table.version() < 0:
-            self._table.commit(
+        if self.table.version() < 0:
+            self.table.commit(
                 export.select(ORDER_COLUMNS)
                 .distinct()
                 .withColumn("last_update_id", F.lit(None).cast("bigint"))
@@ -37,25 +46,46 @@ class CurrentOrders:
             )
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of change records. A small batch leaves the untouched orders unshuffled."""
-        current, changed_ids = self._table.read(), updates.select("order_id")
-        if fits_broadcast(changed_ids):
-            touched = current.join(F.broadcast(changed_ids), "order_id", "left_semi")
-            untouched = current.join(F.broadcast(changed_ids), "order_id", "left_anti")
-            self._table.commit(append(untouched, _merged(touched, updates)))
-        else:
-            self._table.commit(_merged(current, updates))
+        """Commit the latest change of each order in a batch of change records as a delta."""
+        if self.table.version() < 0:
+            raise FileNotFoundError(f"there is no table of current orders in {self.table.path}")
+        changes = updates.withColumnsRenamed({"update_id": "last_update_id", "changed_at": "last_changed_at"})
+        self.table.append(_latest(changes).select("order_id", "change.*"))
+
+    def compact(self, fewest_deltas: int = 1) -> None:
+        """Fold the deltas into a new base, if there are that many. This rewrites the table and speeds up reads."""
+        if len(self.table.current().parts) > fewest_deltas:
+            self.table.commit(self._resolved())
 
     def read(self) -> DataFrame:
         """The orders, each with its `last_update_id` and a `row_origin` of kept, updated or inserted."""
-        return self._table.read().drop("last_changed_at")
-
-
-def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change records into the table of current orders, which starts as the export."""
-    orders = CurrentOrders(spark, output_dir or scratch_folder(spark, "current-orders"))
+        return self._resolved().drop("last_changed_at")
+
+    def _resolved(self) -> DataFrame:
+        """The base with the deltas applied. While these are small, the untouched orders are not shuffled."""
+        parts = self.table.current().parts
+        base = self.table.read(parts[:1])
+        if len(parts) <= 1:
+            return base
+        deltas = self.table.read(parts[1:])
+        changed_ids = deltas.select("order_id")
+        if not fits_broadcast(changed_ids):
+            return _merged(base, deltas)
+        touched = base.join(F.broadcast(changed_ids), "order_id", "left_semi")
+        return append(base.join(F.broadcast(changed_ids), "order_id", "left_anti"), _merged(touched, deltas))
+
+
+def order_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_at: int = DELTAS_PER_COMPACTION
+) -> DataFrame:
+    """Merge the change records into the table of current orders, which starts as the export.
+
+    Once `compact_at` batches have piled up, they are folded into the table.
+    """
+    orders = CurrentOrders.at(spark, output_dir or scratch_folder(spark, "current-orders"))
     orders.start_from(read_table(spark, data_dir, "retail_orders"))
     orders.merge(read_table(spark, data_dir, "order_updates"))
+    orders.compact(compact_at)
     return orders.read()
 
 
@@ -65,18 +95,17 @@ def latest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_per_key(updates, ["order_id"], ["changed_at", "update_id"])
 
 
-def _merged(orders: DataFrame, updates: DataFrame) -> DataFrame:
+def _latest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("order_id").agg(F.max(F.struct(*_VERSION)).alias("change"))
+
+
+def _merged(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The highest version of each order. Nulls sort first, so an export row loses to any record."""
-    version = F.struct("last_changed_at", "last_update_id", "order_date", "customer_id", "order_status")
-    changes = (
-        updates.withColumnsRenamed({"update_id": "last_update_id", "changed_at": "last_changed_at"})
-        .groupBy("order_id")
-        .agg(F.max(version).alias("change"))
-    )
     origin = F.col("row_origin")
     now_updated = F.when((origin == "kept") & F.isnotnull("change"), "updated")
     return (
-        orders.join(changes, "order_id", "full")
-        .withColumn("latest", F.greatest(version, "change"))
+        orders.join(_latest(changes), "order_id", "full")
+        .withColumn("latest", F.greatest(F.struct(*_VERSION), "change"))
         .select("order_id", "latest.*", F.coalesce(now_updated, origin, F.lit("inserted")).alias("row_origin"))
+        .select(orders.columns)
     )

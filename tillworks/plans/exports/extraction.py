@@ -7,44 +7,52 @@ from tillworks.functions.text import escape_line_breaks, unescape_line_breaks
 from tillworks.operators.layout import compacted
 from tillworks.operators.multisets import append
 from tillworks.scratch import cached
+from tillworks.sources.csv_folders import read_checked_csv
 from tillworks.sources.formats import CSV, PARQUET, TEXT
-from tillworks.sources.partitions import from_folder_names, stored_schema, to_folder_names
+from tillworks.sources.partitions import from_folder_names, has_stand_ins, stand_ins, to_folder_names
 from tillworks.sources.tables import SCHEMAS
 
 _COUNTS_CSV = CSV.using(header=True)
 _COUNTS_TEXT = TEXT.using(compression="gzip")
+_ESCAPED = "escaped"
 
 
-def extract_orders(
-    spark: SparkSession, input_dir: str, output_dir: str, line_break: str | None = None, split_files: bool = False
-) -> DataFrame:
+def extract_orders(spark: SparkSession, input_dir: str, output_dir: str, line_break: str | None = None) -> DataFrame:
     """Publish a headerless order CSV folder as Parquet split by status, with the counts per status.
 
     Replaces the subfolders `orders_parquet`, `counts_csv` (at most four files) and `counts_text`
     (one gzip file), whatever state an earlier run left them in, and returns the counts as read back
-    from each of the three. Unless `line_break` is given, that of each file's first line is assumed.
-    `split_files` lets several tasks share a large file, which is right only if no value holds a line break.
+    from each of the three. Input with broken quoting is refused before anything is replaced.
+
+    A text line is the status as it is, a tab and the count. Only a status that holds a line break
+    is written with backslash escapes, and its line ends in a tab and the word 'escaped'. Statuses
+    that no folder can be named after are listed in `status_stand_ins`.
     """
-    order_csv = CSV.using(lineSep=line_break, multiLine=not split_files)
-    orders = to_folder_names(order_csv.read(spark, input_dir, SCHEMAS["retail_orders"]), "order_status")
-    PARQUET.write(orders, f"{output_dir}/orders_parquet", "overwrite", partition_by=["order_status"])
+    orders = read_checked_csv(spark, input_dir, SCHEMAS["retail_orders"], line_break)
+    folder = f"{output_dir}/orders_parquet"
+    PARQUET.write(to_folder_names(orders, "order_status"), folder, "overwrite", partition_by=["order_status"])
+    if has_stand_ins(spark, folder):
+        PARQUET.write(stand_ins(orders, "order_status").distinct(), f"{output_dir}/status_stand_ins", "overwrite")
 
     # Counting the Parquet copy reads next to nothing, where the CSV would be parsed a second time.
     with cached(compacted(_parquet_counts(spark, output_dir), 4)) as counts:
         _COUNTS_CSV.write(counts, f"{output_dir}/counts_csv", "overwrite")
-        lines = counts.select(F.concat_ws("\t", escape_line_breaks("order_status"), "count"))
+        escaped = F.concat_ws("\t", escape_line_breaks("order_status"), "count", F.lit(_ESCAPED))
+        plain = F.concat_ws("\t", "order_status", "count")
+        lines = counts.select(F.when(F.col("order_status").rlike("[\r\n]"), escaped).otherwise(plain))
         _COUNTS_TEXT.write(compacted(lines, 1, shuffle=False), f"{output_dir}/counts_text", "overwrite")
     return extracted_counts(spark, output_dir)
 
 
 def extracted_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The orders per status according to each output of an extraction; the three should agree."""
-    status = F.regexp_extract("line", r"(?s)\A(.*)\t", 1)
+    layout = rf"(?s)\A(?:(.*)\t)?([0-9]+)(\t{_ESCAPED})?\z"
+    status, count, mark = (F.regexp_extract("line", layout, group) for group in (1, 2, 3))
     outputs = {
         "csv": _COUNTS_CSV.read(spark, f"{output_dir}/counts_csv", "order_status string, count bigint"),
         "text": TEXT.read(spark, f"{output_dir}/counts_text", "line string").select(
-            F.nullif(unescape_line_breaks(status), F.lit("")).alias("order_status"),
-            F.substring_index("line", "\t", -1).cast("bigint").alias("count"),
+            F.when(mark != "", unescape_line_breaks(status)).when(status != "", status).alias("order_status"),
+            count.cast("bigint").alias("count"),
         ),
         "parquet": _parquet_counts(spark, output_dir),
     }
@@ -54,8 +62,8 @@ def extracted_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def extracted_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """The orders in the Parquet output of an extraction."""
-    schema = stored_schema(SCHEMAS["retail_orders"], "order_status")
-    return from_folder_names(PARQUET.read(spark, f"{output_dir}/orders_parquet", schema), "order_status")
+    orders = PARQUET.read(spark, f"{output_dir}/orders_parquet", SCHEMAS["retail_orders"])
+    return from_folder_names(orders, "order_status", f"{output_dir}/status_stand_ins")
 
 
 def _parquet_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillworks.scratch import checkpointed, scratch_folder
 from tillworks.sources.catalog import create_table, insert_rows
 from tillworks.sources.filesystem import require_new
 from tillworks.sources.formats import PARQUET
-from tillworks.sources.partitions import from_folder_names, to_folder_names
+from tillworks.sources.partitions import from_folder_names, stand_ins, to_folder_names
 from tillworks.sources.tables import read_table, small_table
 
 _WRITE_LOG = "write_no int, write_mode string, outcome string, rows_after bigint"
@@ -27,18 +27,22 @@ def orders_catalog_table(
 
     Returns the rows and customers per status that the table held after each of the three stages.
     Every run fills a new subfolder and points the name at it, so the files of earlier runs stay.
+    Statuses that no folder can be named after are listed beside it, in `<subfolder>-stand-ins`.
     """
     folder = f"{output_dir}/{uuid.uuid4().hex}" if output_dir else scratch_folder(spark, "orders-table")
     orders = read_table(spark, data_dir, "retail_orders")
+    unfit = stand_ins(orders, "order_status").distinct()
+    if not unfit.isEmpty():
+        PARQUET.write(unfit, f"{folder}-stand-ins")
     orders = to_folder_names(orders.withColumn("order_status", F.nullif("order_status", F.lit(""))), "order_status")
     earlier = F.col("order_date").isNull() | (F.col("order_date") < current_year)
 
     create_table(orders.where(earlier), table, folder, ["order_status"], replace=True)
-    created = _table_census(spark, table, "created")
+    created = _table_census(spark, table, folder, "created")
     insert_rows(orders.where(~earlier), table)
-    appended = _table_census(spark, table, "appended")
+    appended = _table_census(spark, table, folder, "appended")
     insert_rows(orders.distinct(), table, overwrite=True)
-    return append(created, appended, _table_census(spark, table, "replaced"))
+    return append(created, appended, _table_census(spark, table, folder, "replaced"))
 
 
 def order_write_modes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,8 +67,8 @@ def order_write_modes(spark: SparkSession, data_dir: str, output_dir: str | None
     return small_table(spark, log, _WRITE_LOG)
 
 
-def _table_census(spark: SparkSession, table: str, stage: str) -> DataFrame:
+def _table_census(spark: SparkSession, table: str, folder: str, stage: str) -> DataFrame:
     """Count the table by status now, before the next stage changes it."""
-    counts = from_folder_names(spark.table(table), "order_status").groupBy("order_status")
+    counts = from_folder_names(spark.table(table), "order_status", f"{folder}-stand-ins").groupBy("order_status")
     counts = counts.agg(F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count"))
     return checkpointed(counts.select(F.lit(stage).alias("load_stage"), "*"))

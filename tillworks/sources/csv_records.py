@@ -45,11 +45,15 @@ def parse_records(
     )
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether a line is one whole record, in which every quote opens a field, closes it or is doubled."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def _split_fields(line: Column) -> Column:
     """The fields of a line with their quotes still on; null if the quoting is broken."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), quoted_fields)
 
 
 def _unquoted(field: Column) -> Column:

@@ -1,38 +1,56 @@
 """Free text as a partition column.
 
-Spark names a subfolder after each value. A text that is too long for a name, or holds a NUL
-character, fails the whole write, and in a stream it would do so again after every restart. The
-name that Spark uses for null would come back as null. Such a text gets its digest as the folder
-name and is kept in the column `verbatim_<column>`, which is null on all other rows.
+Spark names a subfolder after each value, and every text that fits into a name is stored as it is.
+A text that is too long for one, or holds a NUL character, would fail the whole write, in a stream
+again after every restart, and the name that Spark uses for null would come back as null. Rows with
+such a text are filed under a stand-in, its beginning and its digest, and a small table beside the
+output gives the text of each stand-in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import lookup_join
+from tillworks.sources.filesystem import literal_pattern, matching_paths, path_exists
+from tillworks.sources.formats import PARQUET
+
 _LONGEST_FOLDER_NAME = 255
-# Spark writes a special character as '%' and two hex digits.
-_BYTES_PER_ESCAPE = 3
+# The characters that Spark writes into a folder name as '%' and two hex digits.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _NAME_FOR_NULL = "__HIVE_DEFAULT_PARTITION__"
+_DIGEST_MARK = "~sha256-"
 
 
 def to_folder_names(rows: DataFrame, column: str) -> DataFrame:
     """Make the text column `column` safe to partition by."""
-    text = F.col(column)
-    longest = (_LONGEST_FOLDER_NAME - len(f"{column}=")) // _BYTES_PER_ESCAPE
-    unfit = (F.octet_length(text) > longest) | text.contains("\0") | (text == _NAME_FOR_NULL)
-    name = F.when(unfit, F.sha2(text, 256)).otherwise(text)
-    return rows.withColumns({column: name, _verbatim(column): F.when(unfit, text)})
+    return rows.withColumn(column, F.when(_is_unfit(column), _stand_in(column)).otherwise(F.col(column)))
+
+
+def stand_ins(rows: DataFrame, column: str) -> DataFrame:
+    """The `stand_in` and the `full_text` of each row that `to_folder_names` changes."""
+    return rows.where(_is_unfit(column)).select(_stand_in(column).alias("stand_in"), F.col(column).alias("full_text"))
+
+
+def has_stand_ins(spark: SparkSession, folder: str) -> bool:
+    """Whether a partitioned folder has a subfolder that is named by a stand-in."""
+    return bool(matching_paths(spark, f"{literal_pattern(folder)}/*{_DIGEST_MARK}*"))
 
 
-def from_folder_names(rows: DataFrame, column: str) -> DataFrame:
-    """Undo `to_folder_names` on rows that were read back."""
-    return rows.withColumn(column, F.coalesce(_verbatim(column), column)).drop(_verbatim(column))
+def from_folder_names(rows: DataFrame, column: str, stand_ins_dir: str) -> DataFrame:
+    """Undo `to_folder_names` on rows that were read back, by the `stand_ins` in a folder, if it exists."""
+    if not path_exists(rows.sparkSession, stand_ins_dir):
+        return rows
+    texts = PARQUET.read(rows.sparkSession, stand_ins_dir, "stand_in string, full_text string").distinct()
+    restored = lookup_join(rows, texts.toDF(column, "_full_text"), column)
+    return restored.withColumn(column, F.coalesce("_full_text", column)).select(rows.columns)
 
 
-def stored_schema(schema: str, column: str) -> str:
-    """The schema that rows of `schema` have after `to_folder_names`."""
-    return f"{schema}, {_verbatim(column)} string"
+def _is_unfit(column: str) -> Column:
+    text, room = F.col(column), _LONGEST_FOLDER_NAME - len(f"{column}=")
+    size = F.octet_length(text)
+    too_long = (3 * size > room) & (size + 2 * F.regexp_count(text, F.lit(_ESCAPED)) > room)
+    return too_long | text.contains("\0") | (text == _NAME_FOR_NULL)
 
 
-def _verbatim(column: str) -> str:
-    return f"verbatim_{column}"
+def _stand_in(column: str) -> Column:
+    return F.concat(F.replace(F.substring(column, 1, 24), F.lit("\0")), F.lit(_DIGEST_MARK), F.sha2(column, 256))

@@ -1,47 +1,82 @@
-"""A Parquet table that is replaced as a whole without readers ever seeing half a write."""
+"""A Parquet table that is replaced or added to without readers ever seeing half a write."""
 
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.filesystem import matching_paths
+from tillworks.sources.filesystem import highest_number, path_exists, read_text, rename, require_new, write_text
 from tillworks.sources.formats import PARQUET
 from tillworks.sources.tables import small_table
 
-# Some clusters turn the _SUCCESS marker off, and without it no version would ever count as complete.
-_MARKED_PARQUET = PARQUET.using(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True})
+
+@dataclass(frozen=True)
+class Version:
+    """The subfolders that make up a table, oldest first, and the last batch that a stream has put into it."""
+
+    number: int = -1
+    parts: Sequence[str] = ()
+    stream_id: str | None = None
+    batch: int = -1
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """One subfolder per version; the content is the highest version that Spark marked as complete.
+    """Every write fills a new subfolder and then commits it by a small numbered version file.
 
-    A write that stops midway leaves an unmarked folder, which is ignored. Nothing is overwritten
-    or deleted, so old versions are left to the retention rules of the storage. One writer at a time.
+    A write that stops midway leaves a subfolder that no version names. No data is overwritten or
+    deleted: subfolders that the current version does not name may be cleared away once their
+    readers have finished, but the others must stay, however old they are. One writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    stream_batch: tuple[str, int] | None = None
+
+    def for_batch(self, stream_id: str, batch: int) -> "SnapshotTable":
+        """The same table, with commits that record the given batch of a stream as done."""
+        return replace(self, stream_batch=(stream_id, batch))
+
+    def current(self) -> Version:
+        """The last committed version. A pointer file spares listing the others, but may lag behind."""
+        pointer = read_text(self.spark, self._file("latest"), strict=False) or ""
+        number = int(pointer) if pointer.isdigit() else highest_number(self.spark, self._file(""))
+        while path_exists(self.spark, self._file(number + 1)):
+            number += 1
+        return Version(**json.loads(read_text(self.spark, self._file(number)))) if number >= 0 else Version()
 
     def version(self) -> int:
         """The number of the current version, or -1 while there is none."""
-        return max(self._folders(), default=-1)
-
-    def read(self) -> DataFrame:
-        """The current content, which is empty before the first commit."""
-        folders = self._folders()
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return PARQUET.read(self.spark, folders[max(folders)], self.schema)
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the content, under the given version number or else the next one."""
-        number = self.version() + 1 if version is None else version
-        _MARKED_PARQUET.write(rows, f"{self.path}/{number:010d}-{uuid.uuid4().hex}")
-
-    def _folders(self) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.path}/[0-9]*-*/_SUCCESS")
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+        return self.current().number
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The current content, which is empty before the first commit, or some parts of a version."""
+        folders = [f"{self.path}/{part}" for part in (self.current().parts if parts is None else parts)]
+        return PARQUET.read(self.spark, folders, self.schema) if folders else small_table(self.spark, [], self.schema)
+
+    def commit(self, rows: DataFrame) -> None:
+        """Make `rows` the content."""
+        self._add(replace(self.current(), parts=()), rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as one more part, and leave the other parts as they are."""
+        self._add(self.current(), rows)
+
+    def _add(self, earlier: Version, rows: DataFrame) -> None:
+        number = earlier.number + 1
+        part = f"{number:010d}-{uuid.uuid4().hex}"
+        PARQUET.write(rows, f"{self.path}/{part}")
+
+        version = Version(number, [*earlier.parts, part], *(self.stream_batch or (earlier.stream_id, earlier.batch)))
+        write_text(self.spark, self._file(f"draft-{part}"), json.dumps(asdict(version)))
+        require_new(self.spark, self._file(number))
+        rename(self.spark, self._file(f"draft-{part}"), self._file(number))
+        write_text(self.spark, self._file("latest"), str(number))
+        if self.current() != version:
+            raise RuntimeError(f"version {number} of {self.path} was committed but is not the current one")
+
+    def _file(self, name: int | str) -> str:
+        return f"{self.path}/_versions/{name}"

@@ -2,5 +2,5 @@
 
 Each works off what has arrived and then stops, unless `every_seconds` tells it to keep looking for
 more. It keeps its result and its progress under `output_dir`, so a later run with the same folder,
-also after a crash, goes on where it left off.
+also after a crash, goes on where it left off. If only one of the two is there, the run is refused.
 """

@@ -8,7 +8,7 @@ from tillworks.operators.multisets import append
 from tillworks.scratch import scratch_folder
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import read_table, stream_table
-from tillworks.streaming.runner import into_snapshots, run_stream
+from tillworks.streaming.runner import into_snapshots, run_streams
 
 _TOTALS = f"category_id bigint, item_count bigint, units_sold bigint, revenue {MONEY}"
 
@@ -27,8 +27,12 @@ def stream_category_revenue(
 
     table = SnapshotTable(spark, f"{folder}/table", _TOTALS)
     sales = items.select("product_id", "quantity", "subtotal")
-    writer = into_snapshots(sales, table, lambda batch: _add_sales(table.read(), batch, catalog))
-    run_stream(spark, writer, f"{folder}/progress", every_seconds)
+
+    def add(totals: SnapshotTable, batch: DataFrame) -> None:
+        totals.commit(_add_sales(totals.read(), batch, catalog))
+
+    progress = f"{folder}/progress"
+    run_streams(spark, {progress: into_snapshots(sales, table, progress, add)}, every_seconds)
     return table.read()
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.plans.changes.current_orders import CurrentOrders
+from tillworks.plans.changes.current_orders import DELTAS_PER_COMPACTION, CurrentOrders
 from tillworks.scratch import scratch_folder
+from tillworks.sources.filesystem import literal_pattern
 from tillworks.sources.formats import PARQUET
-from tillworks.sources.partitions import from_folder_names, to_folder_names
+from tillworks.sources.partitions import from_folder_names, stand_ins, to_folder_names
 from tillworks.sources.snapshots import SnapshotTable
 from tillworks.sources.tables import read_table, stream_table
 from tillworks.streaming.deduplicate import first_deliveries
-from tillworks.streaming.runner import into_snapshots, run_stream
+from tillworks.streaming.runner import into_files, into_snapshots, run_streams
 
 _DAILY_COUNTS = "change_day date, order_status string, update_count bigint, late_count bigint"
 
@@ -22,15 +23,27 @@ def stream_update_archive(
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Append each arriving change exactly once to a Parquet archive that is split by status."""
+    """Append each arriving change exactly once to a Parquet archive that is split by status.
+
+    A second stream over the status column alone lists, in `status_stand_ins`, the statuses that no
+    folder can be named after.
+    """
     folder = output_dir or scratch_folder(spark, "update-archive")
-    updates = first_deliveries(stream_table(spark, data_dir, "order_updates", files_per_batch), "update_id")
+    # Spark would read such a path as a pattern, and then also take the files of batches that never finished.
+    if literal_pattern(folder) != folder:
+        raise ValueError(f"the path of an archive cannot hold the characters of a glob pattern: {folder}")
+    deliveries = stream_table(spark, data_dir, "order_updates", files_per_batch)
+    updates = first_deliveries(deliveries, "update_id")
 
     archived = to_folder_names(updates, "order_status")
-    writer = archived.writeStream.format("parquet").partitionBy("order_status")
-    run_stream(spark, writer.option("path", f"{folder}/table"), f"{folder}/progress", every_seconds)
-    archive = PARQUET.read(spark, f"{folder}/table", archived.schema)
-    return from_folder_names(archive, "order_status").select(updates.columns)
+    table, progress = f"{folder}/table", f"{folder}/progress"
+    unfit, unfit_progress = f"{folder}/status_stand_ins", f"{folder}/status_stand_ins_progress"
+    writers = {
+        progress: into_files(archived, table, progress).partitionBy("order_status"),
+        unfit_progress: into_files(stand_ins(deliveries, "order_status"), unfit, unfit_progress),
+    }
+    run_streams(spark, writers, every_seconds)
+    return from_folder_names(PARQUET.read(spark, table, archived.schema), "order_status", unfit).select(updates.columns)
 
 
 def stream_daily_status_counts(
@@ -54,8 +67,8 @@ def stream_daily_status_counts(
         .agg(F.count("*").alias("update_count"), F.count_if("late").alias("late_count"))
     )
 
-    table = SnapshotTable(spark, f"{folder}/table", _DAILY_COUNTS)
-    run_stream(spark, into_snapshots(counts, table).outputMode("complete"), f"{folder}/progress", every_seconds)
+    table, progress = SnapshotTable(spark, f"{folder}/table", _DAILY_COUNTS), f"{folder}/progress"
+    run_streams(spark, {progress: into_snapshots(counts, table, progress).outputMode("complete")}, every_seconds)
     return table.read()
 
 
@@ -65,16 +78,21 @@ def stream_current_orders(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    compact_at: int = DELTAS_PER_COMPACTION,
 ) -> DataFrame:
     """Keep the table of current orders up to date, reading only the changes that are new since the last run.
 
-    A merge gives the same table when it is repeated, so the stream needs no state of its own.
+    Each batch is stored as a delta; once `compact_at` have piled up, they are folded into the table.
     """
     folder = output_dir or scratch_folder(spark, "streamed-orders")
     updates = stream_table(spark, data_dir, "order_updates", files_per_batch).drop("received_at", "details")
 
-    orders = CurrentOrders(spark, f"{folder}/table")
+    def merge(table: SnapshotTable, batch: DataFrame) -> None:
+        CurrentOrders(table).merge(batch)
+        CurrentOrders(table).compact(compact_at)
+
+    orders, progress = CurrentOrders.at(spark, f"{folder}/table"), f"{folder}/progress"
+    writer = into_snapshots(updates, orders.table, progress, merge)
     orders.start_from(read_table(spark, data_dir, "retail_orders"))
-    writer = updates.writeStream.foreachBatch(lambda batch, _: orders.merge(batch))
-    run_stream(spark, writer, f"{folder}/progress", every_seconds)
+    run_streams(spark, {progress: writer}, every_seconds)
     return orders.read()

@@ -1,11 +1,14 @@
 """Running a stream, and keeping a table in step with it."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.session import session_settings
+from tillworks.sources.filesystem import highest_number, path_exists, read_text
 from tillworks.sources.snapshots import SnapshotTable
 
 # State that grows with the input, such as the ids seen so far, must not live on the JVM heap.
@@ -17,35 +20,74 @@ _STATE_ON_DISK = {
 }
 
 
-def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, progress_dir: str, every_seconds: int | None = None
-) -> None:
-    """Process all input that has arrived since the progress recorded in `progress_dir`.
+class OutOfStep(RuntimeError):
+    """A table does not hold the batches that a stream's progress says it does, so rows would be lost or doubled."""
 
-    With `every_seconds`, go on looking for new input at that interval until the stream is stopped.
+
+def run_streams(spark: SparkSession, writers: Mapping[str, DataStreamWriter], every_seconds: int | None = None) -> None:
+    """For each progress folder in turn, have its writer process all input that has arrived since.
+
+    With `every_seconds`, all go on looking for new input at that interval until one is stopped.
     """
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    with session_settings(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        for progress_dir, writer in writers.items():
+            with session_settings(spark, _STATE_ON_DISK):
+                queries.append(writer.option("checkpointLocation", progress_dir).trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+            if not every_seconds:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
 
 
 def into_snapshots(
-    stream: DataFrame, table: SnapshotTable, content: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    stream: DataFrame,
+    table: SnapshotTable,
+    progress_dir: str,
+    apply: Callable[[SnapshotTable, DataFrame], None] = SnapshotTable.commit,
 ) -> DataStreamWriter:
-    """A writer that stores `content(batch)` as the version of `table` that has the batch's number.
+    """A writer that has `apply` commit each batch to `table`, which records the stream's id and the batch.
 
-    A batch that is delivered again after a crash finds its version there and changes nothing.
+    A batch that is delivered again after a crash finds itself there and changes nothing. A table
+    that another stream wrote, or that lacks an earlier batch, is refused.
     """
+    spark, version = table.spark, table.current()
+    if version.stream_id not in (None, _stream_id(spark, progress_dir)):
+        raise OutOfStep(f"{table.path} was not written by the stream whose progress is in {progress_dir}")
+    require_in_step(spark, table.path, version.batch, progress_dir)
 
     def commit(batch: DataFrame, number: int) -> None:
-        if table.version() < number:
-            table.commit(content(batch), number)
-        else:
+        done = table.current().batch
+        if done == number - 1:
+            apply(table.for_batch(_stream_id(spark, progress_dir), number), batch)
+        elif done == number:
             # Stateful steps save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise OutOfStep(f"{table.path} ends with batch {done} and cannot take batch {number}")
 
     return stream.writeStream.foreachBatch(commit)
+
+
+def into_files(stream: DataFrame, folder: str, progress_dir: str) -> DataStreamWriter:
+    """A writer that appends to a Parquet folder, which must hold just the batches that the progress has."""
+    spark = stream.sparkSession
+    require_in_step(spark, folder, highest_number(spark, f"{folder}/_spark_metadata"), progress_dir)
+    return stream.writeStream.format("parquet").option("path", folder)
+
+
+def require_in_step(spark: SparkSession, table: str, last_batch: int, progress_dir: str) -> None:
+    """Fail unless the table ends with the last batch that the stream finished, or with one that it began."""
+    finished, begun = (highest_number(spark, f"{progress_dir}/{log}") for log in ("commits", "offsets"))
+    if not finished <= last_batch <= begun:
+        raise OutOfStep(
+            f"{table} holds {last_batch + 1} batches, but {progress_dir} records {finished + 1}; "
+            "restore the two together, or start again in a new folder"
+        )
+
+
+def _stream_id(spark: SparkSession, progress_dir: str) -> str | None:
+    path = f"{progress_dir}/metadata"
+    return json.loads(read_text(spark, path))["id"] if path_exists(spark, path) else None
