@@ -14,11 +14,12 @@ from tillworks.jobs import Job, all_jobs
 from tillworks.plans.exports.extraction import extract_orders
 from tillworks.plans.ingest.shop_import import import_shop_folders
 from tillworks.plans.ingest.text_report import report_text_folders
+from tillworks.plans.sales.fact_table import reload_sales_months
 from tillworks.session import build_session
 from tillworks.sources.formats import AVRO, CSV, JSON_LINES, ORC, PARQUET
 from tillworks.sql import sql
 
-_OTHER_COMMANDS = (sql, import_shop_folders, extract_orders, report_text_folders)
+_OTHER_COMMANDS = (sql, import_shop_folders, extract_orders, report_text_folders, reload_sales_months)
 _FORMATS = {"parquet": PARQUET, "orc": ORC, "avro": AVRO, "json": JSON_LINES, "csv": CSV.using(header=True)}
 
 # Options that many jobs share. The others are explained in the description of their job.
@@ -33,11 +34,11 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each parameter of its function."""
-    parser = argparse.ArgumentParser(prog="tillworks", description="Retail analytics jobs for Apache Spark.")
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """One subcommand per job, the retail ones by default, with an option for each parameter of its function."""
+    parser = argparse.ArgumentParser(prog="tillworks", description="Analytics jobs for Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*_OTHER_COMMANDS, *all_jobs().values()):
+    for job in jobs or (*_OTHER_COMMANDS, *all_jobs().values()):
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         for parameter in _parameters(job):
@@ -61,9 +62,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> None:
     """Parse the command line and run it in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     with build_session(f"tillworks {arguments.job.__name__}") as spark:

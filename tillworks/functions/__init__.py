@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs. All but `udfs.title_case` run inside the JVM."""
+"""Column expressions shared by the jobs. Only `udfs.title_case` and oversized JSON texts leave the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

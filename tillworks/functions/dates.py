@@ -1,9 +1,10 @@
 """Dates and times from untrusted text. Nothing here depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName, as_column
+from tillworks.session import session_settings
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -47,6 +48,20 @@ def epoch_seconds(utc_time: ColumnOrName) -> Column:
     return days * 86400 + F.hour(utc_time) * 3600 + F.minute(utc_time) * 60 + F.second(utc_time)
 
 
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """Seconds since 1970 as a zoneless UTC time."""
+    return utc_clock(F.timestamp_seconds(seconds))
+
+
+def with_epoch_text(rows: DataFrame, name: str, seconds: ColumnOrName, zone: str, layout: str) -> DataFrame:
+    """Add `name`: what clocks in `zone` show at so many seconds since 1970, in a layout such as 'HH:mm z'.
+
+    Spark formats times only in the session's zone, but fixes that zone when a column joins a frame.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.session.timeZone": zone}):
+        return rows.withColumn(name, F.from_unixtime(seconds, layout))
+
+
 def second_text(time: ColumnOrName) -> Column:
     """A zoneless time as yyyy-MM-dd HH:mm:ss.
 

@@ -4,12 +4,23 @@
 and accepts text after the closing brace. These functions do neither.
 """
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions import ColumnOrName
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = re.compile(
+    r'(?P<string>"[^"\\]*(?:\\.[^"\\]*)*")(?P<colon>[ \t\r\n]*:)?'
+    r"|(?P<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|.",
+    re.DOTALL,
+)
+_SHORTEST_REFUSED = 1000
+_DEEPEST_KEPT = 100
 
 # The JSON type behind each variant type. Integers beyond 64 bits are decimals: see `shorten_numbers`.
 _JSON_TYPES = {
@@ -30,13 +41,51 @@ def parse_object(text: ColumnOrName, shape: str = "map<string,variant>") -> Colu
     `shape` is a map or a struct type with variants at its leaves, for the `as_` functions to read.
     A member that is absent or does not have its part of the shape is null.
     """
-    # The parser stops after the first value. So the text is parsed as the first element of a list
-    # whose second element is its own hash: that is found in its place only if nothing came between.
-    seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    starts_as_object = F.regexp_like(text, F.lit(r"\A\s*\{"))
-    return F.when(starts_as_object, F.try_variant_get(F.get(sealed, 0), "$[0]", shape))
+    return _parse(within_parser_limits(text), shape)
+
+
+def within_parser_limits(text: ColumnOrName) -> Column:
+    """The text itself or, for a JSON object that is too much for Spark's parser, one with the same fields.
+
+    The parser refuses numbers of over 1,000 digits, 1,000 levels of nesting, keys of over 50,000
+    characters and strings of over 20 million. Such a number becomes the nearest double, lists and
+    objects below 100 levels are checked and emptied, and such a key or string is cut to fit.
+    Only texts that the parser has refused and that are long enough for any of this reach Python.
+    """
+
+    # Nested functions are shipped by value, so executors need not have this package installed.
+    def refuse(word: str) -> None:
+        raise ValueError(word)
+
+    def reduced(source: str) -> str | None:
+        levels = [[]]
+        try:
+            for match in _TOKEN.finditer(source):
+                token = match[0]
+                if match["number"] and len(token) >= _SHORTEST_REFUSED:
+                    token = f" {float(token)!r} ".replace("inf", "1e999")
+                elif match["string"] and len(token) > (longest := 50_000 if match["colon"] else 20_000_000):
+                    token = json.dumps(json.loads(match["string"])[: longest // 2]) + (match["colon"] or "")
+                elif token == '"':
+                    return None
+                elif token in ("[", "{"):
+                    levels.append([])
+                elif token in ("]", "}"):
+                    token = "".join(levels.pop()) + token
+                    if len(levels) > _DEEPEST_KEPT:
+                        token = json.dumps(type(json.loads(token, parse_constant=refuse))())
+                levels[-1].append(token)
+        except (ValueError, IndexError):
+            return None
+        return "".join(levels[0]) if len(levels) == 1 else None
+
+    def reduce_all(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        return pa.array([source and reduced(source) for source in texts.to_pylist()], texts.type)
+
+    refused = (F.octet_length(text) >= _SHORTEST_REFUSED) & _parse(text, "variant").isNull()
+    return F.coalesce(F.arrow_udf(reduce_all, "string")(F.when(refused, F.make_valid_utf8(text))), text)
 
 
 def shorten_numbers(text: ColumnOrName) -> Column:
@@ -58,6 +107,11 @@ def as_string(value: ColumnOrName) -> Column:
     return _cast_if(F.schema_of_variant(value) == "STRING", value, "string")
 
 
+def as_boolean(value: ColumnOrName) -> Column:
+    """A JSON true or false; null for any other value, also for these words in quotes."""
+    return _cast_if(F.schema_of_variant(value) == "BOOLEAN", value, "boolean")
+
+
 def as_integer(value: ColumnOrName) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
     return _cast_if(F.schema_of_variant(value) == "BIGINT", value, "bigint")
@@ -68,5 +122,16 @@ def as_number(value: ColumnOrName) -> Column:
     return _cast_if(json_type(value).isin("integer", "fraction"), value, "double")
 
 
+def _parse(text: ColumnOrName, shape: str) -> Column:
+    # The parser stops after the first value. So the text is parsed as the first element of a list
+    # whose second element is its own hash: that is found in its place only if nothing came between.
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    attempt = F.array(F.struct(parsed.alias("pair"), seal.alias("seal")))
+    sealed = F.filter(attempt, lambda own: F.try_variant_get(own["pair"], "$[1]", "bigint") == own["seal"])
+    starts_as_object = F.regexp_like(text, F.lit(r"\A\s*\{"))
+    return F.when(starts_as_object, F.try_variant_get(F.get(sealed, 0)["pair"], "$[0]", shape))
+
+
 def _cast_if(accepted: Column, value: ColumnOrName, target: str) -> Column:
     return F.when(accepted, F.try_variant_get(value, "$", target))

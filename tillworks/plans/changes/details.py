@@ -1,16 +1,27 @@
 """The JSON details of order changes, whose types drift and whose text may be cut off."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_values import as_integer, as_number, as_string, json_type, parse_object, shorten_numbers
+from tillworks.functions.json_values import (
+    as_boolean,
+    as_integer,
+    as_number,
+    as_string,
+    json_type,
+    parse_object,
+    shorten_numbers,
+    within_parser_limits,
+)
 from tillworks.sources.tables import read_table
 
 _DETAILS_SHAPE = """struct<
-    channel: variant, attempt: variant, refund: variant, tags: array<variant>,
+    channel: variant, attempt: variant, refund: variant, gift: variant, tags: array<variant>,
     ship: struct<carrier: variant, boxes: variant>
 >"""
-_SHIPMENT_EXAMPLE = '{"carrier": "name", "boxes": 1}'
+_EXAMPLE = '{"attempt": 1, "gift": true, "refund": 0.5, "ship": {"boxes": 1}}'
 
 
 def update_details_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +53,45 @@ def update_details_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_shipping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes, gifts and boxes per sales channel and carrier, over the changes with readable details.
 
-    The channel is taken as text whatever its JSON type, and a shipment is typed by the schema of
-    an example. Repeated deliveries of a change count once.
+    As in `update_details_fields`, a field of an unexpected JSON type is null. Repeated deliveries
+    of a change count once.
     """
-    updates = read_table(spark, data_dir, "order_updates").where(parse_object("details").isNotNull())
-    fields = updates.select("*", F.json_tuple("details", "channel", "gift").alias("channel", "gift"))
-    shipment = F.from_json(F.get_json_object("details", "$.ship"), F.schema_of_json(_SHIPMENT_EXAMPLE))
-    changes = fields.withColumn("ship", shipment).select("update_id", "channel", "gift", "ship.*").distinct()
-    return changes.groupBy("channel", "carrier").agg(
+    # Filters cannot move below a generator, so the one that follows does not parse each text again.
+    parsed = F.explode(F.array(parse_object("details", _DETAILS_SHAPE))).alias("object")
+    objects = read_table(spark, data_dir, "order_updates").select("update_id", parsed).where("object IS NOT NULL")
+    changes = objects.select(
+        "update_id",
+        as_string("object.channel").alias("channel"),
+        as_string("object.ship.carrier").alias("carrier"),
+        as_boolean("object.gift").alias("gift"),
+        as_integer("object.ship.boxes").alias("boxes"),
+    )
+    return changes.distinct().groupBy("channel", "carrier").agg(
         F.count("*").alias("change_count"),
-        F.count_if(F.col("gift") == "true").alias("gift_count"),
+        F.count_if("gift").alias("gift_count"),
         F.zeroifnull(F.sum("boxes")).alias("box_count"),
     )
+
+
+def update_details_texts(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("attempt", "refund", "gift")
+) -> DataFrame:
+    """Chosen top-level fields of each change as text, whatever their JSON type, to see how they have drifted."""
+    texts = F.json_tuple(within_parser_limits("details"), *keys)
+    return read_table(spark, data_dir, "order_updates").select("update_id", texts).toDF("update_id", *keys)
+
+
+def update_value_counts(spark: SparkSession, data_dir: str, path: str = "$.ship.carrier") -> DataFrame:
+    """How many change records have each value, taken as text, at a JSON path of their details."""
+    value = F.get_json_object(within_parser_limits("details"), path).alias("value")
+    values = read_table(spark, data_dir, "order_updates").select(value)
+    return values.groupBy("value").agg(F.count("*").alias("row_count"))
+
+
+def update_details_by_example(spark: SparkSession, data_dir: str, example: str = _EXAMPLE) -> DataFrame:
+    """Each change's details as columns that are named and typed after an example, to try out new fields.
+
+    This is Spark's lenient reading: a value that does not fit is null, but any value fits a string.
+    """
+    fields = F.from_json(within_parser_limits("details"), F.schema_of_json(example)).alias("fields")
+    return read_table(spark, data_dir, "order_updates").select("update_id", fields).select("update_id", "fields.*")

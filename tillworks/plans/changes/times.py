@@ -1,9 +1,16 @@
 """When orders changed. Change times are zoneless and meant as UTC; the session's zone plays no part."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import epoch_seconds, exact_time, second_text, wall_time
+from tillworks.functions.dates import (
+    epoch_seconds,
+    exact_time,
+    from_epoch_seconds,
+    second_text,
+    wall_time,
+    with_epoch_text,
+)
 from tillworks.operators.windows import SplitWindow
 from tillworks.sources.tables import read_table
 
@@ -42,3 +49,33 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("previous.order_status").alias("from_status"), F.col("order_status").alias("to_status"))
         .agg(F.count("*").alias("transition_count"), (F.avg(waited) / 3600).alias("avg_hours"))
     )
+
+
+def hourly_update_backlog(
+    spark: SparkSession, data_dir: str, zone: str = "America/New_York", layout: str = "yyyy-MM-dd HH:mm:ss"
+) -> DataFrame:
+    """For each hour in which a change is made or arrives: how many are, and how many are still under way.
+
+    A change cannot arrive before it is made. Repeated deliveries count once, and changes without a
+    time are left out. `local_text` shows the start of the hour in `zone` and `layout`.
+    """
+    made, arrived = (
+        F.floor(epoch_seconds(time) / 3600) * 3600 for time in ("changed_at", F.greatest("changed_at", "received_at"))
+    )
+    updates = read_table(spark, data_dir, "order_updates").where(F.col("changed_at").isNotNull())
+    changes = updates.select("update_id", made.alias("made"), arrived.alias("arrived")).distinct()
+    events = changes.select(F.posexplode(F.array("made", "arrived")).alias("is_arrival", "hour_epoch"))
+    hours = events.groupBy("hour_epoch").agg(
+        F.count_if(F.col("is_arrival") == 0).alias("made_count"), F.sum("is_arrival").alias("arrived_count")
+    )
+
+    # The calendar bounds the number of hours, so one task can add them up.
+    backlog = F.sum(F.col("made_count") - F.col("arrived_count")).over(Window.orderBy("hour_epoch"))
+    return with_epoch_text(hours, "local_text", "hour_epoch", zone, layout).select(
+        "hour_epoch",
+        from_epoch_seconds("hour_epoch").alias("hour_start"),
+        "local_text",
+        "made_count",
+        "arrived_count",
+        backlog.alias("backlog"),
+    )

@@ -1,6 +1,6 @@
 """What customers have ordered, and when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import leading_day, month_piece
@@ -33,14 +33,14 @@ def july_august_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every month with customers: how many it kept from the month before, gained and lost.
+    """For every month from the first to the last: the customers kept from the month before, gained and lost.
 
     Each order is entered under its own month and under the next, so no month is joined to another.
     """
     orders = read_table(spark, data_dir, "retail_orders")
     visits = orders.select("customer_id", F.trunc(leading_day("order_date"), "month").alias("month")).dropna()
     ago, now, before = F.col("months_ago"), F.col("now"), F.col("before")
-    return (
+    months = (
         visits.withColumn("months_ago", F.explode(F.lit([0, 1])))
         .groupBy("customer_id", F.add_months("month", ago).alias("order_month"))
         .agg(F.bool_or(ago == 0).alias("now"), F.bool_or(ago == 1).alias("before"))
@@ -51,9 +51,16 @@ def monthly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(now & ~before).alias("gained"),
             F.count_if(before & ~now).alias("lost"),
         )
-        .where(F.col("customer_count") > 0)
     )
 
+    # Each month is followed by the quiet ones up to the next. The one after the last order has no next, and goes.
+    month = F.col("order_month")
+    before_next = F.add_months(F.lead(month).over(Window.orderBy(month)), -1)
+    spans = months.withColumn("span", F.sequence(month, before_next, F.expr("INTERVAL 1 MONTH")))
+    filled = spans.select(*months.columns[1:], F.posexplode("span").alias("quiet", "order_month"))
+    figures = (F.when(F.col("quiet") == 0, F.col(name)).otherwise(0).alias(name) for name in months.columns[1:])
+    return filled.select("order_month", *figures)
+
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's number of orders and of products, revenue, and first and last dated order."""

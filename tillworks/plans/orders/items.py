@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import to_money
 from tillworks.operators.cogroup import cogroup, cogroup_pages
 from tillworks.operators.joins import balanced_join, lookup_join
-from tillworks.sources.tables import ORDER_COLUMNS, read_table, storage_address
+from tillworks.sources.tables import ORDER_COLUMNS, in_order_range, read_table, storage_address
 
 
 def items_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -17,10 +17,13 @@ def items_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup_join(items, orders, "order_id", "inner").dropDuplicates(["order_id", "item_id"])
 
 
-def order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_item_join(
+    spark: SparkSession, data_dir: str, lowest_order: int | None = None, highest_order: int | None = None
+) -> DataFrame:
     """Put the ordering customer beside every item of a known order."""
     orders = read_table(spark, data_dir, "retail_orders").select("order_id", "customer_id")
     items = read_table(spark, data_dir, "order_items").select("order_id", "item_id", "subtotal")
+    items, orders = (in_order_range(rows, lowest_order, highest_order) for rows in (items, orders))
     return balanced_join(items, orders, "order_id").select("order_id", "customer_id", "item_id", "subtotal")
 
 

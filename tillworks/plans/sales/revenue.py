@@ -1,4 +1,4 @@
-"""Revenue per product and per order, exact to the cent. Repeated item rows count each time."""
+"""Revenue per product and per order, exact to the cent. Repeated item rows count unless a job says otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import money_sum, money_total
 from tillworks.operators.joins import hinted_join
 from tillworks.operators.top_k import top_rows
+from tillworks.operators.windows import SplitWindow
+from tillworks.scratch import stored
 from tillworks.sources.catalog import publish_view
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import in_order_range, read_table
 
 _REVENUE_BY_STATUS = """
     SELECT /*+ MERGE(totals) */
@@ -34,18 +36,23 @@ def best_selling_products(spark: SparkSession, data_dir: str, count: int = 5) ->
     return top_rows(sold, [F.desc_nulls_last("revenue"), "product_id"], count)
 
 
-def order_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_revenue_totals(
+    spark: SparkSession, data_dir: str, lowest_order: int | None = None, highest_order: int | None = None
+) -> DataFrame:
     """The revenue and the number of item records of each order."""
-    items = read_table(spark, data_dir, "order_items")
+    items = in_order_range(read_table(spark, data_dir, "order_items"), lowest_order, highest_order)
     return items.groupBy("order_id").agg(
         money_total("subtotal").alias("revenue"), F.count("*").alias("item_count")
     )
 
 
-def order_top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_top_item(
+    spark: SparkSession, data_dir: str, lowest_order: int | None = None, highest_order: int | None = None
+) -> DataFrame:
     """The largest subtotal of each order and its item; 0 and no item for an order of returns only."""
     sale = F.when(F.col("subtotal") >= 0, F.struct("subtotal", "item_id"))
-    tops = read_table(spark, data_dir, "order_items").groupBy("order_id").agg(F.max(sale).alias("top"))
+    items = in_order_range(read_table(spark, data_dir, "order_items"), lowest_order, highest_order)
+    tops = items.groupBy("order_id").agg(F.max(sale).alias("top"))
     return tops.select(
         "order_id",
         F.coalesce("top.subtotal", F.lit(0).cast("float")).alias("max_subtotal"),
@@ -53,15 +60,28 @@ def order_top_item(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_range_figures(
+    spark: SparkSession, data_dir: str, lowest_order: int | None = None, highest_order: int | None = None
+) -> DataFrame:
+    """The units sold and the largest subtotal of each order in a range of ids, and of the range up to it."""
+    items = in_order_range(read_table(spark, data_dir, "order_items"), lowest_order, highest_order)
+    figures = F.zeroifnull(F.sum("quantity")).alias("units_sold"), F.max("subtotal").alias("max_subtotal")
+    orders = stored(items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*figures), "order-figures")
+    window = SplitWindow(orders, [], ["order_id"])
+    return window.running(orders, range_units=("sum", "units_sold"), range_max_subtotal=("max", "max_subtotal"))
+
+
 def revenue_by_status(spark: SparkSession, data_dir: str, large_order: int = 500) -> DataFrame:
     """Orders, large orders and revenue in each status, as parameterised SQL text over published views.
 
-    The totals per order stay available to every session as `global_temp.order_revenue_totals`.
+    Repeated orders and repeated items both count once. The totals per order stay available to
+    every session as `global_temp.order_revenue`.
     """
-    totals = order_revenue_totals(spark, data_dir)
+    items = read_table(spark, data_dir, "order_items").select("order_id", "item_id", "subtotal").distinct()
+    totals = items.groupBy("order_id").agg(money_total("subtotal").alias("revenue"))
     arguments = {
         "orders": publish_view(read_table(spark, data_dir, "retail_orders"), "exported_orders"),
-        "totals": publish_view(totals, "order_revenue_totals", all_sessions=True),
+        "totals": publish_view(totals, "order_revenue", all_sessions=True),
         "large_order": large_order,
     }
     return spark.sql(_REVENUE_BY_STATUS, arguments)

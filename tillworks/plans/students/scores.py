@@ -17,9 +17,14 @@ TESTS = ("test1", "test2", "test3")
 HIGHEST_MARK = 100
 
 
-def score_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per student with a column for each class that holds their mean first mark."""
-    table = first_mark_table(read_table(spark, data_dir, "test_scores"), CLASSES)
+def score_pivot(spark: SparkSession, data_dir: str, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """One row per student with a column for each class that holds their mean first mark.
+
+    The columns are named in lower case; `gradebook_export` also takes classes that differ only in case.
+    """
+    if len({name.lower() for name in classes}) < len(classes):
+        raise ValueError(f"the classes must differ in more than case: {list(classes)}")
+    table = first_mark_table(read_table(spark, data_dir, "test_scores"), classes)
     return table.toDF(*(name.lower() for name in table.columns))
 
 

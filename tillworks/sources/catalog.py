@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.scratch import cached
 from tillworks.session import session_settings
 from tillworks.sources.filesystem import require_new
 from tillworks.sources.tables import SCHEMAS, has_table, read_table
 
-_REPLACE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
+_STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
 def publish_view(rows: DataFrame, name: str, all_sessions: bool = False) -> str:
@@ -48,5 +50,17 @@ def insert_rows(rows: DataFrame, name: str, overwrite: bool = False) -> None:
     Spark inserts by position and keeps partition columns last, so the columns are lined up by name.
     """
     spark = rows.sparkSession
-    with session_settings(spark, _REPLACE_ALL_PARTITIONS):
+    with session_settings(spark, _STATIC_OVERWRITE):
         rows.select(spark.table(name).columns).write.insertInto(name, overwrite)
+
+
+def replace_partitions(rows: DataFrame, name: str, column: str, values: Sequence[str]) -> None:
+    """Replace the partitions of an existing table for the given values of `column`, and touch no others.
+
+    Unlike Spark's dynamic overwrite, this also empties a partition for which `rows` have nothing.
+    """
+    spark = rows.sparkSession
+    statement = f"INSERT OVERWRITE TABLE IDENTIFIER({{name}}) PARTITION (`{column}` = {{value}}) SELECT * FROM {{rows}}"
+    with session_settings(spark, _STATIC_OVERWRITE), cached(rows.select(spark.table(name).columns)) as lined_up:
+        for value in dict.fromkeys(values):
+            spark.sql(statement, name=name, value=value, rows=lined_up.where(F.col(column) == value).drop(column))
