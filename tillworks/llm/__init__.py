@@ -4,3 +4,10 @@ They take DataFrames with the columns that their docstrings name, `doc_id` and `
 Other columns are ignored or carried along, whatever they are called. Nothing else in the library
 depends on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks then carry the code that they run, so executors need this package's dependencies but not the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

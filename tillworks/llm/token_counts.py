@@ -7,9 +7,9 @@ lattice and no way back are kept.
 
 import math
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from heapq import merge
 from operator import itemgetter
 from pathlib import Path
@@ -73,7 +73,7 @@ def token_count(vocabulary: UnigramVocabulary, text: ColumnOrName = "text") -> C
 
 
 class ViterbiCounter:
-    """Counts tokens in one process. The automaton and the word cache are built where they are first used."""
+    """Counts tokens in one process. Only the vocabulary travels; each task builds its automaton and word cache."""
 
     def __init__(self, vocabulary: UnigramVocabulary):
         self._vocabulary = vocabulary
@@ -82,6 +82,15 @@ class ViterbiCounter:
         # If no piece reaches over the start of a word, every path passes there and words can be counted apart.
         crosses_words = any(_SPACE in piece.lstrip(_SPACE) for piece in vocabulary.scores)
         self._by_words = _SPACE in self._alphabet and not crosses_words
+        self._normalize = SentencePieceProcessor(model_proto=vocabulary.model).normalize
+        self._remembered_count = lru_cache(_CACHED_WORDS)(self.count)
+        self._automaton = ahocorasick.Automaton()
+        for piece, score in vocabulary.scores.items():
+            self._automaton.add_word(piece, (len(piece), score, 1))
+        self._automaton.make_automaton()
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._vocabulary,)
 
     def count_texts(self, texts: list[str]) -> pa.Array:
         """The token count of each text."""
@@ -115,19 +124,3 @@ class ViterbiCounter:
                 opens_run = place == 0 or normalized[place - 1] in self._alphabet
                 tokens = len(character.encode()) if self._vocabulary.byte_fallback else int(opens_run)
                 yield place, (1, self._unknown_score, tokens)
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for piece, score in self._vocabulary.scores.items():
-            automaton.add_word(piece, (len(piece), score, 1))
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _normalize(self) -> Callable[[str], str]:
-        return SentencePieceProcessor(model_proto=self._vocabulary.model).normalize
-
-    @cached_property
-    def _remembered_count(self) -> Callable[[str], int]:
-        return lru_cache(_CACHED_WORDS)(self.count)
