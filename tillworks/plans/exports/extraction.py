@@ -8,6 +8,7 @@ from tillworks.operators.layout import compacted
 from tillworks.operators.multisets import append
 from tillworks.scratch import cached
 from tillworks.sources.csv_folders import read_checked_csv
+from tillworks.sources.filesystem import path_exists
 from tillworks.sources.formats import CSV, PARQUET, TEXT
 from tillworks.sources.partitions import from_folder_names, has_stand_ins, stand_ins, to_folder_names
 from tillworks.sources.tables import SCHEMAS
@@ -31,8 +32,11 @@ def extract_orders(spark: SparkSession, input_dir: str, output_dir: str, line_br
     orders = read_checked_csv(spark, input_dir, SCHEMAS["retail_orders"], line_break)
     folder = f"{output_dir}/orders_parquet"
     PARQUET.write(to_folder_names(orders, "order_status"), folder, "overwrite", partition_by=["order_status"])
+    listing = f"{output_dir}/status_stand_ins"
     if has_stand_ins(spark, folder):
-        PARQUET.write(stand_ins(orders, "order_status").distinct(), f"{output_dir}/status_stand_ins", "overwrite")
+        PARQUET.write(stand_ins(orders, "order_status").distinct(), listing, "overwrite")
+    elif path_exists(spark, listing):
+        PARQUET.write(stand_ins(orders, "order_status").limit(0), listing, "overwrite")
 
     # Counting the Parquet copy reads next to nothing, where the CSV would be parsed a second time.
     with cached(compacted(_parquet_counts(spark, output_dir), 4)) as counts:
