@@ -68,20 +68,27 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", keys_like: DataFrame | KeySample | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_like: DataFrame | KeySample | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows`, in which `key` may be hot, to a `lookup` that has few rows for each key.
 
     The planner's estimate of `rows` is never trusted, so they may come out of an `explode`. Where
     they are costly to compute, `keys_like` names a cheaper frame in which to look for hot keys,
     such as the table that they derive from, or a `KeySample` that several joins share.
+    Without `may_broadcast`, small tables take the same plan as large ones.
     """
     if how not in _PAIRING_JOINS + _FILTERING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS + _FILTERING_JOINS}, not {how!r}")
     # A join that keeps unmatched lookup rows may copy one only if `rows` really have its key.
     watched = rows if keys_like is None or how in ("right", "full") else keys_like
     shared_folder(rows.sparkSession)
-    return _join(rows, lookup, key, how, watched if isinstance(watched, KeySample) else KeySample(key, watched))
+    sample = watched if isinstance(watched, KeySample) else KeySample(key, watched)
+    return _join(rows, lookup, key, how, sample, may_broadcast)
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,17 +133,19 @@ def _fits_memory(rows: DataFrame, pieces: int) -> bool:
     return int(str(size)) <= pieces * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _join(left: DataFrame, right: DataFrame, key: str, how: str, sample: KeySample) -> DataFrame:
-    if how not in ("right", "full") and fits_broadcast(right):
+def _join(
+    left: DataFrame, right: DataFrame, key: str, how: str, sample: KeySample, may_broadcast: bool = True
+) -> DataFrame:
+    if may_broadcast and how not in ("right", "full") and fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
 
     hot = sample.hot_keys
     if hot is None:
-        return _shuffle_join(left, right, [key], how)
+        return _shuffle_join(left, right, [key], how, may_broadcast)
 
     salts = ["_left_salt", "_right_salt"]
     left, right = _salted(left, key, hot, "left", "right"), _salted(right, key, hot, "right", "left")
-    joined = _shuffle_join(left, right, [key, *salts], how)
+    joined = _shuffle_join(left, right, [key, *salts], how, may_broadcast)
     if how in _PAIRING_JOINS:
         # A row is copied only if its key was seen on the other side, so it is sure to have a partner.
         # A copy whose salt met none must not pass for an unmatched row of an outer join.
@@ -145,9 +154,9 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str, sample: KeySamp
     return joined.drop(*salts, "_left_copied", "_right_copied")
 
 
-def _shuffle_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _shuffle_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, may_broadcast: bool) -> DataFrame:
     """A join in which Spark may broadcast `left` only once it has measured it, not on an estimate."""
-    return left.join(right.hint("merge") if fits_broadcast(left) else right, keys, how)
+    return left.join(right.hint("merge") if fits_broadcast(left) or not may_broadcast else right, keys, how)
 
 
 def _hot_keys(watched: dict[str, DataFrame], key: str) -> DataFrame:
