@@ -67,7 +67,7 @@ def is_contaminated(percent: int = 5) -> Column:
 def drop_contaminated(docs: DataFrame, contamination: DataFrame, percent: int = 5) -> DataFrame:
     """The rows of `docs`, unchanged, that their `find_contamination` does not show to be contaminated."""
     contaminated = contamination.where(is_contaminated(percent)).select("key").distinct()
-    return with_findings(docs, stored(contaminated, "contaminated"), "left_anti").select("row.*")
+    return with_findings(docs, stored(contaminated, "contaminated"), "left_anti", rare=True).select("row.*")
 
 
 def cut_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
@@ -82,7 +82,8 @@ def cut_contaminated_spans(docs: DataFrame, contamination: DataFrame) -> DataFra
     kept = let(F.regexp_extract_all(text, F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0), between_spans)
     cut = F.concat(F.regexp_extract(text, f"^[{SEPARATORS}]*", 0), F.array_join(kept, ""))
     row = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(cut))
-    return with_findings(docs, stored(findings, "contaminated-spans")).select(row.alias("row")).select("row.*")
+    joined = with_findings(docs, stored(findings, "contaminated-spans"), rare=True)
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -14,10 +14,11 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored `findings`, one row per `key`, to the documents.
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left", rare: bool = False) -> DataFrame:
+    """Join stored `findings`, one row per `key`, to the documents, each packed into the struct `row`.
 
-    Each document is packed into the struct `row`, so that none of its columns can clash. The texts
-    stay where they are if the findings pass the broadcast size check, and are shuffled once if not.
+    Findings about a steady share of the documents grow with the corpus and are never broadcast, so
+    the texts are shuffled once. `rare` findings spare them that while they pass the size check.
     """
-    return lookup_join(docs.select(document_key().alias("key"), F.struct("*").alias("row")), findings, "key", how)
+    packed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return lookup_join(packed, findings, "key", how, may_broadcast=rare)
