@@ -1,10 +1,13 @@
 """The damaged files here are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 from tillworks.session import session_settings
 from tillworks.sources.csv_folders import BrokenQuoting, read_checked_csv
+from tillworks.sources.formats import CSV
 
 SCHEMA = "id int, text string"
 
@@ -30,3 +33,9 @@ def test_stray_quotes_are_refused_wherever_they_stand(spark, tmp_path, damage):
     (tmp_path / "orders.csv").write_text("".join(f"{damage.get(n, f'{n},fine')}\n" for n in range(1000)))
     with pytest.raises(BrokenQuoting, match="orders.csv"):
         read_checked_csv(spark, str(tmp_path), SCHEMA)
+
+
+def test_any_text_without_a_line_feed_survives_a_split_read(spark, tmp_path):
+    rows = list(enumerate("".join(letters) for size in (1, 2, 3) for letters in product('", \\\r\t#\0é', repeat=size)))
+    CSV.write(frame(spark, rows, SCHEMA), str(tmp_path / "out"))
+    assert_same_rows(read_checked_csv(spark, str(tmp_path / "out"), SCHEMA, "\n").collect(), rows)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.scratch import cached
+from tillworks.scratch import stored
 from tillworks.session import session_settings
 from tillworks.sources.filesystem import require_new
 from tillworks.sources.tables import SCHEMAS, has_table, read_table
@@ -61,6 +61,8 @@ def replace_partitions(rows: DataFrame, name: str, column: str, values: Sequence
     """
     spark = rows.sparkSession
     statement = f"INSERT OVERWRITE TABLE IDENTIFIER({{name}}) PARTITION (`{column}` = {{value}}) SELECT * FROM {{rows}}"
-    with session_settings(spark, _STATIC_OVERWRITE), cached(rows.select(spark.table(name).columns)) as lined_up:
+    # Stored first, the rows are computed once, and a failure to compute them empties no partition.
+    lined_up = stored(rows.select(spark.table(name).columns), "new-partitions")
+    with session_settings(spark, _STATIC_OVERWRITE):
         for value in dict.fromkeys(values):
             spark.sql(statement, name=name, value=value, rows=lined_up.where(F.col(column) == value).drop(column))
