@@ -75,7 +75,8 @@ def test_components_of_a_chain_a_hub_and_random_links(spark, cluster_plans):
     ]
     expected = smallest_reachable(links)
     assert dict(zip(*star_forest(*np.array(links).T))) == expected
-    assert_same_rows(component_roots(frame(spark, [*links, (None, 3)], "a bigint, b bigint")).collect(), expected.items())
+    roots = component_roots(frame(spark, [*links, (None, 3)], "a bigint, b bigint"))
+    assert_same_rows(roots.collect(), expected.items())
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, cluster_plans):

@@ -7,6 +7,7 @@ loses a column, finished rows leave it, and only the two new pairs of each row a
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -173,24 +174,26 @@ class ByteBpe:
             ranks[rows, place] = self._pairs.ranks(token, ids[rows, place + 1])
 
     def _merge_long_piece(self, piece: bytes) -> list[int]:
-        """The same merges in n log n steps. A token is known by its bounds, which point to each other."""
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        waiting = []
-
-        def offer(middle: int) -> None:
-            if middle in start_of and middle in end_of:
-                start, end = start_of[middle], end_of[middle]
-                if piece[start:end] in self._ids:
-                    heapq.heappush(waiting, (self._ids[piece[start:end]], start, middle, end))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
+        """The same merges in n log n steps. A token is known by its start, which is linked to its neighbours'."""
+        size, waiting = len(piece), []
+        after, before = array("i", range(1, size + 1)), array("i", range(-1, size))
+        ids, pair_ranks = array("i", self._byte_ids[list(piece)].tobytes()), array("i", [_NONE]) * size
+
+        def offer(start: int) -> None:
+            middle = after[start]
+            pair_ranks[start] = self._ids.get(piece[start : after[middle]], _NONE) if middle < size else _NONE
+            if pair_ranks[start] != _NONE:
+                heapq.heappush(waiting, pair_ranks[start] * size + start)
+
+        for start in range(size):
+            offer(start)
         while waiting:
-            _, start, middle, end = heapq.heappop(waiting)
-            if end_of.get(start) == middle and end_of[middle] == end:
-                del end_of[middle], start_of[middle]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(waiting), size)
+            if pair_ranks[start] == rank:
+                middle = after[start]
+                ids[start], ids[middle], pair_ranks[middle] = rank, _NONE, _NONE
+                after[start], before[after[middle]] = after[middle], start
                 offer(start)
-                offer(end)
-        return [self._ids[piece[start:end]] for start, end in end_of.items()]
+                if start:
+                    offer(before[start])
+        return [token for token in ids if token != _NONE]
