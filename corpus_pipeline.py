@@ -20,10 +20,10 @@ from tillworks.scratch import stored
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on the labelled ones, takes for toxic.
 
-    Null and empty texts count as texts without toxic words. Without labels of both kinds, all stay.
+    Texts without a toxic window stay, null and empty ones too. Without labels of both kinds, all stay.
     """
     model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return docs.where(model.score() < TOXIC_FROM)
+    return docs.where(~model.rejects(TOXIC_FROM))
 
 
 def keep_one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

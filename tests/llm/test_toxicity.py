@@ -58,6 +58,13 @@ def test_whole_texts_count_and_copies_do_not_taint_their_harmless_words(spark):
     assert [score >= 0.3 for score in scores(spark, model, texts)] == [False] * 4 + [True] * 2
 
 
+def test_labels_that_teach_nothing_reject_nothing(spark):
+    docs = documents(spark, TRAINING[:8])
+    model = train_toxicity(docs, labelled(spark, [(n, None, n % 2) for n, _ in TRAINING]))
+    assert min(scores(spark, model, ["any text"])) > 0.3
+    assert docs.where(model.rejects(0.3)).isEmpty()
+
+
 def test_odd_rows_and_labels(spark, cluster_plans):
     labels = LABELS * 2 + [(None, None, 1), (0, None, 1), (1, None, 0), (4, None, None), (5, None, 7), (9999, None, 1)]
     docs = with_clashing_columns(documents(spark, TRAINING + ODD_ROWS)).selectExpr("*", "1 AS toxic", "9 AS fold")

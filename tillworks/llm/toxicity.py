@@ -82,6 +82,11 @@ class ToxicityModel:
             return F.lit(0.0)
         return over_texts(self._scores, "double", text)
 
+    def rejects(self, lowest_score: float, text: ColumnOrName = "text") -> Column:
+        """Whether a text reaches `lowest_score` by its own words, and not just because many labels are toxic."""
+        without_evidence = 0.0 if self.weights is None else float(_logistic(self.weights[0]))
+        return self.score(text) >= max(lowest_score, without_evidence + 1e-9)
+
     def _scores(self, texts: list[str]) -> pa.Array:
         return pa.array(_logistic(_features(self.dictionaries.savings(texts), self.threshold) @ self.weights))
 
