@@ -4,7 +4,7 @@ import random
 
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, read_rows, with_clashing_columns
@@ -45,7 +45,7 @@ def test_job_equals_tiktoken_and_decodes_to_the_text(spark, corpus, sample_dir,
     assert_same_rows(document_token_digests(spark, data_dir).collect(), expected)
 
 
-@settings(database=None, deadline=None)
+@settings(database=None, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.text() | st.text(" \n\t'sdl1é-")))
 def test_any_texts(tokenizer, encode, texts):
     assert tokenizer.encode_texts(texts).to_pylist() == list(map(encode, texts))

@@ -3,7 +3,7 @@ import gzip
 import hashlib
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -79,7 +79,7 @@ def test_damaged_archive_is_an_error(spark, tmp_path, complaint):
         read_archives(spark, str(tmp_path / "damaged.warc.gz")).collect()
 
 
-@settings(database=None, deadline=None)
+@settings(database=None, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted)))
 def test_loser_tree_merges_like_a_sort(runs):
     assert list(loser_tree_merge(runs)) == sorted(item for run in runs for item in run)
