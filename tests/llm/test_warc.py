@@ -79,6 +79,21 @@ def test_damaged_archive_is_an_error(spark, tmp_path, complaint):
         read_archives(spark, str(tmp_path / "damaged.warc.gz")).collect()
 
 
+def test_archive_compressed_as_a_whole_gives_all_its_records_or_an_error(spark, tmp_path):
+    rows = [(1, "u", "first"), ODD_PAGES[-3], (30, "v", "first")]
+    write_archives(pages(spark, rows), str(tmp_path / "out"), F.lit(NOON))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.warc.gz"))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(plain))
+    records = read_archives(spark, str(tmp_path / "whole.warc.gz"))
+    found = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    assert_same_rows(found, expected_records([(page_id, html) for page_id, _, html in rows]))
+
+    # The damage is made up for the test.
+    (tmp_path / "short.warc.gz").write_bytes(gzip.compress(plain[:-7]))
+    with pytest.raises(Exception, match="does not have its length"):
+        read_archives(spark, str(tmp_path / "short.warc.gz")).collect()
+
+
 @settings(database=None, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted)))
 def test_loser_tree_merges_like_a_sort(runs):

@@ -9,6 +9,7 @@ import base64
 import gzip
 import hashlib
 import itertools
+import re
 import string
 import uuid
 import zlib
@@ -31,6 +32,7 @@ _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
+_LINE_ENDS = re.compile(rb"[\r\n]*")
 _GZIP_LEVEL = 4
 _READ_BYTES = 1 << 14
 _RECORDS_PER_BATCH = 1024
@@ -97,7 +99,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False)
 
     `payload_bytes` and `payload_digest` (base32 SHA-1) are those of the full payload, also for a
     revisit, whose `refers_to` is the page id of its response. `archive`, `offset` and `length` locate
-    the record. `with_payloads` adds the `payload` of responses. A file that is cut short, or a
+    the record's gzip member, which holds several records if a file was compressed as a whole.
+    `with_payloads` adds the `payload` of responses. A file or a record that is cut short, or a
     payload that does not have its digest, raises an error. A task holds one file at a time.
     """
     use_small_batches()
@@ -162,12 +165,11 @@ def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
 
 
 def _captures(archive: str, content: pa.Buffer) -> Iterator[dict]:
-    for offset, length, record in _gzip_members(archive, memoryview(content)):
-        fields, block = _split_head(record)
+    for offset, length, fields, block in _records(archive, memoryview(content)):
         kind = fields.get("warc-type")
         if kind not in ("response", "revisit"):
             continue
-        http, payload = _split_head(block[: int(fields["content-length"])])
+        http, payload = _split_head(block)
         algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
         digest = _base32(hashlib.sha1(payload).digest()) if kind == "response" else stated
         if algorithm == "sha1" and digest != stated:
@@ -187,6 +189,21 @@ def _captures(archive: str, content: pa.Buffer) -> Iterator[dict]:
         }
 
 
+def _records(archive: str, content: memoryview) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """The header fields and the block of each record, after the offset and compressed length of its member."""
+    for offset, length, member in _gzip_members(archive, content):
+        start = 0
+        while start < len(member):
+            head_end = member.find(_BLANK_LINE, start)
+            fields, _ = _split_head(member[start:head_end])
+            block_start = head_end + len(_BLANK_LINE)
+            block_end = block_start + int(fields.get("content-length", -1))
+            if head_end < 0 or not block_start <= block_end <= len(member):
+                raise ValueError(f"a record at offset {offset} of {archive} does not have its length")
+            yield offset, length, fields, member[block_start:block_end]
+            start = _LINE_ENDS.match(member, block_end).end()
+
+
 def _gzip_members(archive: str, content: memoryview) -> Iterator[tuple[int, int, bytes]]:
     """The offset, compressed length and bytes of each member."""
     offset = 0
