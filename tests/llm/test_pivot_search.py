@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import run_corpus_sql, with_clashing_columns
@@ -42,6 +43,19 @@ def test_equals_brute_force_across_blocks(spark, width, largest):
     assert_same_rows(result.collect(), brute_force(rows[::2], rows, 5))
 
 
+@pytest.mark.parametrize("query_size", [1, 2**11, 2**13, 2**25, 2**29])
+@pytest.mark.parametrize("size", [1, 2**11, 2**13, 2**25, 2**29])
+def test_close_scores_stay_exact_on_both_sides_of_each_floating_point_limit(size, query_size):
+    chance = np.random.default_rng(size)
+    points, query = size + chance.integers(-2, 3, (300, 3)), query_size + np.array([1, 0, -1])
+    pivots = np.vstack([np.zeros(3), points[:4]])
+    *distances, own_distances = np.linalg.norm(np.vstack([points, query])[:, None] - pivots, axis=2)
+    block = CandidateBlock(pa.table({"vec_id": range(300), "vector": points.tolist(), "distances": distances}))
+    best, _ = block.best(-1, query, own_distances, 20)
+    expected = brute_force([(-1, query.tolist())], list(enumerate(points.tolist())), 20)
+    assert best.tolist() == [[n, score] for _, _, n, score in expected]
+
+
 def test_bounds_spare_most_candidates_of_clustered_vectors(spark):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(20, 32))

@@ -25,8 +25,8 @@ from tillworks.scratch import stored
 
 # Vectors whose squared length is below this have inner products that fit a signed 64-bit number.
 _LONGEST_SQUARED = 2.0**62
-# Bounds are widened by this share, far more than rounding can take from them.
-_ROUNDING_MARGIN = 1e-9
+# Bounds are widened by this share, several times what single-precision rounding can take from them.
+_ROUNDING_MARGIN = 1e-6
 _FIRST_STEP = 32
 
 
@@ -89,16 +89,19 @@ class CandidateBlock:
 
     def __init__(self, rows: pa.Table, width: int = 0):
         self.ids = rows["vec_id"].to_numpy()
-        self.vectors = _matrix(rows["vector"], width)
-        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors).astype(float)
-        self.distances = np.ascontiguousarray(_matrix(rows["distances"]).T)
+        vectors = _matrix(rows["vector"], width)
+        self.squares = np.einsum("ij,ij->i", vectors, vectors).astype(float)
+        self.largest_square = self.squares.max()
+        self.vectors = vectors.astype(_exact_type(self.largest_square))
+        self.distances = np.ascontiguousarray(_matrix(rows["distances"]).T, np.float32)
         self.farthest = self.distances.max()
+        self._gaps = np.empty_like(self.distances)
 
     def best(self, own_id: int, vector: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, int]:
         """The best (id, score) in order, and how many candidates had to be scored."""
-        apart = np.abs(self.distances - distances[:, None]).max(axis=0)
-        apart = np.maximum(apart - _ROUNDING_MARGIN * (self.farthest + distances.max()), 0)
-        bounds = ((self.squares + vector @ vector) * (1 + _ROUNDING_MARGIN) - apart**2) / 2
+        square = vector @ vector
+        vector = vector.astype(_exact_type(max(square, self.largest_square)))
+        bounds = self._score_bounds(square, distances.astype(np.float32))
         order = np.argsort(-bounds)
         order = order[self.ids[order] != own_id]
 
@@ -109,7 +112,7 @@ class CandidateBlock:
             step = step[bounds[step] >= to_beat]
             if not len(step):
                 return best, scored
-            scores = self.vectors[step] @ vector
+            scores = (self.vectors.take(step, axis=0).astype(vector.dtype, copy=False) @ vector).astype(np.int64)
             good = scores >= to_beat
             best = np.concatenate([best, np.column_stack([self.ids[step[good]], scores[good]])])
             best = best[np.lexsort([best[:, 0], -best[:, 1]])[:count]]
@@ -117,6 +120,20 @@ class CandidateBlock:
             if len(best) == count:
                 to_beat = best[-1, 1]
 
+    def _score_bounds(self, square: int, distances: np.ndarray) -> np.ndarray:
+        """The most that each candidate can score for a query with this squared length and these pivot distances."""
+        gaps = np.subtract(self.distances, distances[:, None], out=self._gaps)
+        apart = np.abs(gaps, out=gaps).max(axis=0).astype(float)
+        apart = np.maximum(apart - _ROUNDING_MARGIN * (self.farthest + distances.max()), 0)
+        return ((self.squares + square) * (1 + _ROUNDING_MARGIN) - apart**2) / 2
+
+
+def _exact_type(largest_square: float) -> type:
+    """The fastest type that holds every partial sum of an inner product, none of which exceeds the larger square."""
+    if largest_square < 2**24:
+        return np.float32
+    return np.float64 if largest_square < 2**53 else np.int64
+
 
 def _search_block(queries: pa.Table, candidates: pa.Table, count: int) -> Iterator[np.ndarray]:
     if not len(queries) or not len(candidates):
