@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ from tests.llm.support import CLASHING, ODD_ROWS, documents, prose, read_rows, w
 from tests.support import assert_same_rows, frame
 from tillworks.llm.jobs import repeated_text_removal
 from tillworks.llm.repeats import Units, remove_repeats
+from tillworks.session import session_settings
 
 EVERY_LINE = Units(line_bytes=1)
 
@@ -29,6 +31,36 @@ def runs_of(text, length):
     return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
 
 
+def words_left(texts, units):
+    """The words that stay of each text, by a walk that remembers where it first saw each line and passage."""
+    first_seen = {}
+    for number, text in enumerate(texts):
+        found = [("passage", run, start) for start, run in enumerate(runs_of(text, units.passage_words))]
+        start, cut = 0, set()
+        for line in re.split("[\r\n]", text.lower()):
+            if len(" ".join(line.split()).encode()) >= units.line_bytes:
+                found.append(("line", tuple(line.split()), start))
+            start += len(line.split())
+        for kind, words, start in found:
+            first_text, first_start = first_seen.setdefault((kind, words), (number, start))
+            kept_until = first_start + len(words) if first_text == number else 0
+            cut.update(range(max(start, kept_until), start + len(words)))
+        yield [word for place, word in enumerate(text.split()) if place not in cut]
+
+
+@pytest.mark.parametrize(("units", "partitions"), [(Units(14, 4, 11), 1), (Units(14, 9, 13), 5)])
+def test_cuts_equal_a_walk_over_every_line_and_passage(spark, cluster_plans, units, partitions):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(["a ", "B ", "b\n"], [9, 8, 1], k=chance.randint(0, 70))) for _ in range(120)]
+    texts += ["c d e " * 30, "f " * 40, f"{prose(1, 5)} {'c d e ' * 9}", *texts[::17]]
+    source = prose(2, 300).split()
+    texts += [" ".join(source[start : start + chance.randint(5, 30)]) for start in chance.choices(range(300), k=60)]
+    chance.shuffle(texts)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        results = cleaned(spark, texts, units, partitions)
+    assert [text.split() for text in results] == list(words_left(texts, units))
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_lines_equal_a_walk_with_a_set_of_those_seen(spark, cluster_plans, partitions):
     chance = random.Random(1)
@@ -53,9 +85,7 @@ def test_passage_inside_a_line_or_wrapped_anew_goes_and_its_surroundings_stay(sp
     texts = [f"{prose(10 + n, 40)} {form} {prose(20 + n, 40)}" for n, form in enumerate(forms)]
     first, *later = cleaned(spark, texts)
     assert first == texts[0]
-    for n, text in enumerate(later, 1):
-        assert text.startswith(prose(10 + n, 40)) and text.endswith(prose(20 + n, 40))
-        assert len(text.split()) <= 80 + 2 * (50 - 32)
+    assert later == [f"{prose(10 + n, 40)} {prose(20 + n, 40)}" for n in (1, 2)]
 
 
 def test_every_passage_of_just_the_promised_length_is_found(spark):
@@ -64,15 +94,20 @@ def test_every_passage_of_just_the_promised_length_is_found(spark):
     assert [result == text for result, text in zip(results, texts)] == [True] * 100 + [False] * 100
 
 
+def test_passages_a_word_too_short_all_stay(spark):
+    texts = [f"before{n} {prose(n % 50, 49)} after{n}" for n in range(100)]
+    assert cleaned(spark, texts) == texts
+
+
 def test_short_lines_stay_unless_asked_for(spark):
     texts = ["Thank you.\nfirst", "second\r\nThank you.\r\n\r\nthird 🙂"]
     assert cleaned(spark, texts) == texts
     assert cleaned(spark, texts, EVERY_LINE)[1] == "second\r\n\r\nthird 🙂"
 
 
-def test_periodic_text_keeps_its_first_stretch(spark):
+def test_periodic_text_keeps_its_first_passage(spark):
     (text,) = cleaned(spark, ["spam and eggs " * 500])
-    assert 32 <= len(text.split()) <= 32 + 2 * 18
+    assert len(text.split()) == 50
 
 
 def test_rank_decides_before_the_id_and_null_ranks_last(spark):
@@ -108,3 +143,5 @@ def test_sample_corpus_loses_its_repeats_and_nothing_else(spark, sample_dir):
             holders[run].add(doc_id)
     assert any(row.has_repeats for row in result.values())
     assert max(map(len, holders.values())) == 1
+    expected = words_left([text for _, text in sorted(texts.items())], Units())
+    assert [row.text.split() for _, row in sorted(result.items())] == list(expected)

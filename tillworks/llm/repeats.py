@@ -1,16 +1,18 @@
-"""Remove text that has occurred before, by hashing lines.
+"""Remove text that has occurred before, by hashing lines and passages.
 
 A text is cut into units, which are compared in lower case and whatever their white space. Equal
 digests are grouped over the whole corpus, the earliest occurrence stays and the others go.
 
 Every line of some length is a unit. A passage that was pasted into the middle of a line, or
-wrapped anew, shares no line with its source, so stretches of a fixed number of words are units as
-well. They begin where the words themselves decide (Schleimer, Wilkerson and Aiken, "Winnowing",
-2003), so every long enough passage holds the same stretch wherever it stands.
+wrapped anew, shares no line with its source, so every run of a fixed number of words counts too.
+A digest for each of these would outweigh the text. Instead, a passage has an anchor, its stretch
+with the lowest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), and neighbouring passages
+with one anchor make one unit, a chunk. Equal passages have equal anchors, so they need digests of
+their own only where different chunks share an anchor, which is at the ends of a repeat.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,10 +27,15 @@ from tillworks.functions import ColumnOrName, as_column
 from tillworks.llm.batches import plain_text, scrambled, use_small_batches
 from tillworks.llm.documents import document_key, with_findings
 from tillworks.llm.expressions import merged_spans
+from tillworks.operators.joins import lookup_join
 from tillworks.scratch import stored
 
+# The first word of a unit, and the word after its last.
+Span = tuple[int, int]
+
 _WORD = re.compile(r"\S+", re.ASCII)
 _DOCUMENT_ORDER = ["unranked", "rank", "unnamed", "doc_id", "text_hash"]
+_UNIT_FIELDS = "start int, end int, anchor bigint, digest bigint, beaten boolean, leads boolean, varied boolean"
 _CUT_TYPE = "struct<text: string, removed: array<struct<start: int, end: int>>>"
 _CUT_ARROW_TYPE = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
@@ -37,11 +44,11 @@ _CUT_ARROW_TYPE = pa.struct(
 
 @dataclass(frozen=True)
 class Units:
-    """Which parts of a text are compared.
+    """Which parts of a text are compared: its lines, and its passages of `passage_words` words.
 
     Lines shorter than `line_bytes` are no units, as headings and short replies recur in clean
-    text; lower it to strip boilerplate too. A repeated passage of `passage_words` words or more is
-    always found, and at most `passage_words - stretch_words` words stay at either end of it.
+    text; lower it to strip boilerplate too. `stretch_words`, the length of an anchor, affects only
+    the cost: shorter anchors make fewer chunks, but more of them have to be looked at again.
     """
 
     line_bytes: int = 160
@@ -52,30 +59,44 @@ class Units:
         if self.line_bytes < 1 or not 2 <= self.stretch_words <= self.passage_words:
             raise ValueError("line_bytes must be positive, and stretch_words between 2 and passage_words")
 
-    def of(self, text: str) -> tuple[list[tuple[int, int]], bytes]:
-        """The units as ordered (first word, word after the last), and their 16-byte digests in a row."""
-        words, spans = [], []
+    def of(self, text: str) -> tuple[list[Span], np.ndarray]:
+        """The lines and chunks, and a row of two 64-bit hashes for each. The first hash of a chunk is its anchor."""
+        words, lines = [], []
         for line in text.lower().encode().splitlines():
             line_words = line.split()
             if len(b" ".join(line_words)) >= self.line_bytes:
-                spans.append((len(words), len(words) + len(line_words)))
+                lines.append((len(words), len(words) + len(line_words)))
             words += line_words
-        spans = sorted(spans + [(start, start + self.stretch_words) for start in self._stretch_starts(words)])
-        return spans, b"".join([xxh3_128_digest(b" ".join(words[start:end])) for start, end in spans])
-
-    def _stretch_starts(self, words: list[bytes]) -> list[int]:
-        """Of the stretches within each run of `passage_words` words, the one with the lowest rolling hash."""
         if len(words) < self.passage_words:
-            return []
+            return lines, _digests(words, lines)
+        chunks, anchors = self._chunks(words)
+        digests = _digests(words, lines + chunks)
+        digests[len(lines) :, 0] = anchors
+        return lines + chunks, digests
+
+    def passages(self, text: str, within: list[dict]) -> tuple[list[Span], np.ndarray]:
+        """Every passage that lies within one of the given spans, and a row of two 64-bit hashes for each."""
+        size = self.passage_words
+        spans = [(start, start + size) for span in within for start in range(span["start"], span["end"] - size + 1)]
+        return spans, _digests(text.lower().encode().split(), spans)
+
+    def _chunks(self, words: list[bytes]) -> tuple[list[Span], np.ndarray]:
+        """The span of each run of passages that have the same stretch as their lowest, and that stretch's hash."""
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         pair_sums = np.cumsum(scrambled(hashes + 3 * np.roll(hashes, 1)))
         rolling = pair_sums[self.stretch_words - 1 :] - pair_sums[: 1 - self.stretch_words]
         lowest = sliding_window_view(rolling, self.passage_words - self.stretch_words + 1).argmin(axis=1)
-        return np.flatnonzero(np.bincount(lowest + np.arange(len(lowest)))).tolist()
+        lowest += np.arange(len(lowest))
+        starts = [0, *(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1).tolist()]
+        ends = [start + self.passage_words - 1 for start in starts[1:]] + [len(words)]
+        return list(zip(starts, ends)), rolling[lowest[starts]].view(np.int64)
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName | None = None) -> DataFrame:
-    """Cut repeated units out of `text`, and add or replace `removed`: the cuts as (start, end).
+    """Cut repeated lines and passages out of `text`, and add or replace `removed`: the cuts as (start, end).
+
+    A word goes exactly if it lies in a line or a passage that has occurred before, and outside that
+    earliest occurrence. So a longer repeat goes from its first word to its last, and a shorter one stays.
 
     The offsets count the characters of the original text from 0, and `end` is exclusive. The
     occurrence that stays has the lowest `rank`, then the lowest `doc_id`, nulls last in both, and
@@ -96,45 +117,96 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
 
 def _repeated_words(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
     """The `key` of each document that has repeats, and their `word_spans`."""
-    ranked = docs.select(rank.alias("rank"), document_key().alias("key"), plain_text("text").alias("text"))
-    ranked = ranked.select(F.isnull("rank").alias("unranked"), "rank", "key.*", "text")
-    schema = f"{ranked.drop('text').schema.toDDL()}, start int, end int, digest binary, beaten boolean"
-    found = ranked.mapInArrow(partial(_hash_units, units=units), schema)
-
-    # Only the earliest occurrence in each batch goes on to meet the others of its digest. Those that it
-    # has beaten are spread out, so a line that is in every document loads no task with all its copies.
-    salt = F.when(F.col("beaten"), F.hash("doc_id", "text_hash", "start"))
-    place = F.rank().over(Window.partitionBy("digest", salt).orderBy(*_DOCUMENT_ORDER))
-    later = found.withColumn("place", place).where(F.col("beaten") | (F.col("place") > 1))
-    key = F.struct("unnamed", "doc_id", "text_hash").alias("key")
-    return later.groupBy(key).agg(merged_spans("start", "end").alias("word_spans"))
-
-
-def _hash_units(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """One row per unit; `beaten` says that the same batch holds an earlier occurrence."""
+
+    def spans_where(wanted: Column) -> Column:
+        return merged_spans(F.when(wanted, F.col("start")), F.when(wanted, F.col("end")))
+
+    texts = docs.select(rank.alias("rank"), document_key().alias("key"), plain_text("text").alias("text"))
+    found = _compared(texts, units.of, units.passage_words).where("repeated OR doubtful").groupBy("key")
+    found = found.agg(spans_where(F.col("repeated")).alias("sure"), spans_where(~F.col("repeated")).alias("within"))
+    found = stored(found, "repeated-units")
+
+    doubtful = found.where(F.size("within") > 0).select("key", "within")
+    doubtful = lookup_join(texts, doubtful, "key", "inner", may_broadcast=False)
+    passages = _compared(doubtful, units.passages, units.passage_words).where("repeated")
+    spans = found.select("key", F.inline("sure")).unionByName(passages.select("key", "start", "end"))
+    return spans.groupBy("key").agg(merged_spans("start", "end").alias("word_spans"))
+
+
+def _compared(texts: DataFrame, units_of: Callable, passage_words: int) -> DataFrame:
+    """The `key`, `start` and `end` of each unit that `units_of` makes of the columns beside `key` and `rank`.
+
+    A unit is `repeated` if it is known to equal an earlier one. One that is neither that nor
+    `doubtful` shares no passage with an earlier unit, nor with a later one that is not repeated.
+    """
+    order = [F.isnull("rank").alias("unranked"), "rank", "key.*"]
+    found = texts.select(*order, *texts.drop("rank", "key").columns).mapInArrow(
+        partial(_hash_units, units_of=units_of, passage_words=passage_words),
+        f"{texts.select(*order).schema.toDDL()}, {_UNIT_FIELDS}",
+    )
+
+    # Only the earliest unit of an anchor in each batch goes on to meet the others. The rest are
+    # spread out, so a line that is in every document loads no task with all its copies.
+    salt = F.when(~F.col("leads"), F.hash("doc_id", "text_hash", "start"))
+    group = Window.partitionBy("anchor", "salt").orderBy(*_DOCUMENT_ORDER)
+    group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = {name: F.col(name).eqNullSafe(F.first(name).over(group)) for name in ("digest", "doc_id", "text_hash")}
+    copies_earliest = same["digest"] & ~(same["doc_id"] & same["text_hash"])
+    doubtful = F.max("varied").over(group) | (F.min("digest").over(group) != F.max("digest").over(group))
+    return found.withColumn("salt", salt).select(
+        F.struct("unnamed", "doc_id", "text_hash").alias("key"),
+        "start",
+        "end",
+        (F.col("beaten") | copies_earliest).alias("repeated"),
+        doubtful.alias("doubtful"),
+    )
+
+
+def _hash_units(batches: Iterator[pa.RecordBatch], units_of: Callable, passage_words: int) -> Iterator[pa.RecordBatch]:
+    """One row per unit, with what its own batch tells about it.
+
+    It is `beaten` by an equal unit before it, `leads` if it is the first with its anchor, and is
+    `varied` if different units have that anchor.
+    """
     for batch in batches:
         batch = batch.sort_by([(name, "ascending") for name in _DOCUMENT_ORDER])
         keys = list(zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist()))
         distinct = sorted(dict(zip(reversed(keys), reversed(range(len(keys))))).values())
 
-        spans, digests = [], []
+        arguments, spans, digests = batch.drop_columns(_DOCUMENT_ORDER).columns, [], []
         for row in distinct:
-            own_spans, own_digests = units.of(batch["text"][row].as_py())
+            own_spans, own_digests = units_of(*(column[row].as_py() for column in arguments))
             spans.append(np.array(own_spans, np.int32).reshape(-1, 2))
             digests.append(own_digests)
         owner = np.repeat(distinct, [len(own) for own in spans])
-        start, end = np.concatenate(spans).T
-        digest = pa.Array.from_buffers(pa.binary(16), len(owner), [None, pa.py_buffer(b"".join(digests))])
-
-        group = digest.dictionary_encode().indices.to_numpy()
-        first = np.unique(group, return_index=True)[1][group]
-        beaten = first != np.arange(len(first))
-        # In periodic text a repeat overlaps the occurrence that stays, and must not cut into it.
-        start = np.where(beaten & (owner[first] == owner), np.maximum(start, end[first]), start)
-
-        owners = batch.drop_columns("text").take(owner)
-        columns = [*owners.columns, start, end.copy(), digest.cast(pa.binary()), beaten]
-        yield pa.record_batch(columns, [*_DOCUMENT_ORDER, "start", "end", "digest", "beaten"]).filter(start < end)
+        (start, end), digests = np.concatenate(spans).T.copy(), np.concatenate(digests)
+
+        first, leader = _first_equal(digests), _first_equal(digests[:, :1])
+        beaten, leads = first != np.arange(len(owner)), leader == np.arange(len(owner))
+        varied = np.isin(leader, leader[first != leader])
+        # In periodic text a repeat overlaps the passage that stays, and must not cut into it.
+        kept_until = np.minimum(end, start + passage_words)[first]
+        start = np.where(beaten & (owner[first] == owner), np.maximum(start, kept_until), start)
+
+        owners = {name: batch[name].take(owner) for name in _DOCUMENT_ORDER}
+        places = {"start": start, "end": end, "anchor": digests[:, 0], "digest": digests[:, 1]}
+        yield pa.record_batch(owners | places | {"beaten": beaten, "leads": leads, "varied": varied})
+
+
+def _digests(words: list[bytes], spans: list[Span]) -> np.ndarray:
+    """The 128-bit digest of the words in each span, as a row of two numbers."""
+    spaced = b" %b " % b" ".join(words)
+    gaps = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")).tolist()
+    digests = bytearray().join([xxh3_128_digest(spaced[gaps[start] : gaps[end]]) for start, end in spans])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
+def _first_equal(rows: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, the number of the first row that equals it."""
+    row_type = pa.binary(rows.shape[1] * rows.itemsize)
+    values = pa.Array.from_buffers(row_type, len(rows), [None, pa.py_buffer(rows.tobytes())])
+    group = values.dictionary_encode().indices.to_numpy()
+    return np.unique(group, return_index=True)[1][group]
 
 
 def _cut_texts(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
