@@ -2,7 +2,7 @@ import hashlib
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_text, run
 from tests.llm.support import CLASHING, ODD_ROWS, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABELS, TRAINING, rude
 from tests.support import assert_same_rows
@@ -38,6 +38,14 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_come_through(spark,
     assert_same_rows(run(spark, data_dir).select("doc_id", "decoded_sha256").collect(), digests)
 
 
+def test_short_repeated_lines_are_cut(spark, corpus):
+    footer = "\nAll rights reserved.\nMenu"
+    data_dir = corpus(documents=[(n, prose(n, 60) + footer) for n in range(5)])
+    result = cut_repeated_text(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    expected = [(n, prose(n, 60) + footer * (n == 0)) for n in range(5)]
+    assert_same_rows(result.select("doc_id", "text").collect(), expected)
+
+
 @pytest.mark.parametrize(("number", "rows_kept"), list(enumerate([16, 11, 16, 15, 16])))
 def test_stage_takes_odd_rows_and_keeps_further_columns(spark, corpus, number, rows_kept):
     labels = [(0, None, 1), (6, None, 0), (None,)]

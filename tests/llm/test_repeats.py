@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -31,16 +31,26 @@ def runs_of(text, length):
     return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
 
 
+def lines_of(text, units=Units()):
+    """The words of each line and where they start. A text that is shorter than a passage is also a line as a whole."""
+    lines, start = set(), 0
+    for words in filter(None, map(str.split, re.split("[\r\n]", text.lower()))):
+        lines.add((tuple(words), start))
+        start += len(words)
+    if 0 < start < units.passage_words:
+        lines.add((tuple(text.lower().split()), 0))
+    return sorted(lines)
+
+
 def words_left(texts, units):
     """The words that stay of each text, by a walk that remembers where it first saw each line and passage."""
-    first_seen = {}
+    first_seen, copies = {}, Counter(words for text in texts for words, _ in lines_of(text, units))
     for number, text in enumerate(texts):
         found = [("passage", run, start) for start, run in enumerate(runs_of(text, units.passage_words))]
-        start, cut = 0, set()
-        for line in re.split("[\r\n]", text.lower()):
-            if len(" ".join(line.split()).encode()) >= units.line_bytes:
-                found.append(("line", tuple(line.split()), start))
-            start += len(line.split())
+        cut = set()
+        for words, start in lines_of(text, units):
+            if len(" ".join(words).encode()) >= units.line_bytes or copies[words] >= units.boilerplate_copies:
+                found.append(("line", words, start))
         for kind, words, start in found:
             first_text, first_start = first_seen.setdefault((kind, words), (number, start))
             kept_until = first_start + len(words) if first_text == number else 0
@@ -105,6 +115,31 @@ def test_short_lines_stay_unless_asked_for(spark):
     assert cleaned(spark, texts, EVERY_LINE)[1] == "second\r\n\r\nthird 🙂"
 
 
+def test_line_of_a_few_words_goes_at_its_second_occurrence(spark):
+    texts = ["first\nAll rights reserved.", "second\nall  rights reserved.\nthird"]
+    assert cleaned(spark, texts) == [texts[0], "second\nthird"]
+
+
+@pytest.mark.parametrize(("partitions", "batch_rows"), [(1, 100), (1, 6), (4, 2)])
+def test_shortest_lines_go_if_the_whole_corpus_shows_them_to_be_boilerplate(spark, partitions, batch_rows):
+    texts = [f"page {n}\nMenu" + "\nTop" * (n % 2 == 0) + "\nYes." * (n % 2) for n in range(9)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        results = cleaned(spark, texts, partitions=partitions)
+    assert results == [texts[0], *(f"page {n}" + "\nYes." * (n % 2) for n in range(1, 9))]
+
+
+def test_equal_rows_count_once_towards_boilerplate(spark):
+    rows = [(1, "one\nYes."), *[(2, "two\nYes.")] * 6]
+    docs = frame(spark, [(*row, n) for n, row in enumerate(rows)], "doc_id long, text string, rank int")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same_rows(remove_repeats(docs, rank="rank").select("doc_id", "text").collect(), rows)
+
+
+def test_copy_of_a_short_text_goes_whole(spark):
+    text = "Two eggs\nSome milk\nFlour"
+    assert cleaned(spark, [text, text]) == [text, ""]
+
+
 def test_periodic_text_keeps_its_first_passage(spark):
     (text,) = cleaned(spark, ["spam and eggs " * 500])
     assert len(text.split()) == 50
@@ -135,7 +170,7 @@ def test_sample_corpus_loses_its_repeats_and_nothing_else(spark, sample_dir):
     for doc_id, text in sorted(texts.items()):
         row = result[doc_id]
         assert (row.text, row.removed_chars) == (without(text, row.removed), len(text) - len(row.text))
-        runs = runs_of(text, 8)
+        runs = runs_of(text, 8) + [words for words, _ in lines_of(text) if len(words) < 8]
         if len(set(runs) - seen) == len(runs):
             assert not row.has_repeats
         seen.update(runs)

@@ -3,7 +3,7 @@
 A text is cut into units, which are compared in lower case and whatever their white space. Equal
 digests are grouped over the whole corpus, the earliest occurrence stays and the others go.
 
-Every line of some length is a unit. A passage that was pasted into the middle of a line, or
+Every line, however short, is a unit. A passage that was pasted into the middle of a line, or
 wrapped anew, shares no line with its source, so every run of a fixed number of words counts too.
 A digest for each of these would outweigh the text. Instead, a passage has an anchor, its stretch
 with the lowest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), and neighbouring passages
@@ -35,7 +35,9 @@ Span = tuple[int, int]
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _DOCUMENT_ORDER = ["unranked", "rank", "unnamed", "doc_id", "text_hash"]
-_UNIT_FIELDS = "start int, end int, anchor bigint, digest bigint, beaten boolean, leads boolean, varied boolean"
+_UNIT_FIELDS = (
+    "start int, end int, anchor bigint, digest bigint, beaten boolean, leads boolean, varied boolean, scarce boolean"
+)
 _CUT_TYPE = "struct<text: string, removed: array<struct<start: int, end: int>>>"
 _CUT_ARROW_TYPE = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))}
@@ -46,39 +48,48 @@ _CUT_ARROW_TYPE = pa.struct(
 class Units:
     """Which parts of a text are compared: its lines, and its passages of `passage_words` words.
 
-    Lines shorter than `line_bytes` are no units, as headings and short replies recur in clean
-    text; lower it to strip boilerplate too. `stretch_words`, the length of an anchor, affects only
-    the cost: shorter anchors make fewer chunks, but more of them have to be looked at again.
+    All lines are compared, and a text that is shorter than a passage also counts as one line. Two or
+    three words recur in clean text too, as a heading or a reply, so a line of fewer than `line_bytes`
+    bytes is a repeat only if the whole corpus has it `boilerplate_copies` times or more.
+
+    `stretch_words`, the length of an anchor, affects only the cost: shorter anchors make fewer
+    chunks, but more of them have to be looked at again.
     """
 
-    line_bytes: int = 160
+    line_bytes: int = 16
     stretch_words: int = 32
     passage_words: int = 50
+    boilerplate_copies: int = 5
 
     def __post_init__(self):
         if self.line_bytes < 1 or not 2 <= self.stretch_words <= self.passage_words:
             raise ValueError("line_bytes must be positive, and stretch_words between 2 and passage_words")
 
-    def of(self, text: str) -> tuple[list[Span], np.ndarray]:
-        """The lines and chunks, and a row of two 64-bit hashes for each. The first hash of a chunk is its anchor."""
+    def of(self, text: str) -> tuple[list[Span], np.ndarray, list[bool]]:
+        """The lines and chunks, and for each a row of two 64-bit hashes and whether it is a short line.
+
+        The first hash of a chunk is its anchor.
+        """
         words, lines = [], []
         for line in text.lower().encode().splitlines():
-            line_words = line.split()
-            if len(b" ".join(line_words)) >= self.line_bytes:
+            if line_words := line.split():
                 lines.append((len(words), len(words) + len(line_words)))
-            words += line_words
+                words += line_words
+        if len(words) < self.passage_words and len(lines) > 1:
+            lines.append((0, len(words)))
+        short = [len(b" ".join(words[start:end])) < self.line_bytes for start, end in lines]
         if len(words) < self.passage_words:
-            return lines, _digests(words, lines)
+            return lines, _digests(words, lines), short
         chunks, anchors = self._chunks(words)
         digests = _digests(words, lines + chunks)
         digests[len(lines) :, 0] = anchors
-        return lines + chunks, digests
+        return lines + chunks, digests, short + [False] * len(chunks)
 
-    def passages(self, text: str, within: list[dict]) -> tuple[list[Span], np.ndarray]:
-        """Every passage that lies within one of the given spans, and a row of two 64-bit hashes for each."""
+    def passages(self, text: str, within: list[dict]) -> tuple[list[Span], np.ndarray, list[bool]]:
+        """Every passage that lies within one of the given spans, in the form that `of` returns."""
         size = self.passage_words
         spans = [(start, start + size) for span in within for start in range(span["start"], span["end"] - size + 1)]
-        return spans, _digests(text.lower().encode().split(), spans)
+        return spans, _digests(text.lower().encode().split(), spans), [False] * len(spans)
 
     def _chunks(self, words: list[bytes]) -> tuple[list[Span], np.ndarray]:
         """The span of each run of passages that have the same stretch as their lowest, and that stretch's hash."""
@@ -96,7 +107,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
     """Cut repeated lines and passages out of `text`, and add or replace `removed`: the cuts as (start, end).
 
     A word goes exactly if it lies in a line or a passage that has occurred before, and outside that
-    earliest occurrence. So a longer repeat goes from its first word to its last, and a shorter one stays.
+    earliest occurrence. So a longer repeat goes from its first word to its last, and a shorter one inside
+    a line stays. Lines of very few words count only if they are boilerplate, as `units` defines it.
 
     The offsets count the characters of the original text from 0, and `end` is exclusive. The
     occurrence that stays has the lowest `rank`, then the lowest `doc_id`, nulls last in both, and
@@ -122,75 +134,84 @@ def _repeated_words(docs: DataFrame, units: Units, rank: Column) -> DataFrame:
         return merged_spans(F.when(wanted, F.col("start")), F.when(wanted, F.col("end")))
 
     texts = docs.select(rank.alias("rank"), document_key().alias("key"), plain_text("text").alias("text"))
-    found = _compared(texts, units.of, units.passage_words).where("repeated OR doubtful").groupBy("key")
+    found = _compared(texts, units.of, units).where("(repeated OR doubtful) AND NOT spared").groupBy("key")
     found = found.agg(spans_where(F.col("repeated")).alias("sure"), spans_where(~F.col("repeated")).alias("within"))
     found = stored(found, "repeated-units")
 
     doubtful = found.where(F.size("within") > 0).select("key", "within")
     doubtful = lookup_join(texts, doubtful, "key", "inner", may_broadcast=False)
-    passages = _compared(doubtful, units.passages, units.passage_words).where("repeated")
+    passages = _compared(doubtful, units.passages, units).where("repeated")
     spans = found.select("key", F.inline("sure")).unionByName(passages.select("key", "start", "end"))
     return spans.groupBy("key").agg(merged_spans("start", "end").alias("word_spans"))
 
 
-def _compared(texts: DataFrame, units_of: Callable, passage_words: int) -> DataFrame:
+def _compared(texts: DataFrame, units_of: Callable, units: Units) -> DataFrame:
     """The `key`, `start` and `end` of each unit that `units_of` makes of the columns beside `key` and `rank`.
 
     A unit is `repeated` if it is known to equal an earlier one. One that is neither that nor
     `doubtful` shares no passage with an earlier unit, nor with a later one that is not repeated.
+    A short line is `spared` if the whole corpus has too few copies of it to make it boilerplate.
     """
     order = [F.isnull("rank").alias("unranked"), "rank", "key.*"]
     found = texts.select(*order, *texts.drop("rank", "key").columns).mapInArrow(
-        partial(_hash_units, units_of=units_of, passage_words=passage_words),
+        partial(_hash_units, units_of=units_of, units=units),
         f"{texts.select(*order).schema.toDDL()}, {_UNIT_FIELDS}",
     )
 
     # Only the earliest unit of an anchor in each batch goes on to meet the others. The rest are
     # spread out, so a line that is in every document loads no task with all its copies.
-    salt = F.when(~F.col("leads"), F.hash("doc_id", "text_hash", "start"))
-    group = Window.partitionBy("anchor", "salt").orderBy(*_DOCUMENT_ORDER)
-    group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The few copies of a scarce line all go on, to be counted by place: equal rows may lie in different batches.
+    place = ["doc_id", "text_hash", "start"]
+    salt = F.when(~F.col("leads") & ~F.col("scarce"), F.hash(*place))
+    group = Window.partitionBy("anchor", "salt")
+    found = found.withColumn("salt", salt).withColumn("copy", F.dense_rank().over(group.orderBy(*place)))
+    group = group.orderBy(*_DOCUMENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = {name: F.col(name).eqNullSafe(F.first(name).over(group)) for name in ("digest", "doc_id", "text_hash")}
     copies_earliest = same["digest"] & ~(same["doc_id"] & same["text_hash"])
     doubtful = F.max("varied").over(group) | (F.min("digest").over(group) != F.max("digest").over(group))
-    return found.withColumn("salt", salt).select(
+    spared = F.min("scarce").over(group) & (F.max("copy").over(group) < units.boilerplate_copies)
+    return found.select(
         F.struct("unnamed", "doc_id", "text_hash").alias("key"),
         "start",
         "end",
         (F.col("beaten") | copies_earliest).alias("repeated"),
         doubtful.alias("doubtful"),
+        spared.alias("spared"),
     )
 
 
-def _hash_units(batches: Iterator[pa.RecordBatch], units_of: Callable, passage_words: int) -> Iterator[pa.RecordBatch]:
+def _hash_units(batches: Iterator[pa.RecordBatch], units_of: Callable, units: Units) -> Iterator[pa.RecordBatch]:
     """One row per unit, with what its own batch tells about it.
 
     It is `beaten` by an equal unit before it, `leads` if it is the first with its anchor, and is
-    `varied` if different units have that anchor.
+    `varied` if different units have that anchor. A short line is `scarce` unless the batch alone
+    shows it to be boilerplate.
     """
     for batch in batches:
         batch = batch.sort_by([(name, "ascending") for name in _DOCUMENT_ORDER])
         keys = list(zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist()))
         distinct = sorted(dict(zip(reversed(keys), reversed(range(len(keys))))).values())
 
-        arguments, spans, digests = batch.drop_columns(_DOCUMENT_ORDER).columns, [], []
+        arguments, spans, digests, short = batch.drop_columns(_DOCUMENT_ORDER).columns, [], [], []
         for row in distinct:
-            own_spans, own_digests = units_of(*(column[row].as_py() for column in arguments))
+            own_spans, own_digests, own_short = units_of(*(column[row].as_py() for column in arguments))
             spans.append(np.array(own_spans, np.int32).reshape(-1, 2))
             digests.append(own_digests)
+            short += own_short
         owner = np.repeat(distinct, [len(own) for own in spans])
         (start, end), digests = np.concatenate(spans).T.copy(), np.concatenate(digests)
 
         first, leader = _first_equal(digests), _first_equal(digests[:, :1])
         beaten, leads = first != np.arange(len(owner)), leader == np.arange(len(owner))
         varied = np.isin(leader, leader[first != leader])
+        scarce = np.array(short, bool) & (np.bincount(first)[first] < units.boilerplate_copies)
         # In periodic text a repeat overlaps the passage that stays, and must not cut into it.
-        kept_until = np.minimum(end, start + passage_words)[first]
+        kept_until = np.minimum(end, start + units.passage_words)[first]
         start = np.where(beaten & (owner[first] == owner), np.maximum(start, kept_until), start)
 
         owners = {name: batch[name].take(owner) for name in _DOCUMENT_ORDER}
         places = {"start": start, "end": end, "anchor": digests[:, 0], "digest": digests[:, 1]}
-        yield pa.record_batch(owners | places | {"beaten": beaten, "leads": leads, "varied": varied})
+        yield pa.record_batch(owners | places | {"beaten": beaten, "leads": leads, "varied": varied, "scarce": scarce})
 
 
 def _digests(words: list[bytes], spans: list[Span]) -> np.ndarray:
