@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tests.llm.support import ODD_ROWS, documents, prose, read_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
 from tillworks.llm.jobs import toxicity_scores
-from tillworks.llm.toxicity import train_toxicity
+from tillworks.llm.toxicity import Dictionaries, term_codes, train_toxicity
 
 # These stand in for insults and are made up for the test.
 RUDE_WORDS = ["grobnik", "zwerb", "plonkus", "fyx"]
@@ -58,6 +59,25 @@ def test_whole_texts_count_and_copies_do_not_taint_their_harmless_words(spark):
     assert [score >= 0.3 for score in scores(spark, model, texts)] == [False] * 4 + [True] * 2
 
 
+def test_rare_toxic_word_is_learned_beside_a_large_vocabulary(spark):
+    chance = random.Random(1)
+    vocabulary = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(80_000)]
+    wordy = [(1000 + n, " ".join(chance.sample(vocabulary, len(vocabulary)))) for n in range(7)]
+    # This insult is made up for the test too.
+    rare = [(2000 + n, f"{prose(2000 + n, 30)} snarglewump") for n in range(6)]
+    labels = LABELS + [(n, None, 0) for n, _ in wordy] + [(n, None, 1) for n, _ in rare]
+    model = train_toxicity(documents(spark, TRAINING + wordy + rare), labelled(spark, labels))
+    assert term_codes("snarglewump")[0, 0].tobytes() in model.dictionaries.toxic
+    texts = [prose(1, 30), f"{prose(1, 30)} snarglewump"]
+    assert [score >= 0.3 for score in scores(spark, model, texts)] == [False, True]
+
+
+def test_first_terms_of_a_large_dictionary_still_count():
+    text, chance = prose(1, 64), random.Random(1)
+    dictionaries = Dictionaries(chance.randbytes(5_000_000), term_codes(text).T.tobytes() + chance.randbytes(5_000_000))
+    assert dictionaries.savings([text])[0, -1] == 1
+
+
 def test_labels_that_teach_nothing_reject_nothing(spark):
     docs = documents(spark, TRAINING[:8])
     model = train_toxicity(docs, labelled(spark, [(n, None, n % 2) for n, _ in TRAINING]))

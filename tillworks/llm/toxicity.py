@@ -32,12 +32,13 @@ _WINDOW_WORDS = 64
 _LARGEST_SAVING = 63
 # zstandard stores a window as it is unless that would waste a good deal. These bytes make it worth compressing.
 _BALLAST = bytes(128)
+# Of a longer dictionary, zstandard's fast strategy silently ignores the beginning.
+_DICTIONARY_BYTES = (1 << 24) - 16
 
 # A term sets a class apart if it is this many times as common there, with this log-likelihood ratio.
 _TIMES_AS_COMMON = 15
 _LEAST_EVIDENCE = 7
 _SHARED_TERMS = 256
-_COUNTED_TERMS = 200_000
 
 _FOLDS = 4
 _SKETCH_SIZE = 16
@@ -109,7 +110,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     fold_sizes = np.zeros((_FOLDS, 2))
     for fold, toxic, size in examples.groupBy("fold", "toxic").count().collect():
         fold_sizes[fold, toxic] = size
-    codes, fold_counts = _term_counts(examples)
+    codes, fold_counts = _term_counts(examples, fold_sizes)
     counts, sizes = fold_counts.sum(axis=0), fold_sizes.sum(axis=0)
     dictionaries = _dictionaries(codes, counts, sizes)
     if not sizes.all():
@@ -156,21 +157,41 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(novel, "doc_id", "left_semi")
 
 
-def _term_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest codes, commonest first, and by fold and class the number of examples that have each."""
+def _term_counts(examples: DataFrame, fold_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that a dictionary may need, commonest first, and by fold and class how many examples have each.
+
+    These are all that set a class apart, in the whole sample or without one fold, and the commonest others.
+    """
 
     def distinct_codes(texts: list[str]) -> pa.Array:
         return pa.array([np.unique(term_codes(text)).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
     code = F.explode(over_texts(distinct_codes, "array<bigint>", "text"))
     terms = examples.select((2 * F.col("fold") + F.col("toxic")).alias("cell"), code.alias("code"))
-    cells = (F.count_if(F.col("cell") == cell) for cell in range(2 * _FOLDS))
+    cells = (F.count_if(F.col("cell") == cell).alias(f"cell{cell}") for cell in range(2 * _FOLDS))
     counts = terms.groupBy("code").agg(F.count("*").alias("examples"), *cells).where("examples > 2")
-    commonest = counts.orderBy(F.desc("examples"), "code").limit(_COUNTED_TERMS).toArrow()
-    codes, _, *by_cell = (column.to_numpy() for column in commonest.columns)
+    counts = stored(counts, "toxicity-terms")
+
+    by_fold = [[F.col(f"cell{2 * fold + toxic}") for toxic in (0, 1)] for fold in range(_FOLDS)]
+    totals, sizes = [sum(own) for own in zip(*by_fold)], fold_sizes.sum(axis=0)
+    telling = _may_tell(totals, sizes)
+    for own_counts, own_sizes in zip(by_fold, fold_sizes):
+        telling |= _may_tell([total - own for total, own in zip(totals, own_counts)], sizes - own_sizes)
+    shared = counts.where(~telling).orderBy(F.desc("examples"), "code").limit(_SHARED_TERMS)
+    needed = append(counts.where(telling), shared).toArrow()
+    needed = needed.sort_by([("examples", "descending"), ("code", "ascending")])
+    codes, _, *by_cell = (column.to_numpy() for column in needed.columns)
     return codes, np.stack(by_cell).reshape(_FOLDS, 2, len(codes))
 
 
+def _may_tell(counts: Sequence[Column], sizes: np.ndarray) -> Column:
+    """The test of `_dictionaries` for either class, with room for logarithms that the JVM rounds differently."""
+    sizes = np.maximum(sizes, 1).tolist()
+    rates, pooled = [count / size for count, size in zip(counts, sizes)], F.greatest(sum(counts), F.lit(1)) / sum(sizes)
+    evidence = sum(count * F.log(F.greatest(count, F.lit(1)) / size / pooled) for count, size in zip(counts, sizes))
+    return (evidence >= _LEAST_EVIDENCE - 1e-6) & (F.greatest(*rates) >= _TIMES_AS_COMMON * F.least(*rates))
+
+
 def _dictionaries(codes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Dictionaries:
     """`counts` says, by class, how many of its `sizes` examples have each code."""
     sizes = np.maximum(sizes, 1)[:, None]
@@ -184,11 +205,14 @@ def _dictionaries(codes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> D
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor that only looks for matches; codes are random, so entropy coding would add noise and no saving."""
+    if len(content) > _DICTIONARY_BYTES:
+        raise ValueError(f"{len(content) // 8} terms do not fit a zstandard dictionary; lower examples_per_class")
+    # zstandard sizes its hash table by the dictionary. The padding keeps it sparse, so that no term is lost.
+    bits = max(17, len(content).bit_length() + 1)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=18, window_log=20
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=bits + 1, window_log=max(20, bits + 1)
     )
-    # zstandard sizes its hash table by the dictionary. The padding keeps it sparse, so that no term is lost.
-    dictionary = zstandard.ZstdCompressionDict(bytes(1 << 17) + content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(bytes(1 << bits) + content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
