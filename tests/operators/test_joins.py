@@ -3,7 +3,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_frames, final_plan, largest_share
-from tillworks.operators.joins import attach, balanced_join, fits_broadcast, hinted_join, lookup_join, split_by_key_size
+from tillworks.operators.joins import (
+    TASK_ROWS_SETTING,
+    attach,
+    balanced_join,
+    fits_broadcast,
+    hinted_join,
+    lookup_join,
+    split_by_key_size,
+)
 from tillworks.session import session_settings
 
 
@@ -64,6 +72,30 @@ def test_hot_key_is_spread_over_the_tasks(spark, cluster_plans, lookup):
     assert largest_share(lookup_join(rows, lookup, "key")) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
+def test_distinct_join_equals_plain_join_without_copies(spark, left, lookup, how):
+    with session_settings(spark, {TASK_ROWS_SETTING: "1500"}):
+        joined = lookup_join(left.union(left), lookup, "key", how, distinct_by="left_id")
+    assert_same_frames(joined, left.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize(
+    ("key_sql", "row_sql", "shuffles"),
+    [
+        ("id % 499 + 1", "id", 2),
+        ("if(id % 2 = 0, 1, id % 499 + 1)", "id", 3),
+        ("if(id % 2 = 0, 1, id % 499 + 1)", "if(id % 2 = 0, 0, id)", 3),
+    ],
+    ids=["even keys", "hot key", "much repeated row"],
+)
+def test_distinct_join_gets_as_many_tasks_as_its_rows_need(spark, lookup, key_sql, row_sql, shuffles):
+    rows = keyed(spark, 60_000, key_sql, "id").withColumn("id", F.expr(row_sql))
+    with session_settings(spark, {TASK_ROWS_SETTING: "3000", "spark.sql.shuffle.partitions": "1"}):
+        joined = lookup_join(rows, lookup, "key", distinct_by="id")
+        assert largest_share(joined) < 0.125
+        assert final_plan(joined).count("Exchange hashpartitioning") == shuffles
+
+
 def test_even_keys_are_not_salted(spark, cluster_plans, lookup):
     assert "salt" not in final_plan(lookup_join(keyed(spark, 20_000, "id", "left_id"), lookup, "key"))
 

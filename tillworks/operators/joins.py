@@ -10,6 +10,7 @@ Each join takes the first of three ways that applies:
 The sample only decides where rows are sent. The result is always that of `DataFrame.join`.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -21,12 +22,17 @@ from tillworks.operators.multisets import append
 from tillworks.scratch import checkpointed, shared_folder, stored
 from tillworks.session import shuffle_partitions
 
+# A join that drops copies holds some 500 bytes for each row of a task. A session may set its own figure.
+TASK_ROWS_SETTING = "spark.tillworks.join.rowsPerTask"
+_TASK_ROWS = 500_000
+
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 4
 # Salted pieces land on tasks by hash, so they are cut well below one task's share to even out.
 _PIECES_PER_TASK = 8
 
 _SIDES = ("left", "right")
+_SALTS = ("_left_salt", "_right_salt")
 _PAIRING_JOINS = ("inner", "left", "right", "full")
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _STRATEGIES = ("broadcast", "shuffle_hash", "merge")
@@ -35,13 +41,14 @@ _STRATEGIES = ("broadcast", "shuffle_hash", "merge")
 class KeySample:
     """Where to look for hot keys, on the left and the right. It is sampled once, when a join first needs it."""
 
-    def __init__(self, key: str, left: DataFrame, right: DataFrame | None = None):
+    def __init__(self, key: str, left: DataFrame, right: DataFrame | None = None, tasks: int | None = None):
         self._key, self._watched = key, {"left": left} if right is None else {"left": left, "right": right}
+        self._tasks = tasks
 
     @cached_property
     def hot_keys(self) -> DataFrame | None:
         """The hot keys with the number of pieces for each side, or None if there are none."""
-        hot = _hot_keys(self._watched, self._key)
+        hot = _hot_keys(self._watched, self._key, self._tasks)
         return None if hot.isEmpty() else hot
 
 
@@ -74,6 +81,7 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | KeySample | None = None,
     may_broadcast: bool = True,
+    distinct_by: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which `key` may be hot, to a `lookup` that has few rows for each key.
 
@@ -81,14 +89,21 @@ def lookup_join(
     they are costly to compute, `keys_like` names a cheaper frame in which to look for hot keys,
     such as the table that they derive from, or a `KeySample` that several joins share.
     Without `may_broadcast`, small tables take the same plan as large ones.
+
+    With `distinct_by`, joined rows that are equal in `key` and in that column are kept once. A task
+    has to hold its rows for that, so `rows` are counted first and get as many tasks as they need.
     """
     if how not in _PAIRING_JOINS + _FILTERING_JOINS:
         raise ValueError(f"how must be one of {_PAIRING_JOINS + _FILTERING_JOINS}, not {how!r}")
     # A join that keeps unmatched lookup rows may copy one only if `rows` really have its key.
     watched = rows if keys_like is None or how in ("right", "full") else keys_like
     shared_folder(rows.sparkSession)
-    sample = watched if isinstance(watched, KeySample) else KeySample(key, watched)
-    return _join(rows, lookup, key, how, sample, may_broadcast)
+    tasks = _tasks_to_hold(rows) if distinct_by else None
+    sample = watched if isinstance(watched, KeySample) else KeySample(key, watched, tasks=tasks)
+    if tasks:
+        return _distinct_join(rows, lookup, key, how, sample.hot_keys, distinct_by, tasks)
+    joined = _join(rows, lookup, key, how, sample, may_broadcast)
+    return joined.dropDuplicates([key, distinct_by]) if distinct_by else joined
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,33 +148,66 @@ def _fits_memory(rows: DataFrame, pieces: int) -> bool:
     return int(str(size)) <= pieces * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _tasks_to_hold(rows: DataFrame) -> int | None:
+    """Enough tasks for each to hold its share of `rows`, and no fewer than the session's; None if one will do."""
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS))))
+    return max(needed, shuffle_partitions(spark)) if needed > 1 else None
+
+
 def _join(
     left: DataFrame, right: DataFrame, key: str, how: str, sample: KeySample, may_broadcast: bool = True
 ) -> DataFrame:
     if may_broadcast and how not in ("right", "full") and fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
+    return _spread_join(left, right, key, how, sample.hot_keys, may_broadcast).drop(*_SALTS)
+
 
-    hot = sample.hot_keys
+def _distinct_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFrame | None, row_id: str, tasks: int
+) -> DataFrame:
+    """Join in `tasks` tasks and drop copies there. Only salting parts them, and calls for a second shuffle."""
+    joined = _spread_join(left, right, key, how, hot, may_broadcast=False, tasks=tasks)
+    if hot is not None:
+        # Each salted piece sends one copy at most, so a much repeated row does not fill a task.
+        joined = joined.dropDuplicates([key, row_id, *_SALTS]).drop(*_SALTS).repartition(tasks, key, row_id)
+    return joined.dropDuplicates([key, row_id])
+
+
+def _spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    hot: DataFrame | None,
+    may_broadcast: bool,
+    tasks: int | None = None,
+) -> DataFrame:
+    """A shuffle join that salts the `hot` keys, if there are any, and leaves the salts in its result."""
     if hot is None:
-        return _shuffle_join(left, right, [key], how, may_broadcast)
+        return _shuffle_join(left, right, [key], how, may_broadcast, tasks)
 
-    salts = ["_left_salt", "_right_salt"]
     left, right = _salted(left, key, hot, "left", "right"), _salted(right, key, hot, "right", "left")
-    joined = _shuffle_join(left, right, [key, *salts], how, may_broadcast)
+    joined = _shuffle_join(left, right, [key, *_SALTS], how, may_broadcast, tasks)
     if how in _PAIRING_JOINS:
         # A row is copied only if its key was seen on the other side, so it is sure to have a partner.
         # A copy whose salt met none must not pass for an unmatched row of an outer join.
         paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
         joined = joined.where(paired | ~F.coalesce("_left_copied", "_right_copied"))
-    return joined.drop(*salts, "_left_copied", "_right_copied")
+    return joined.drop("_left_copied", "_right_copied")
 
 
-def _shuffle_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, may_broadcast: bool) -> DataFrame:
+def _shuffle_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, may_broadcast: bool, tasks: int | None
+) -> DataFrame:
     """A join in which Spark may broadcast `left` only once it has measured it, not on an estimate."""
+    if tasks:
+        # Spark merges partitions by their compressed size, unless their number is stated.
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.join(right.hint("merge") if fits_broadcast(left) or not may_broadcast else right, keys, how)
 
 
-def _hot_keys(watched: dict[str, DataFrame], key: str) -> DataFrame:
+def _hot_keys(watched: dict[str, DataFrame], key: str, tasks: int | None) -> DataFrame:
     """The keys that would fill half a task or more, and into how many pieces to cut each side of them.
 
     By that definition there are at most twice as many as tasks, so the result can be broadcast.
@@ -169,7 +217,7 @@ def _hot_keys(watched: dict[str, DataFrame], key: str) -> DataFrame:
         for side, rows in watched.items()
     )
     sample = append(*samples)
-    tasks = shuffle_partitions(sample.sparkSession)
+    tasks = tasks or shuffle_partitions(sample.sparkSession)
     counts = sample.rollup("_hot_key").agg(
         F.count("*").alias("sampled"),
         (F.grouping_id() == 0).alias("is_key"),

@@ -14,7 +14,9 @@ def items_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     Copies of an item share their order, so dropping them after the join reuses its shuffle.
     """
-    return lookup_join(items, orders, "order_id", "inner").dropDuplicates(["order_id", "item_id"])
+    # Items without an order join nothing, and must not pass for one hot order.
+    items = items.where(F.isnotnull("order_id"))
+    return lookup_join(items, orders, "order_id", "inner", distinct_by="item_id")
 
 
 def order_item_join(

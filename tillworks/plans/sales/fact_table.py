@@ -29,9 +29,9 @@ def sales_fact_table(
     """
     folder = f"{output_dir}/{uuid.uuid4().hex}" if output_dir else scratch_folder(spark, "sales")
     items = read_table(spark, data_dir, "order_items")
-    joined = lookup_join(items, _dated(read_table(spark, data_dir, "retail_orders")), "order_id")
+    orders = _dated(read_table(spark, data_dir, "retail_orders"))
     dated = F.col("order_day").isNotNull()
-    with cached(joined.dropDuplicates(["order_id", "item_id"])) as once:
+    with cached(lookup_join(items, orders, "order_id", distinct_by="item_id")) as once:
         PARQUET.write(once.where(~dated).select(items.columns), f"{folder}/quarantine")
         sales = _sales(once.where(dated), read_table(spark, data_dir, "products"))
         create_table(sales, table, f"{folder}/sales", ["order_month"], replace=True)
