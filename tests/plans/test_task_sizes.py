@@ -7,7 +7,7 @@ from tillworks.jobs import equivalent_sql
 from tillworks.operators.joins import TASK_ROWS_SETTING
 from tillworks.operators.layout import partition_sizes
 from tillworks.plans.orders import customers
-from tillworks.plans.sales import fact_table
+from tillworks.plans.sales import fact_table, trends
 from tillworks.session import session_settings
 
 TASK_ROWS = 1000
@@ -47,3 +47,11 @@ def test_customer_history_holds_few_items_in_a_task(busiest_task):
 
 def test_sales_table_holds_few_items_in_a_task(busiest_task):
     assert busiest_task(fact_table, fact_table.sales_fact_table, "lookup_join") < 1.25 * TASK_ROWS
+
+
+def test_daily_trend_holds_few_items_in_a_task(busiest_task):
+    assert busiest_task(trends, trends.daily_revenue_trend, "items_of_orders") < 1.25 * TASK_ROWS
+
+
+def test_category_revenue_holds_few_items_in_a_task(busiest_task):
+    assert busiest_task(trends, trends.category_month_revenue, "items_of_orders") < 1.25 * TASK_ROWS
