@@ -7,6 +7,7 @@ from tillworks.operators.joins import (
     TASK_ROWS_SETTING,
     attach,
     balanced_join,
+    drop_copies,
     fits_broadcast,
     hinted_join,
     lookup_join,
@@ -96,6 +97,22 @@ def test_distinct_join_gets_as_many_tasks_as_its_rows_need(spark, lookup, key_sq
         assert final_plan(joined).count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("key_sql", "shuffles"),
+    [("id % 20000", 1), ("if(id % 2 = 0, 0, id)", 2), ("if(id % 2 = 0, null, id)", 2)],
+    ids=["few copies", "much repeated row", "null key"],
+)
+def test_copies_are_dropped_only_in_tasks_sized_by_rows(spark, key_sql, shuffles):
+    rows = keyed(spark, 30_000, key_sql, "id").withColumn("id", F.col("key") * 2)
+    with session_settings(spark, {TASK_ROWS_SETTING: "3000", "spark.sql.shuffle.partitions": "1"}):
+        once = drop_copies(rows, "key")
+        assert_same_frames(once, rows.distinct())
+        assert largest_share(once) < 0.125
+        stages = final_plan(once).split("Exchange hashpartitioning")
+    assert len(stages) == shuffles + 1
+    assert "Aggregate" not in stages[-1]
+
+
 def test_even_keys_are_not_salted(spark, cluster_plans, lookup):
     assert "salt" not in final_plan(lookup_join(keyed(spark, 20_000, "id", "left_id"), lookup, "key"))
 

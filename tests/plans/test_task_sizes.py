@@ -1,4 +1,4 @@
-"""The items that one task holds to drop their copies do not grow with the table."""
+"""The items and orders that one task holds to drop their copies do not grow with the table."""
 
 import pytest
 
@@ -55,3 +55,8 @@ def test_daily_trend_holds_few_items_in_a_task(busiest_task):
 
 def test_category_revenue_holds_few_items_in_a_task(busiest_task):
     assert busiest_task(trends, trends.category_month_revenue, "items_of_orders") < 1.25 * TASK_ROWS
+
+
+@pytest.mark.parametrize("job", [trends.daily_revenue_trend, trends.category_month_revenue])
+def test_trends_hold_few_orders_in_a_task(busiest_task, job):
+    assert busiest_task(trends, job, "_order_days") < 1.25 * TASK_ROWS

@@ -106,6 +106,22 @@ def lookup_join(
     return joined.dropDuplicates([key, distinct_by]) if distinct_by else joined
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of `key`, found in as many tasks as the rows need. `rows` are counted first.
+
+    `dropDuplicates` alone holds every key of a file split before its shuffle, and of a merged partition after it.
+    """
+    shared_folder(rows.sparkSession)
+    tasks = _tasks_to_hold(rows)
+    if not tasks:
+        return rows.dropDuplicates([key])
+    if KeySample(key, rows, tasks=tasks).hot_keys is not None:
+        # A much repeated row is first cut to one copy for each partition, so that it does not fill a task.
+        salted = rows.withColumn("_copy_salt", F.spark_partition_id()).repartition(tasks, key, "_copy_salt")
+        rows = salted.dropDuplicates([key, "_copy_salt"]).drop("_copy_salt")
+    return rows.repartition(tasks, key).dropDuplicates([key])
+
+
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy the figures of each group onto its rows, null being a key value like any other.
 

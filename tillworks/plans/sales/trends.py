@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import leading_day
 from tillworks.functions.money import from_cents, to_cents
+from tillworks.operators.joins import drop_copies
 from tillworks.operators.multisets import append
 from tillworks.operators.ranges import band_sums
 from tillworks.operators.summaries import calendar_span, for_each_period
@@ -73,4 +74,4 @@ def _order_days(orders: DataFrame) -> DataFrame:
     """Each order that has a real day once, as `order_id` and `order_day`."""
     # A join would add this filter for itself alone. Stated here, all uses of the result share one shuffle.
     orders = orders.where(F.isnotnull("order_id"))
-    return orders.select("order_id", leading_day("order_date").alias("order_day")).dropDuplicates(["order_id"]).dropna()
+    return drop_copies(orders.select("order_id", leading_day("order_date").alias("order_day")), "order_id").dropna()
